@@ -44,6 +44,7 @@ def dense_number(df: DataFrame, order: list[Column | str], name: str = "n",
                 Window.unboundedPreceding, -1)), F.lit(0)))
         .select("_part", "_offset")
     )
+    # One offset row per partition: the broadcast is bounded by ``partitions``.
     return (
         numbered.join(F.broadcast(offsets), "_part")
         .withColumn(name, F.col("_offset") + F.col("_local") + F.lit(1))

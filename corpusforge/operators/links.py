@@ -58,8 +58,7 @@ def links_by_id(links: DataFrame, ids: DataFrame | None = None,
     rows = links if link_name is None else links.where(F.col("link_name") == link_name)
     if ids is not None:
         rows = rows.join(ids.select(F.col("id").alias("from_id")).distinct(), "from_id", "left_semi")
-    rows = latest_lists(rows)
-    rows = drop_self_hits(rows)
+    rows = latest_lists(drop_self_hits(rows))
     w = Window.partitionBy("from_id", "link_name").orderBy("set_pos", "pos")
     return rows.select("from_id", "link_name", "to_db",
                        (F.row_number().over(w) - 1).cast("int").alias("pos"), "to_id", "score")
@@ -125,21 +124,26 @@ def list_link_names(catalog: DataFrame, links: DataFrame, from_db: str, pattern:
 
 
 def index_lines(links: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """(link_name, from_id, line, score_line) for the latest list of each source.
-
-    ``line`` is ``from_id:to,to,...`` in list order after self-hit removal;
-    ``score_line`` the same with scores, null when the relation has none.
-    With ``keep_empty`` sources left without targets give ``id:`` lines.
+    """(link_name, from_id, line, score_line) per source of every relation.
+
+    Targets are those of ``links_by_id`` over all sources: self hits
+    dropped, then the latest response per (from_id, link_name), in list
+    order. ``line`` is ``from_id:to,to,...``; ``score_line`` the same with
+    scores, null when the relation carries no scores at all. With
+    ``keep_empty`` a source whose lists are all empty after self-hit removal
+    gives an ``id:`` line. Lists are bounded by one response, so the
+    per-source collect is small.
     """
-    latest = latest_lists(links)
-    entries = F.when(~is_self_hit(), F.struct("set_pos", "pos", "to_id", "score"))
-    per_source = (latest.groupBy("link_name", "from_id")
-                  .agg(F.array_sort(F.collect_list(entries)).alias("_l")))
+    hop = links_by_id(links)
+    per_source = (hop.groupBy("link_name", "from_id")
+                  .agg(F.array_sort(F.collect_list(F.struct("pos", "to_id", "score"))).alias("_l")))
+    if keep_empty:
+        sources = links.select("link_name", "from_id").distinct()
+        per_source = (sources.join(per_source, ["link_name", "from_id"], "left")
+                      .withColumn("_l", F.coalesce("_l", F.array().cast(per_source.schema["_l"].dataType))))
     scored = (links.groupBy("link_name")
               .agg(F.max(F.col("score").isNotNull()).alias("_scored")))
     out = per_source.join(scored, "link_name")
-    if not keep_empty:
-        out = out.where(F.size("_l") > 0)
     prefix = F.concat(F.col("from_id").cast("string"), F.lit(":"))
     line = F.concat(prefix, F.array_join(F.transform("_l", lambda s: s["to_id"].cast("string")), ","))
     scores = F.concat(prefix, F.array_join(

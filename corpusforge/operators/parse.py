@@ -112,11 +112,7 @@ def extract_authors(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def extract_keywords(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Author keywords (kind 'keyword') then subject headings (kind 'mesh').
-
-    ``seq`` numbers them from 0 within the record; text is untouched.
-    """
+def _tagged_keywords() -> Column:
     keywords = F.flatten(F.transform(
         F.coalesce(F.col(f"{_CIT}.KeywordList"), F.array().cast(
             "array<struct<Keyword: array<string>>>")),
@@ -128,10 +124,22 @@ def extract_keywords(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
         F.transform(keywords, lambda k: F.struct(F.lit("keyword").alias("kind"), k.alias("keyword"))),
         F.transform(headings, lambda k: F.struct(F.lit("mesh").alias("kind"), k.alias("keyword"))),
     )
-    tagged = F.filter(tagged, lambda t: t["keyword"].isNotNull())
+    return F.filter(tagged, lambda t: t["keyword"].isNotNull())
+
+
+def keyword_array() -> Column:
+    """Author keywords then subject headings of a parsed record, as strings."""
+    return F.transform(_tagged_keywords(), lambda t: t["keyword"])
+
+
+def extract_keywords(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Author keywords (kind 'keyword') then subject headings (kind 'mesh').
+
+    ``seq`` numbers them from 0 within the record; text is untouched.
+    """
     return (
         parsed.select(*RECORD_KEY, *keep, F.col("id").alias("article_id"),
-                      F.posexplode(tagged).alias("seq", "k"))
+                      F.posexplode(_tagged_keywords()).alias("seq", "k"))
         .select(*RECORD_KEY, *keep, F.col("seq").cast("int").alias("seq"),
                 "article_id", "k.kind", "k.keyword")
     )

@@ -139,11 +139,44 @@ def page_results(articles: DataFrame, order: Sequence[Column] | None = None, sta
                  size: int = 20) -> DataFrame:
     """Rows start+1 .. start+size of the order (sort keys, then id).
 
-    ``position`` is the 1-based place in the whole order. A top-(start+size)
-    sort keeps only that many rows per partition before the final merge.
+    ``position`` is the 1-based place in the whole order. The sort is a
+    top-(start+size) selection, so each task keeps only that many rows
+    before the final merge.
     """
-    keys = list(order) if order else [F.desc("year")]
-    w = Window.orderBy(*keys, F.asc("id"))
-    return (articles.withColumn("position", F.row_number().over(w).cast("bigint"))
-            .where((F.col("position") > int(start)) & (F.col("position") <= int(start) + int(size)))
+    keys = [*(list(order) if order else [F.desc("year")]), F.asc("id")]
+    w = Window.orderBy(*keys)
+    return (articles.orderBy(*keys).limit(int(start) + int(size))
+            .withColumn("position", F.row_number().over(w).cast("bigint"))
+            .where(F.col("position") > int(start))
             .select("position", "id", "year", "title", "journal"))
+
+
+def record_fields(parsed: DataFrame, default_year: int) -> DataFrame:
+    """(collection, id, title, abstract, keywords) of every parsed record.
+
+    ``collection`` is the database the record's batch was downloaded from;
+    ``keywords`` holds the record's author keywords and subject headings.
+    """
+    from corpusforge.operators.parse import article_columns, keyword_array
+    return parsed.select(F.col("db").alias("collection"), *article_columns(default_year),
+                         keyword_array().alias("keywords")).select(
+        "collection", "id", "title", "abstract", "keywords")
+
+
+def tag_matches(doc: Column, terms: Sequence[str]) -> Column:
+    """Array of the terms (each a word or phrase) that match the document."""
+    return F.filter(F.array(*[F.when(term_matches(doc, t), F.lit(t)) for t in terms]
+                            or [F.lit(None).cast("string")]),
+                    lambda t: t.isNotNull())
+
+
+def articles_by_search(articles: DataFrame, keywords: DataFrame, terms: Sequence[str],
+                       name: str = "search_term") -> DataFrame:
+    """Articles with one row per search term they match, the term in ``name``.
+
+    Each article is tested against every term in one pass; no join with the
+    term list is needed.
+    """
+    docs = article_documents(articles, keywords)
+    return (docs.select("id", F.explode(tag_matches(F.col("doc"), list(terms))).alias(name))
+            .join(articles, "id"))

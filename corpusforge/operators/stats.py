@@ -33,12 +33,13 @@ def publications_per_year(articles: DataFrame) -> DataFrame:
 def top_k(df: DataFrame, order: list[Column], k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows of a total order, numbered 1..n.
 
-    The rank filter lets Spark keep only k rows per partition before the
-    single final merge, so the global sort never sees the whole input.
+    ``orderBy().limit()`` plans as a top-k (``TakeOrderedAndProject``):
+    each task keeps its own k best rows and only those reach the final
+    merge, so the numbering window sees at most k rows.
     """
     w = Window.orderBy(*order)
-    return (df.withColumn(rank, F.row_number().over(w).cast("int"))
-            .where(F.col(rank) <= int(k)))
+    return (df.orderBy(*order).limit(int(k))
+            .withColumn(rank, F.row_number().over(w).cast("int")))
 
 
 def top_authors(counts: DataFrame, k: int = 10) -> DataFrame:

@@ -72,13 +72,16 @@ def document_frequency(occurrences: DataFrame) -> DataFrame:
 
 
 def term_year_stats(articles: DataFrame, stop_words=STOP_WORDS,
-                    exclude: Column | None = None, by: tuple[str, ...] = ()) -> DataFrame:
+                    exclude: Column | None = None, by: tuple[str, ...] = (),
+                    per_year: bool = True) -> DataFrame:
     """(by..., year, term, cf, df) for every term token of every year.
 
     Rows with cf = 0 are kept (a term may be a word token of a year only
     inside hyphenated candidates) so that all-years df is the sum over years.
     ``exclude`` is a per-row term to drop (the lower-cased search string).
+    With ``per_year`` false the year is left out of the grouping.
     """
+    year = ["year"] if per_year else []
     cands = F.col("_cands")
     kept = F.filter(cands, lambda c: is_kept_term(c, stop_words, exclude=exclude))
     toks = F.array_distinct(F.filter(word_tokens_of(cands),
@@ -88,13 +91,23 @@ def term_year_stats(articles: DataFrame, stop_words=STOP_WORDS,
         F.transform(toks, lambda t: F.struct(t.alias("term"), F.lit(0).alias("c"), F.lit(1).alias("d"))),
     )
     return (
-        articles.select(*by, "year", candidates(F.col("abstract")).alias("_cands"))
-        .select(*by, "year", F.explode(units).alias("u"))
-        .groupBy(*by, "year", F.col("u.term").alias("term"))
+        articles.select(*by, *year, candidates(F.col("abstract")).alias("_cands"))
+        .select(*by, *year, F.explode(units).alias("u"))
+        .groupBy(*by, *year, F.col("u.term").alias("term"))
         .agg(F.sum("u.c").cast("bigint").alias("cf"), F.sum("u.d").cast("bigint").alias("df"))
     )
 
 
+def corpus_terms(articles: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
+    """(term, cf, df) over the whole corpus for every kept term (cf > 0).
+
+    One tokenization and one aggregation on ``term``; partial aggregation
+    runs before the shuffle, so a very common term costs one row per task.
+    """
+    return (term_year_stats(articles, stop_words, per_year=False)
+            .where(F.col("cf") > 0))
+
+
 def corpus_term_stats(year_stats: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """(by..., term, cf, df) over all years, for terms with cf > 0."""
     return (year_stats.groupBy(*by, "term")
@@ -111,7 +124,7 @@ def term_frequency(counts: DataFrame) -> DataFrame:
 def inverse_document_frequency(dfs: DataFrame, articles: DataFrame) -> DataFrame:
     """idf = ln((N - 1) / (df + 1)); null when N <= 1."""
     n = articles.select(F.count(F.lit(1))).scalar()
-    idf = F.when(n > 1, F.log((n - 1) / (F.col("df") + 1)))
+    idf = F.when(F.lit(n > 1), F.log((n - 1) / (F.col("df") + 1)))
     return dfs.select("term", idf.cast("double").alias("idf"))
 
 
@@ -119,7 +132,7 @@ def tfidf_scores(stats: DataFrame, articles: DataFrame) -> DataFrame:
     """(term, cf, df, tfidf) from corpus cf/df; tfidf is null when N <= 1."""
     v = stats.select(F.count(F.lit(1))).scalar()
     n = articles.select(F.count(F.lit(1))).scalar()
-    tfidf = F.when(n > 1, (F.col("cf") / v) * F.log((n - 1) / (F.col("df") + 1)))
+    tfidf = F.when(F.lit(n > 1), (F.col("cf") / v) * F.log((n - 1) / (F.col("df") + 1)))
     return stats.select("term", "cf", "df", tfidf.cast("double").alias("tfidf"))
 
 

@@ -93,3 +93,34 @@ def topic_trends(articles: DataFrame, search_term: str | Column | None, k: int =
                  stop_words=STOP_WORDS, by: tuple[str, ...] = ()) -> DataFrame:
     """(by..., key, value, date): yearly rarity of the top-k topics, 0.0 when absent."""
     return topic_trends_ranked(articles, search_term, k, stop_words, by).drop("rank")
+
+
+def search_topic_trends(articles: DataFrame, keywords: DataFrame, searches, k: int = 30,
+                        stop_words=STOP_WORDS) -> DataFrame:
+    """(search_term, key, value, date): topic trends of each search's sub-corpus.
+
+    Every article is tagged with the searches it matches in one pass, then
+    all sub-corpora are scored together with the search as a grouping key.
+    A search matching nothing gives no rows.
+    """
+    from corpusforge.operators.search import articles_by_search
+    tagged = articles_by_search(articles, keywords, list(searches), "search_term")
+    return topic_trends(tagged, F.col("search_term"), k, stop_words, by=("search_term",))
+
+
+def trends_by_download_search(parsed: DataFrame, default_year: int, k: int = 30,
+                              stop_words=STOP_WORDS) -> DataFrame:
+    """(search, key, value, date): topic trends of the records each search downloaded.
+
+    A search is the stored search term trimmed and lower-cased. Its corpus
+    is the complete records of its batches, first record per article id in
+    corpus order; the search itself is the excluded term.
+    """
+    from corpusforge.operators.parse import CORPUS_ORDER, article_columns
+    w = Window.partitionBy("search", "id").orderBy(*CORPUS_ORDER)
+    per_search = (parsed.where(F.col("id").isNotNull())
+                  .withColumn("search", F.lower(F.trim(F.col("search_term"))))
+                  .withColumn("_rn", F.row_number().over(w))
+                  .where(F.col("_rn") == 1)
+                  .select("search", *article_columns(default_year)))
+    return topic_trends(per_search, F.col("search"), k, stop_words, by=("search",))

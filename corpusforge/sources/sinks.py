@@ -30,35 +30,43 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def repeated_keys(corpus: Corpus) -> dict[str, int]:
+def repeated_keys(corpus: Corpus, check: DataFrame | None = None) -> dict[str, int]:
     """Violations of the two unique-key rules (an action on small aggregates)."""
-    rows = (check_corpus(corpus).where(F.col("rule").startswith("unique "))
+    check = check if check is not None else check_corpus(corpus)
+    rows = (check.where(F.col("rule").startswith("unique "))
             .select("table_name", "violations").collect())
     return {r["table_name"]: int(r["violations"]) for r in rows}
 
 
-def write_corpus(corpus: Corpus, location: str, mode: str = "errorifexists") -> DataFrame:
+def write_corpus(corpus: Corpus, location: str, mode: str = "errorifexists",
+                 check: DataFrame | None = None) -> DataFrame:
     """Store the four tables under ``location`` and return (table_name, rows).
 
-    Fails before anything is written when a primary key repeats, and (with
-    the default mode) when the location already holds a corpus. Articles
+    Fails before anything is written when a primary key repeats (``check``
+    is a ``check_corpus`` result already computed for ``corpus``), and, in
+    the default mode, when the location already holds a corpus. Articles
     are partitioned by year so year filters prune files.
     """
     spark = corpus.articles.sparkSession
-    bad = {t: n for t, n in repeated_keys(corpus).items() if n}
-    if bad:
-        raise CorpusCheckError(f"repeated primary keys: {bad}")
     base = location.rstrip("/")
     if mode in ("error", "errorifexists") and any(
             path_exists(spark, f"{base}/{t}") for t in TABLE_COLUMNS):
         raise FileExistsError(f"a corpus already exists at {base}")
+    bad = {t: n for t, n in repeated_keys(corpus, check).items() if n}
+    if bad:
+        raise CorpusCheckError(f"repeated primary keys: {bad}")
     for name, df in corpus.tables().items():
         writer = df.select(*TABLE_COLUMNS[name]).write.mode(mode)
         if name == "articles":
             writer = writer.partitionBy("year")
         writer.parquet(f"{base}/{name}")
     stored = read_corpus(spark, base)
-    rows = [stored.tables()[n].select(F.lit(n).alias("table_name"),
+    return table_sizes(stored)
+
+
+def table_sizes(corpus: Corpus) -> DataFrame:
+    """(table_name, rows) of the four tables."""
+    rows = [corpus.tables()[n].select(F.lit(n).alias("table_name"),
                                       F.count(F.lit(1)).alias("rows")) for n in TABLE_COLUMNS]
     out = rows[0]
     for r in rows[1:]:
@@ -127,13 +135,16 @@ def read_written_index(spark: SparkSession, location: str) -> DataFrame:
     return out
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ",", single_file: bool = True) -> None:
-    """Write a small result as delimited text with a header, rows in order.
+def write_delimited(df: DataFrame, path: str, sep: str = ",", order=(),
+                    single_file: bool = True) -> None:
+    """Write a small result as delimited text with a header, rows in ``order``.
 
-    ``single_file`` writes through one task; use it only for results of
-    bounded size (reports and trend series).
+    ``single_file`` writes through one task, sorted within it; use it only
+    for results of bounded size (reports and trend series).
     """
     out = df.coalesce(1) if single_file else df
+    if order:
+        out = out.sortWithinPartitions(*order) if single_file else out.orderBy(*order)
     (out.write.mode("errorifexists").option("header", "true").option("sep", sep)
      .option("emptyValue", "").csv(path))
 
@@ -152,3 +163,22 @@ def write_xml_documents(records: DataFrame, path: str, root: str = "PubmedArticl
                 F.array_join(F.transform("_r", lambda r: r["xml"]), "\n"),
                 F.lit(f"\n</{root}>")).alias("value")))
     docs.write.mode("errorifexists").partitionBy("batch").text(path)
+
+
+def write_reports(reports: dict[str, DataFrame], location: str) -> DataFrame:
+    """Write each report as its own tab-separated dataset with a header.
+
+    Reports are top-k lists and per-year counts, so each goes through one
+    task into one file. Returns (report, rows) counted on the written files.
+    """
+    base = location.rstrip("/")
+    counts = []
+    for name, df in reports.items():
+        write_delimited(df, f"{base}/{name}", sep="\t", order=df.columns[:1])
+        back = (df.sparkSession.read.option("header", "true").option("sep", "\t")
+                .schema(df.schema).csv(f"{base}/{name}"))
+        counts.append(back.select(F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows")))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
