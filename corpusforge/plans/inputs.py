@@ -58,8 +58,8 @@ def load_id_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_id_list(load_table(spark, data_dir, "id_lines"))
 
 
-def first_list_name(id_list: DataFrame) -> str | None:
-    """The first list name in binary order (one small aggregate)."""
+def first_list_name(id_list: DataFrame):
+    """The first list name in binary order, as a scalar subquery column."""
     return id_list.agg(F.min("list_name")).scalar()
 
 

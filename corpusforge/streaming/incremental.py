@@ -125,7 +125,7 @@ def _ingest_micro_batch(location: str, default_year: int):
         # in order of first mention; a rerun of this micro-batch ignores its
         # own earlier output and so gives the same ids.
         known = _read_log(spark, f"{base}/authors", AUTHOR_LOG, before=int(micro_batch))
-        start = known.agg(F.max("author_id")).scalar() or 0
+        start = known.agg(F.max("author_id")).first()[0] or 0
         first = (mentions.groupBy("name")
                  .agg(F.min(F.struct("fetched_at", "batch_id", "position", "author_pos",
                                      "affiliation")).alias("f"))
