@@ -3,7 +3,115 @@
 Each statement reads the input tables registered as views under their own
 names (``record_batches``, ``id_lines``, ...) and returns the query's
 columns. Tests run a statement and the Spark query on the same folder and
-compare the rows.
+compare the rows. The statements restate the rules independently of the
+Spark code: records are cut with string functions and fields read with
+regular expressions rather than an XML parser, which holds for the record
+layout of the downloads (plain ``<PubmedArticle>`` start tags, one pubmed
+history date with its Year first, no self-closing AbstractText).
 """
 
-ORACLE_SQL: dict[str, str] = {}
+DEFAULT_YEAR = 2026
+
+# Complete records with their corpus order, and the first record per id.
+_KEPT = r"""
+pieces AS (
+  SELECT batch_id, fetched_at, unnest(parts) AS piece, generate_subscripts(parts, 1) - 2 AS position
+  FROM (SELECT batch_id, fetched_at, string_split(body, '<PubmedArticle>') AS parts FROM record_batches)
+),
+recs AS (
+  SELECT batch_id, fetched_at, position,
+         split_part(piece, '</PubmedArticle>', 1) AS rec,
+         TRY_CAST(regexp_extract(piece, '<PMID[^>]*>\s*([0-9]+)\s*</PMID>', 1) AS BIGINT) AS id
+  FROM pieces
+  WHERE position >= 0 AND strpos(piece, '</PubmedArticle>') > 0
+),
+kept AS (
+  SELECT *,
+         coalesce(TRY_CAST(regexp_extract(rec, '<PubMedPubDate PubStatus="pubmed">\s*<Year>([^<]*)</Year>', 1)
+                           AS INTEGER), """ + str(DEFAULT_YEAR) + r""") AS year
+  FROM recs WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at, batch_id, position) = 1
+)"""
+
+# Abstract text: all AbstractText sections joined, inline tags dropped, entities decoded.
+_ABSTRACTS = _KEPT + r""",
+abstracts AS (
+  SELECT id, year,
+         replace(replace(replace(
+           regexp_replace(
+             array_to_string(regexp_extract_all(rec, '(?s)<AbstractText[^>]*>(.*?)</AbstractText>', 1), ''),
+             '</?(?:i|b|u|sup|sub|mml:[A-Za-z]+)(?:\s[^>]*)?/?>', '', 'g'),
+           '&lt;', '<'), '&gt;', '>'), '&amp;', '&') AS abstract
+  FROM kept
+),
+cands AS (
+  SELECT id, unnest(regexp_extract_all(abstract, '[\p{L}\p{M}\p{N}_]+(?:-[\p{L}\p{M}\p{N}_]+)*')) AS term
+  FROM abstracts
+),
+counts AS (
+  SELECT term, count(*) AS cf FROM cands
+  WHERE regexp_full_match(term, '[a-z]{3,}')
+    AND term NOT IN ('and', 'are', 'for', 'from', 'that', 'the', 'this', 'was', 'with')
+  GROUP BY term
+),
+tokens AS (
+  SELECT DISTINCT id, unnest(regexp_extract_all(abstract, '[\p{L}\p{M}\p{N}_]+')) AS term FROM abstracts
+),
+stats AS (
+  SELECT c.term, c.cf, count(t.id) AS df
+  FROM counts c JOIN tokens t ON t.term = c.term
+  GROUP BY c.term, c.cf
+)"""
+
+ORACLE_SQL: dict[str, str] = {
+    "read_id_list": r"""
+SELECT list_name, line_no, value,
+       CASE WHEN regexp_full_match(value, '[0-9]+') THEN TRY_CAST(value AS BIGINT) END AS id,
+       (regexp_full_match(value, '[0-9]+') AND TRY_CAST(value AS BIGINT) IS NOT NULL) AS is_valid
+FROM (SELECT list_name, line_no, regexp_replace(line, '\r$', '') AS value FROM id_lines)
+""",
+    "download_batch_audit": r"""
+SELECT batch_id, search_term, retstart, retmax,
+       len(regexp_extract_all(body, '</PubmedArticle>'))::BIGINT AS records,
+       len(regexp_extract_all(body, '<PubmedBookArticle[\s>/]'))::BIGINT AS other_records,
+       (NOT regexp_matches(body, '</PubmedArticleSet>\s*$')
+        OR len(regexp_extract_all(body, '<PubmedArticle[\s>/]'))
+           > len(regexp_extract_all(body, '</PubmedArticle>'))) AS truncated,
+       len(regexp_extract_all(body, '</PubmedArticle>')) < retmax AS short
+FROM record_batches
+""",
+    "publications_per_year": "WITH" + _KEPT + """
+SELECT year, count(*)::BIGINT AS publications FROM kept GROUP BY year
+""",
+    "year_span": "WITH" + _KEPT + """
+SELECT min(year) AS first_year, max(year) AS last_year FROM kept HAVING count(*) > 0
+""",
+    "find_stale_ids": "WITH" + _KEPT + r""",
+valid AS (
+  SELECT DISTINCT list_name, TRY_CAST(v AS BIGINT) AS id
+  FROM (SELECT list_name, regexp_replace(line, '\r$', '') AS v FROM id_lines)
+  WHERE regexp_full_match(v, '[0-9]+') AND TRY_CAST(v AS BIGINT) IS NOT NULL
+)
+SELECT list_name, id FROM valid WHERE id NOT IN (SELECT id FROM kept)
+""",
+    "term_counts": "WITH" + _ABSTRACTS + """
+SELECT term, cf::BIGINT AS cf FROM counts
+""",
+    "document_frequency": "WITH" + _ABSTRACTS + """
+SELECT term, df::BIGINT AS df FROM stats
+""",
+    "rarity_scores": "WITH" + _ABSTRACTS + """
+SELECT term, cf::BIGINT AS cf, df::BIGINT AS df, cf * pow(0.5, df) AS rarity FROM stats
+""",
+    "top_rare_terms": "WITH" + _ABSTRACTS + """
+SELECT row_number() OVER (ORDER BY rarity DESC, term)::INTEGER AS rank, term, rarity
+FROM (SELECT term, cf * pow(0.5, df) AS rarity FROM stats)
+ORDER BY rarity DESC, term LIMIT 25
+""",
+    "tfidf_scores": "WITH" + _ABSTRACTS + """,
+sizes AS (SELECT (SELECT count(*) FROM kept) AS n, (SELECT count(*) FROM counts) AS v)
+SELECT term, cf::BIGINT AS cf, df::BIGINT AS df,
+       CASE WHEN n > 1 THEN (cf / v) * ln((n - 1) / (df + 1)) END AS tfidf
+FROM stats, sizes
+""",
+}
