@@ -125,7 +125,7 @@ def read_written_index(spark: SparkSession, location: str) -> DataFrame:
         df = spark.read.text(f"{base}/{sub}")
         parts.append(df.select(
             F.concat(F.col("link_name"), F.lit("-"),
-                     F.xxhash64(F.col("_metadata.file_path")).cast("string"), F.lit("." + ext))
+                     F.abs(F.xxhash64(F.col("_metadata.file_path"))).cast("string"), F.lit("." + ext))
             .alias("file_name"),
             F.monotonically_increasing_id().alias("line_no"),
             F.col("value").alias("line")))
