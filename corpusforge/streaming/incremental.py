@@ -33,9 +33,10 @@ REC_KEY = ("version", "fetched_at", "batch_id", "position")
 
 def batch_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                  files_per_trigger: int = 1) -> DataFrame:
-    """Streaming read of record-batch Parquet files in ``folder``."""
+    """Streaming read of record-batch Parquet files in ``folder`` and below it."""
     return (spark.readStream.schema(BATCH_SCHEMA)
             .option("pathGlobFilter", file_glob)
+            .option("recursiveFileLookup", "true")
             .option("maxFilesPerTrigger", int(files_per_trigger))
             .parquet(folder))
 
