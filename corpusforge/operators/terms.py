@@ -73,13 +73,16 @@ def document_frequency(occurrences: DataFrame) -> DataFrame:
 
 def term_year_stats(articles: DataFrame, stop_words=STOP_WORDS,
                     exclude: Column | None = None, by: tuple[str, ...] = (),
-                    per_year: bool = True) -> DataFrame:
+                    per_year: bool = True, mark_articles: bool = False) -> DataFrame:
     """(by..., year, term, cf, df) for every term token of every year.
 
     Rows with cf = 0 are kept (a term may be a word token of a year only
     inside hyphenated candidates) so that all-years df is the sum over years.
     ``exclude`` is a per-row term to drop (the lower-cased search string).
-    With ``per_year`` false the year is left out of the grouping.
+    With ``per_year`` false the year is left out of the grouping. With
+    ``mark_articles`` every article also adds a row with a null term (cf and
+    df 0), so the table shows every year that has articles, even those whose
+    abstracts hold no kept term.
     """
     year = ["year"] if per_year else []
     cands = F.col("_cands")
@@ -90,6 +93,9 @@ def term_year_stats(articles: DataFrame, stop_words=STOP_WORDS,
         F.transform(kept, lambda t: F.struct(t.alias("term"), F.lit(1).alias("c"), F.lit(0).alias("d"))),
         F.transform(toks, lambda t: F.struct(t.alias("term"), F.lit(0).alias("c"), F.lit(1).alias("d"))),
     )
+    if mark_articles:
+        units = F.concat(units, F.array(F.struct(
+            F.lit(None).cast("string").alias("term"), F.lit(0).alias("c"), F.lit(0).alias("d"))))
     return (
         articles.select(*by, *year, candidates(F.col("abstract")).alias("_cands"))
         .select(*by, *year, F.explode(units).alias("u"))

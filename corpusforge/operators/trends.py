@@ -11,11 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusforge.functions.tokens import STOP_WORDS, ascii_lower
+from corpusforge.operators.stats import top_k
 from corpusforge.operators.terms import corpus_term_stats, rarity, term_year_stats
 
-_CONST = "_all"
-
-
 def _search_column(search_term: str | Column | None) -> Column | None:
     if search_term is None:
         return None
@@ -24,13 +22,18 @@ def _search_column(search_term: str | Column | None) -> Column | None:
 
 
 def yearly_term_scores(articles: DataFrame, search_term: str | Column | None = None,
-                       stop_words=STOP_WORDS, by: tuple[str, ...] = ()) -> DataFrame:
+                       stop_words=STOP_WORDS, by: tuple[str, ...] = (),
+                       year_stats: DataFrame | None = None) -> DataFrame:
     """(by..., year, term, cf, df, rarity) per year and for all years (year null).
 
     Terms are the kept terms minus the lower-cased search string. A row
     exists where cf > 0 in its scope; all-years counts are sums over years.
+    ``year_stats`` is a ``term_year_stats`` table already computed for these
+    articles.
     """
-    ys = term_year_stats(articles, stop_words, _search_column(search_term), by).cache()
+    ys = year_stats if year_stats is not None else \
+        term_year_stats(articles, stop_words, _search_column(search_term), by).cache()
+    ys = ys.where(F.col("term").isNotNull())
     per_year = ys.where(F.col("cf") > 0)
     all_years = corpus_term_stats(ys, by).withColumn("year", F.lit(None).cast("int"))
     cols = [*by, "year", "term", "cf", "df"]
@@ -46,11 +49,18 @@ def year_span(articles: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
 
 def top_topics(scores: DataFrame, k: int = 30, by: tuple[str, ...] = ()) -> DataFrame:
-    """(by..., rank, term, rarity): the k best all-years rarity scores per group."""
-    w = Window.partitionBy(*[F.col(b) for b in by]).orderBy(F.desc("rarity"), F.asc("term")) \
-        if by else Window.orderBy(F.desc("rarity"), F.asc("term"))
-    return (scores.where(F.col("year").isNull())
-            .withColumn("rank", F.row_number().over(w).cast("int"))
+    """(by..., rank, term, rarity): the k best all-years rarity scores per group.
+
+    Without groups this is a top-k selection (each task keeps k rows); with
+    groups, a rank filter per group, which Spark applies partially before
+    the shuffle so no group sends more than k rows per task.
+    """
+    all_years = scores.where(F.col("year").isNull())
+    order = [F.desc("rarity"), F.asc("term")]
+    if not by:
+        return top_k(all_years, order, k).select("rank", "term", "rarity")
+    w = Window.partitionBy(*[F.col(b) for b in by]).orderBy(*order)
+    return (all_years.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= int(k))
             .select(*by, "rank", "term", "rarity"))
 
@@ -59,34 +69,44 @@ def trend_grid(topics: DataFrame, span: DataFrame, scores: DataFrame,
                by: tuple[str, ...] = ()) -> DataFrame:
     """Dense (by..., rank, key, value, date): every year of the span x every topic.
 
-    The grid holds k rows per group and year; the yearly scores are first
-    cut down to the topics by a semi join, so the final left join is small.
+    The grid holds k rows per group and year. Without groups the span's two
+    years enter as scalar subqueries; with groups the span joins the topics
+    on the group key. The yearly scores are first cut down to the topics by
+    a semi join, so the final left join is small.
     """
-    keys = list(by) if by else [_CONST]
-    if not by:
-        topics = topics.withColumn(_CONST, F.lit(0))
-        span = span.withColumn(_CONST, F.lit(0))
-        scores = scores.withColumn(_CONST, F.lit(0))
-    grid = (topics.select(*keys, "rank", "term")
-            .join(span.select(*keys, "first_year", "last_year"), keys)
-            .select(*keys, "rank", "term",
-                    F.explode(F.sequence("first_year", "last_year")).alias("date")))
+    keys = list(by)
+    if by:
+        grid = (topics.select(*keys, "rank", "term")
+                .join(span.select(*keys, "first_year", "last_year"), keys)
+                .select(*keys, "rank", "term",
+                        F.explode(F.sequence("first_year", "last_year")).alias("date")))
+    else:
+        first = span.select("first_year").scalar()
+        last = span.select("last_year").scalar()
+        grid = topics.select("rank", "term", F.explode(F.sequence(first, last)).alias("date"))
     yearly = (scores.where(F.col("year").isNotNull())
               .join(topics.select(*keys, "term"), [*keys, "term"], "left_semi")
               .select(*keys, "term", F.col("year").alias("date"), "rarity"))
-    out = (grid.join(yearly, [*keys, "term", "date"], "left")
-           .select(*by, "rank", F.col("term").alias("key"),
-                   F.coalesce(F.col("rarity"), F.lit(0.0)).alias("value"),
-                   F.col("date").cast("int").alias("date")))
-    return out
+    return (grid.join(yearly, [*keys, "term", "date"], "left")
+            .select(*by, "rank", F.col("term").alias("key"),
+                    F.coalesce(F.col("rarity"), F.lit(0.0)).alias("value"),
+                    F.col("date").cast("int").alias("date")))
 
 
 def topic_trends_ranked(articles: DataFrame, search_term: str | Column | None, k: int = 30,
                         stop_words=STOP_WORDS, by: tuple[str, ...] = ()) -> DataFrame:
-    """Topic trends with each topic's rank kept (for ordered output)."""
-    scores = yearly_term_scores(articles, search_term, stop_words, by)
+    """Topic trends with each topic's rank kept (for ordered output).
+
+    One pass over the abstracts yields the (year, term) counts and, through
+    a marker row per article, the years that have articles, so the year
+    span needs no second pass over the corpus.
+    """
+    ys = term_year_stats(articles, stop_words, _search_column(search_term), by,
+                         mark_articles=True).cache()
+    scores = yearly_term_scores(articles, search_term, stop_words, by, year_stats=ys)
+    span = year_span(ys, by)
     topics = top_topics(scores, k, by)
-    return trend_grid(topics, year_span(articles, by), scores, by)
+    return trend_grid(topics, span, scores, by)
 
 
 def topic_trends(articles: DataFrame, search_term: str | Column | None, k: int = 30,

@@ -36,8 +36,22 @@ class Downloads:
     kept: DataFrame      # the first parsed record of every article id
 
 
+def spread_bodies(batches: DataFrame) -> DataFrame:
+    """Spread response bodies over all task slots when the scan has too few splits.
+
+    A body holds hundreds of records, and a Parquet file of large bodies can
+    be a single split, which would parse every record in one task. When the
+    scan already has at least one split per slot (any large input) it is
+    left as it is, so big inputs are never shuffled before parsing.
+    """
+    slots = batches.sparkSession.sparkContext.defaultParallelism
+    if batches.rdd.getNumPartitions() >= slots:
+        return batches
+    return batches.repartition(slots)
+
+
 def load_downloads(spark: SparkSession, data_dir: str) -> Downloads:
-    batches = load_table(spark, data_dir, "record_batches")
+    batches = spread_bodies(load_table(spark, data_dir, "record_batches"))
     records = scan_article_records(batches)
     parsed = parse_records(records)
     return Downloads(batches, records, parsed, keep_first_records(parsed))
