@@ -38,30 +38,87 @@ def repeated_keys(corpus: Corpus, check: DataFrame | None = None) -> dict[str, i
     return {r["table_name"]: int(r["violations"]) for r in rows}
 
 
+def _exists(spark: SparkSession, location: str, name: str, fmt: str, options: dict) -> bool:
+    if fmt == "parquet":
+        return path_exists(spark, f"{location}/{name}")
+    if fmt == "table":
+        return spark.catalog.tableExists(f"{location}.{name}")
+    try:  # jdbc: a table that cannot be read does not exist
+        read_stored(spark, location, name, fmt, options).limit(0).collect()
+        return True
+    except Exception:
+        return False
+
+
+def write_stored(df: DataFrame, location: str, name: str, fmt: str = "parquet",
+                 mode: str = "errorifexists", options: dict | None = None) -> None:
+    """Write one corpus table as Parquet files, a catalog table or a JDBC table.
+
+    ``location`` is a folder (parquet), a database name (table) or a JDBC
+    URL (jdbc). Articles are partitioned by year in the file-based formats.
+    JDBC writes go through ``numPartitions`` connections with batched
+    inserts.
+    """
+    opts = dict(options or {})
+    if fmt == "jdbc":
+        writer = (df.write.mode(mode).format("jdbc").option("url", location).option("dbtable", name)
+                  .option("batchsize", opts.pop("batchsize", "10000"))
+                  .option("numPartitions", opts.pop("numPartitions", "8")))
+        for k, v in opts.items():
+            writer = writer.option(k, v)
+        writer.save()
+        return
+    writer = df.write.mode(mode)
+    for k, v in opts.items():
+        writer = writer.option(k, v)
+    if name == "articles":
+        writer = writer.partitionBy("year")
+    if fmt == "table":
+        writer.saveAsTable(f"{location}.{name}")
+    else:
+        writer.parquet(f"{location}/{name}")
+
+
+def read_stored(spark: SparkSession, location: str, name: str, fmt: str = "parquet",
+                options: dict | None = None) -> DataFrame:
+    """Read one stored corpus table (see ``write_stored`` for ``location``).
+
+    For JDBC, pass ``partitionColumn``, ``lowerBound``, ``upperBound`` and
+    ``numPartitions`` in ``options`` to read in parallel ranges.
+    """
+    if fmt == "parquet":
+        return spark.read.parquet(f"{location}/{name}")
+    if fmt == "table":
+        return spark.read.table(f"{location}.{name}")
+    reader = spark.read.format("jdbc").option("url", location).option("dbtable", name)
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    return reader.load()
+
+
 def write_corpus(corpus: Corpus, location: str, mode: str = "errorifexists",
-                 check: DataFrame | None = None) -> DataFrame:
-    """Store the four tables under ``location`` and return (table_name, rows).
+                 check: DataFrame | None = None, format: str = "parquet",
+                 options: dict | None = None) -> DataFrame:
+    """Store the four tables at ``location`` and return (table_name, rows).
 
     Fails before anything is written when a primary key repeats (``check``
     is a ``check_corpus`` result already computed for ``corpus``), and, in
-    the default mode, when the location already holds a corpus. Articles
-    are partitioned by year so year filters prune files.
+    the default mode, when the location already holds a corpus table.
+    ``format`` is parquet (articles partitioned by year so year filters
+    prune files), table (catalog tables in database ``location``) or jdbc
+    (``location`` is the URL).
     """
     spark = corpus.articles.sparkSession
-    base = location.rstrip("/")
+    base = location.rstrip("/") if format == "parquet" else location
     if mode in ("error", "errorifexists") and any(
-            path_exists(spark, f"{base}/{t}") for t in TABLE_COLUMNS):
+            _exists(spark, base, t, format, options or {}) for t in TABLE_COLUMNS):
         raise FileExistsError(f"a corpus already exists at {base}")
     bad = {t: n for t, n in repeated_keys(corpus, check).items() if n}
     if bad:
         raise CorpusCheckError(f"repeated primary keys: {bad}")
     for name, df in corpus.tables().items():
-        writer = df.select(*TABLE_COLUMNS[name]).write.mode(mode)
-        if name == "articles":
-            writer = writer.partitionBy("year")
-        writer.parquet(f"{base}/{name}")
-    stored = read_corpus(spark, base)
-    return table_sizes(stored)
+        write_stored(df.select(*TABLE_COLUMNS[name]), base, name, format, mode, options)
+    return table_sizes(read_corpus(spark, base, format, options))
 
 
 def table_sizes(corpus: Corpus) -> DataFrame:
@@ -74,11 +131,24 @@ def table_sizes(corpus: Corpus) -> DataFrame:
     return out
 
 
-def read_corpus(spark: SparkSession, location: str) -> Corpus:
+TABLE_TYPES = {
+    "articles": {"id": "bigint", "year": "int", "title": "string", "abstract": "string",
+                 "journal": "string"},
+    "authors": {"author_id": "bigint", "name": "string", "affiliation": "string"},
+    "authorships": {"author_id": "bigint", "article_id": "bigint"},
+    "keywords": {"article_id": "bigint", "keyword": "string"},
+}
+
+
+def read_corpus(spark: SparkSession, location: str, format: str = "parquet",
+                options: dict | None = None) -> Corpus:
     """Read a stored corpus with the declared column order and types."""
-    base = location.rstrip("/")
-    t = {n: spark.read.parquet(f"{base}/{n}").select(*cols) for n, cols in TABLE_COLUMNS.items()}
-    t["articles"] = t["articles"].withColumn("year", F.col("year").cast("int"))
+    base = location.rstrip("/") if format == "parquet" else location
+    t = {}
+    for name, types in TABLE_TYPES.items():
+        df = read_stored(spark, base, name, format, options)
+        cols = {c.lower(): c for c in df.columns}
+        t[name] = df.select(*[F.col(cols[c]).cast(ty).alias(c) for c, ty in types.items()])
     return Corpus(t["articles"], t["authors"], t["authorships"], t["keywords"])
 
 

@@ -78,3 +78,25 @@ def test_ingest_counts_match_tables(spark, sf_small):
     assert out["trends"] == queries.topic_trends(spark, sf_small).count()
     assert out["tfidf_report"] <= 25 and out["rarity_report"] <= 25
     assert queries.ingest_corpus(spark, sf_small).where(F.col("id").isNull()).count() == 0
+
+
+def test_jdbc_round_trip(spark):
+    corpus = build_corpus(kept_records(f1_batches(spark)), 2026)
+    # An in-memory embedded database, private to this process.
+    url = "jdbc:derby:memory:corpus_test;create=true"
+    sizes = {r.table_name: r.rows for r in write_corpus(corpus, url, format="jdbc").collect()}
+    assert sizes == {"articles": 4, "authors": 3, "authorships": 6, "keywords": 3}
+    back = read_corpus(spark, url, format="jdbc")
+    assert [f.dataType.simpleString() for f in back.articles.schema] == ["bigint", "int", "string", "string", "string"]
+    assert sorted(map(tuple, back.authors.collect())) == sorted(map(tuple, corpus.authors.collect()))
+    assert sorted(map(tuple, back.articles.collect())) == sorted(map(tuple, corpus.articles.collect()))
+    with pytest.raises(FileExistsError):
+        write_corpus(corpus, url, format="jdbc")
+
+
+def test_catalog_table_round_trip(spark):
+    corpus = build_corpus(kept_records(f1_batches(spark)), 2026)
+    spark.sql("CREATE DATABASE IF NOT EXISTS corpus_tables")
+    write_corpus(corpus, "corpus_tables", format="table").collect()
+    back = read_corpus(spark, "corpus_tables", format="table")
+    assert sorted(map(tuple, back.keywords.collect())) == sorted(map(tuple, corpus.keywords.collect()))
