@@ -65,8 +65,15 @@ def article_documents(articles: DataFrame, keywords: DataFrame) -> DataFrame:
 
 
 def search_articles(articles: DataFrame, keywords: DataFrame, all_of: Sequence[str] = (),
-                    any_of: Sequence[str] = (), none_of: Sequence[str] = ()) -> DataFrame:
-    """Distinct ids of the articles selected by the search."""
+                    any_of: Sequence[str] = (), none_of: Sequence[str] = (),
+                    where: Column | None = None) -> DataFrame:
+    """Distinct ids of the articles selected by the search.
+
+    ``where`` is an extra condition on the article columns (for example
+    ``F.col("year") >= 2010``), applied before the text search.
+    """
+    if where is not None:
+        articles = articles.where(where)
     docs = article_documents(articles, keywords)
     return docs.where(search_predicate(F.col("doc"), all_of, any_of, none_of)).select("id").distinct()
 

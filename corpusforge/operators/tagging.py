@@ -14,7 +14,7 @@ looked up with at most ``MAX_SUFFIX`` keys, so both scale with the data.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -81,15 +81,33 @@ def tag_terms(counts: DataFrame, lexicon: DataFrame) -> DataFrame:
             .unionByName(predicted))
 
 
-def noun_term_rankings(articles: DataFrame, lexicon: DataFrame,
-                       stop_words: Sequence[str] = STOP_WORDS, k: int = 25) -> DataFrame:
+def tag_with(terms: DataFrame, tagger: Callable) -> DataFrame:
+    """(term, tag) from a user tagger applied to the distinct terms.
+
+    ``tagger`` maps a pandas Series of words to a Series of tags. It runs on
+    the executors over Arrow batches (``mapInPandas``), once per distinct
+    term, never per occurrence.
+    """
+    def run(batches):
+        import pandas as pd
+        for pdf in batches:
+            yield pd.DataFrame({"term": pdf["term"], "tag": tagger(pdf["term"]).astype(str)})
+
+    return terms.select("term").distinct().mapInPandas(run, "term string, tag string")
+
+
+def noun_term_rankings(articles: DataFrame, lexicon: DataFrame | None = None,
+                       stop_words: Sequence[str] = STOP_WORDS, k: int = 25,
+                       tagger: Callable | None = None) -> DataFrame:
     """(list, rank, term, score): TF-IDF and rarity rankings over nouns only.
 
-    Terms are the kept terms tagged as nouns; V counts only those, so the
-    TF-IDF is the corpus formula applied to the noun vocabulary.
+    Terms are the kept terms tagged as nouns, by ``tagger`` when one is
+    given and otherwise by the lexicon-trained tagger; V counts only those,
+    so the TF-IDF is the corpus formula applied to the noun vocabulary.
     """
     stats = corpus_terms(articles, stop_words)
-    nouns = tag_terms(stats.select("term"), lexicon).where(F.col("tag").isin(*NOUN_TAGS))
+    tags = tag_with(stats, tagger) if tagger is not None else tag_terms(stats.select("term"), lexicon)
+    nouns = tags.where(F.col("tag").isin(*NOUN_TAGS))
     noun_stats = stats.join(nouns.select("term"), "term", "left_semi").persist()
     tfidf = top_k(tfidf_scores(noun_stats, articles).where(F.col("tfidf").isNotNull()),
                   [F.desc("tfidf"), F.asc("term")], k)

@@ -24,3 +24,17 @@ def test_lexicon_words_keep_their_tag(spark):
     got = {r.term: r.tag for r in tagging.tag_terms(terms, lexicon).collect()}
     assert got["bone"] == "NN" and got["rapid"] == "JJ" and got["run"] in ("VB", "NN")
     assert set(got) == {"bone", "rapid", "run", "zone"}
+
+
+def test_user_tagger_runs_on_distinct_terms(spark):
+    import pandas as pd
+    arts = spark.createDataFrame([(1, 2020, "fibrosis fibrosis rapid"), (2, 2020, "fibrosis cells"),
+                                  (3, 2021, "nothing")], "id bigint, year int, abstract string")
+
+    def nouns_by_ending(words: pd.Series) -> pd.Series:
+        return words.map(lambda w: "NN" if w.endswith(("osis", "s")) else "JJ")
+
+    got = tagging.noun_term_rankings(arts, tagger=nouns_by_ending, k=5)
+    terms = {(r.list, r.term) for r in got.collect()}
+    assert terms == {("tfidf", "fibrosis"), ("tfidf", "cells"), ("rarity", "fibrosis"),
+                     ("rarity", "cells")}
