@@ -46,17 +46,12 @@ class Corpus:
                 "authorships": self.authorships, "keywords": self.keywords}
 
 
-def mark_first_records(parsed: DataFrame) -> DataFrame:
-    """Add ``first`` (bool): the record is its id's first in corpus order."""
-    w = Window.partitionBy("id").orderBy(*CORPUS_ORDER)
-    return parsed.withColumn("first", F.row_number().over(w) == 1)
-
-
 def keep_first_records(parsed: DataFrame) -> DataFrame:
     """The first record of every article id in corpus order.
 
-    A row_number filter per id: Spark limits each id's group before the
-    shuffle, so repeats are mostly dropped map-side.
+    A row_number filter per id: Spark keeps each task's first record per id
+    before the shuffle (a partial group limit), so even an id copied a
+    million times sends one row per task.
     """
     w = Window.partitionBy("id").orderBy(*CORPUS_ORDER)
     return (parsed.where(F.col("id").isNotNull())
@@ -65,11 +60,18 @@ def keep_first_records(parsed: DataFrame) -> DataFrame:
 
 
 def repeated_records(parsed: DataFrame) -> DataFrame:
-    """Records dropped because an earlier record has the same article id."""
-    w = Window.partitionBy("id").orderBy(*CORPUS_ORDER)
-    return (parsed.where(F.col("id").isNotNull())
-            .withColumn("_rn", F.row_number().over(w))
-            .where(F.col("_rn") > 1)
+    """Records dropped because an earlier record has the same article id.
+
+    The first position per id is a combinable minimum; the records are then
+    compared with it through a join on id, which adaptive execution splits
+    when one id has very many copies.
+    """
+    recs = parsed.where(F.col("id").isNotNull()).select(
+        "id", "batch_id", "position", "fetched_at",
+        F.struct(*CORPUS_ORDER).alias("_key"))
+    first = recs.groupBy("id").agg(F.min("_key").alias("_first"))
+    return (recs.join(first, "id")
+            .where(F.col("_key") > F.col("_first"))
             .select("id", "batch_id", "position", "fetched_at"))
 
 

@@ -40,12 +40,17 @@ def drop_self_hits(links: DataFrame) -> DataFrame:
 
 
 def latest_lists(links: DataFrame) -> DataFrame:
-    """Rows of the latest response (fetched_at, response_id) per (from_id, link_name)."""
-    w = Window.partitionBy("from_id", "link_name")
-    latest = F.max(F.struct("fetched_at", "response_id")).over(w)
-    return (links.withColumn("_latest", latest)
-            .where(F.struct("fetched_at", "response_id") == F.col("_latest"))
-            .drop("_latest"))
+    """Rows of the latest response (fetched_at, response_id) per (from_id, link_name).
+
+    The latest response per pair is a combinable maximum; rows are then kept
+    by a semi join on the pair and that response, so a source listed in very
+    many responses is never gathered into one task.
+    """
+    latest = (links.groupBy("from_id", "link_name")
+              .agg(F.max(F.struct("fetched_at", "response_id")).alias("_l"))
+              .select("from_id", "link_name", F.col("_l.fetched_at").alias("fetched_at"),
+                      F.col("_l.response_id").alias("response_id")))
+    return links.join(latest, ["from_id", "link_name", "fetched_at", "response_id"], "left_semi")
 
 
 def links_by_id(links: DataFrame, ids: DataFrame | None = None,

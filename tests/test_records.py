@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from corpusforge.operators.corpus import keep_first_records
+from corpusforge.operators.corpus import keep_first_records, repeated_records
 from corpusforge.operators.parse import (
     extract_articles, extract_authors, extract_keywords, history_dates, parse_records, resolve_year,
 )
@@ -72,6 +72,9 @@ def test_first_record_per_id_wins(spark):
     kept = keep_first_records(parse_records(scan_article_records(f1_batches(spark, extra))))
     titles = {r.id: r.title for r in extract_articles(kept, 2026).collect()}
     assert titles[30] == "Role of zinc in bone"
+    parsed = parse_records(scan_article_records(f1_batches(spark, extra)))
+    dropped = sorted((r.id, r.batch_id, r.position) for r in repeated_records(parsed).collect())
+    assert dropped == [(10, 0, 1), (30, 0, 0)]
 
 
 def test_history_dates(spark):
