@@ -16,12 +16,21 @@ from pyspark.sql import SparkSession
 WORK_DIR_CONF = "corpusforge.work.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "corpusforge",
-                  shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """Return a session with adaptive execution, skew-join handling and UTC time."""
+def build_session(master: str | None = "local[*]", app_name: str = "corpusforge",
+                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
+    """Return a session with adaptive execution, skew-join handling and UTC time.
+
+    ``master`` None leaves the master to the launcher (spark-submit on a
+    cluster); ``shuffle_partitions`` None keeps the configured count, which
+    adaptive execution then coalesces to the data.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
