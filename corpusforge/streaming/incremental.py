@@ -55,21 +55,28 @@ def _write_part(df: DataFrame, base: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{base}/micro_batch={int(batch_id)}")
 
 
-def _log_parts(spark: SparkSession, base: str, before: int | None = None) -> list[str]:
-    """Folders of the micro-batch parts of a log, optionally only earlier ones."""
+def _list_dirs(spark: SparkSession, base: str, prefix: str) -> list[tuple[int, str]]:
+    """(number, folder) of the sub-folders ``<prefix><number>`` of ``base``."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(base)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return []
-    parts = []
+    out = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("micro_batch="):
-            n = int(name.split("=", 1)[1])
-            if before is None or n < before:
-                parts.append(f"{base}/{name}")
-    return parts
+        if status.isDirectory() and name.startswith(prefix):
+            committed = fs.exists(jvm.org.apache.hadoop.fs.Path(f"{base}/{name}/_SUCCESS"))
+            if committed:
+                out.append((int(name[len(prefix):]), f"{base}/{name}"))
+    return sorted(out)
+
+
+def _log_parts(spark: SparkSession, base: str, before: int | None = None,
+               after: int | None = None) -> list[str]:
+    """Folders of the committed micro-batch parts of a log, optionally bounded."""
+    return [p for n, p in _list_dirs(spark, base, "micro_batch=")
+            if (before is None or n < before) and (after is None or n > after)]
 
 
 def _read_log(spark: SparkSession, base: str, schema: str, before: int | None = None) -> DataFrame:
@@ -84,6 +91,25 @@ def _read_log(spark: SparkSession, base: str, schema: str, before: int | None =
     return spark.read.schema(schema).option("basePath", base).parquet(*parts)
 
 
+def _latest_snapshot(spark: SparkSession, base: str) -> tuple[int, str] | None:
+    snaps = _list_dirs(spark, f"{base}/_snapshots", "upto=")
+    return snaps[-1] if snaps else None
+
+
+def _read_compacted(spark: SparkSession, base: str, name: str, schema: str) -> DataFrame:
+    """A log as of now: the latest snapshot plus the parts written after it."""
+    snap = _latest_snapshot(spark, base)
+    log = f"{base}/{name}"
+    if snap is None:
+        return _read_log(spark, log, schema)
+    upto, folder = snap
+    current = spark.read.schema(schema).parquet(f"{folder}/{name}")
+    parts = _log_parts(spark, log, after=upto)
+    if not parts:
+        return current
+    return current.unionByName(spark.read.schema(schema).option("basePath", log).parquet(*parts))
+
+
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query = (stream.writeStream.foreachBatch(handler)
              .option("checkpointLocation", checkpoint)
@@ -151,39 +177,86 @@ class LiveCorpus:
         return self.corpus.articles
 
 
-def read_live_corpus(spark: SparkSession, location: str) -> LiveCorpus:
-    """The current tables: the winning record per article id and its rows."""
-    base = location.rstrip("/")
-    log = _read_log(spark, f"{base}/article_log", ARTICLE_LOG)
+def _winning_rows(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    """Log rows of the winning record of every article id (all columns kept)."""
+    log = _read_compacted(spark, base, "article_log", ARTICLE_LOG)
     rank = Window.partitionBy("id").orderBy(*[F.desc(c) for c in REC_KEY])
-    winners = (log.withColumn("_rn", F.row_number().over(rank)).where(F.col("_rn") == 1)
-               .drop("_rn", "micro_batch"))
+    winners = log.withColumn("_rn", F.row_number().over(rank)).where(F.col("_rn") == 1).drop("_rn")
     key = ["article_id", *REC_KEY]
     win_keys = winners.select(F.col("id").alias("article_id"), *REC_KEY)
+    return {
+        "article_log": winners,
+        "mention_log": _read_compacted(spark, base, "mention_log", MENTION_LOG)
+        .join(win_keys, key, "left_semi"),
+        "keyword_log": _read_compacted(spark, base, "keyword_log", KEYWORD_LOG)
+        .join(win_keys, key, "left_semi"),
+    }
+
+
+def read_live_corpus(spark: SparkSession, location: str) -> LiveCorpus:
+    """The current tables: the winning record per article id and its rows."""
+    base = location.rstrip("/")
+    rows = _winning_rows(spark, base)
     authors = _read_log(spark, f"{base}/authors", AUTHOR_LOG).drop("micro_batch")
-    mentions = (_read_log(spark, f"{base}/mention_log", MENTION_LOG)
-                .join(win_keys, key, "left_semi"))
-    authorships = mentions.join(authors.select("name", "author_id"), "name") \
+    authorships = rows["mention_log"].join(authors.select("name", "author_id"), "name") \
         .select("author_id", "article_id")
-    keywords = (_read_log(spark, f"{base}/keyword_log", KEYWORD_LOG)
-                .join(win_keys, key, "left_semi").select("article_id", "keyword"))
-    articles = winners.select("id", "year", "title", "abstract", "journal")
+    keywords = rows["keyword_log"].select("article_id", "keyword")
+    articles = rows["article_log"].select("id", "year", "title", "abstract", "journal")
     return LiveCorpus(Corpus(articles, authors, authorships, keywords),
                       _read_log(spark, f"{base}/quarantine", QUARANTINE_LOG))
 
 
+def compact_live_corpus(spark: SparkSession, location: str) -> int | None:
+    """Write the winning rows as a snapshot so reads skip the parts before it.
+
+    The snapshot covers every committed part up to the newest one and is
+    written to a new folder ``_snapshots/upto=<n>``; readers switch to it
+    only once it is committed, and parts stay in place. Returns ``n``, or
+    None when there is nothing new to compact.
+    """
+    base = location.rstrip("/")
+    parts = _log_parts(spark, f"{base}/article_log")
+    if not parts:
+        return None
+    upto = int(parts[-1].rsplit("=", 1)[1])
+    snap = _latest_snapshot(spark, base)
+    if snap is not None and snap[0] >= upto:
+        return None
+    rows = _winning_rows(spark, base)
+    folder = f"{base}/_snapshots/upto={upto}"
+    for name, df in rows.items():
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+    spark.createDataFrame([(upto,)], "upto bigint").coalesce(1).write.mode("errorifexists") \
+        .parquet(f"{folder}/_commit")
+    _mark_committed(spark, folder)
+    return upto
+
+
+def _mark_committed(spark: SparkSession, folder: str) -> None:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, True).close()
+
+
 def ingest_incremental(spark: SparkSession, source: str, location: str,
-                       default_year: int, files_per_trigger: int = 1) -> LiveCorpus:
+                       default_year: int, files_per_trigger: int = 1,
+                       compact_every: int = 20) -> LiveCorpus:
     """Process every record-batch file not yet seen, then return the current corpus.
 
     ``source`` is a folder of record-batch Parquet files (or one such
     file); ``location`` holds the logs and the streaming checkpoint. Call
-    again with the same location to pick up new files after a stop.
+    again with the same location to pick up new files after a stop. Once
+    ``compact_every`` parts have accumulated since the last snapshot, the
+    winning rows are compacted into a new snapshot.
     """
     base = location.rstrip("/")
     folder, glob = _split_source(source)
     _run(batch_stream(spark, folder, glob, files_per_trigger),
          _ingest_micro_batch(base, default_year), f"{base}/_checkpoint")
+    snap = _latest_snapshot(spark, base)
+    pending = _log_parts(spark, f"{base}/article_log", after=snap[0] if snap else None)
+    if len(pending) >= compact_every:
+        compact_live_corpus(spark, base)
     return read_live_corpus(spark, base)
 
 

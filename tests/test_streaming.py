@@ -49,3 +49,22 @@ def test_arrivals_by_day(spark, out_dir):
                                 (3, "t", "articles", dt.datetime(2025, 1, 2, 11), 0, 3, F1_BODY_2)])
     got = sorted(tuple(r) for r in incremental.arrivals_by_day(spark, src, out_dir + "/s").collect())
     assert got == [(dt.date(2025, 1, 1), 1, 2, 0, 2), (dt.date(2025, 1, 2), 2, 4, 0, 3)]
+
+
+def test_compaction_keeps_results(spark, out_dir):
+    src, state = out_dir + "/in", out_dir + "/state"
+    rows = f1_batches(spark).collect()
+    drop_file(spark, src, "a", [tuple(rows[0])])
+    incremental.ingest_incremental(spark, src, state, 2026, compact_every=1)
+    assert incremental.compact_live_corpus(spark, state) is None
+    revised = F1_BODY_1.replace('<PMID Version="1">30', '<PMID Version="3">30').replace(
+        "Role of <i>zinc</i> in bone", "Third version")
+    drop_file(spark, src, "b", [tuple(rows[1]), (9, "bone", "articles", dt.datetime(2025, 3, 1), 0, 2, revised)])
+    live = incremental.ingest_incremental(spark, src, state, 2026, compact_every=100)
+    titles = {r.id: r.title for r in live.articles.collect()}
+    assert titles[30] == "Third version" and len(titles) == 4
+    assert incremental.compact_live_corpus(spark, state) is not None
+    after = incremental.read_live_corpus(spark, state)
+    assert sorted(map(tuple, after.articles.collect())) == sorted(map(tuple, live.articles.collect()))
+    assert sorted(map(tuple, after.corpus.authorships.collect())) == \
+        sorted(map(tuple, live.corpus.authorships.collect()))
