@@ -55,7 +55,8 @@ def write_stored(df: DataFrame, location: str, name: str, fmt: str = "parquet",
     """Write one corpus table as Parquet files, a catalog table or a JDBC table.
 
     ``location`` is a folder (parquet), a database name (table) or a JDBC
-    URL (jdbc). Articles are partitioned by year in the file-based formats.
+    URL (jdbc). Articles are partitioned by year in the file-based formats,
+    each year's files sorted by id.
     JDBC writes go through ``numPartitions`` connections with batched
     inserts.
     """
@@ -68,6 +69,11 @@ def write_stored(df: DataFrame, location: str, name: str, fmt: str = "parquet",
             writer = writer.option(k, v)
         writer.save()
         return
+    if name == "articles":
+        # Range-partitioned on (year, id): each task writes one contiguous
+        # slice, so a year folder gets few, id-sorted files instead of one
+        # file per task and year, and id filters prune row groups.
+        df = df.repartitionByRange("year", "id").sortWithinPartitions("year", "id")
     writer = df.write.mode(mode)
     for k, v in opts.items():
         writer = writer.option(k, v)
