@@ -170,20 +170,41 @@ def record_fields(parsed: DataFrame, default_year: int) -> DataFrame:
         "collection", "id", "title", "abstract", "keywords")
 
 
-def tag_matches(doc: Column, terms: Sequence[str]) -> Column:
-    """Array of the terms (each a word or phrase) that match the document."""
-    return F.filter(F.array(*[F.when(term_matches(doc, t), F.lit(t)) for t in terms]
-                            or [F.lit(None).cast("string")]),
-                    lambda t: t.isNotNull())
+def _field_grams(fields: Column, max_n: Column) -> Column:
+    """Every run of 1..max_n consecutive tokens of every field, as 'a b c' strings."""
+    def grams(f):
+        lengths = F.sequence(F.lit(1), F.least(F.size(f), max_n))
+        per_length = F.transform(lengths, lambda n: F.transform(
+            F.sequence(F.lit(1), F.size(f) - n + 1), lambda i: F.array_join(F.slice(f, i, n), " ")))
+        return F.when(F.size(f) > 0, F.flatten(per_length)).otherwise(F.array().cast("array<string>"))
+    return F.array_distinct(F.flatten(F.transform(fields, grams)))
 
 
-def articles_by_search(articles: DataFrame, keywords: DataFrame, terms: Sequence[str],
+def articles_by_search(articles: DataFrame, keywords: DataFrame, searches,
                        name: str = "search_term") -> DataFrame:
-    """Articles with one row per search term they match, the term in ``name``.
-
-    Each article is tested against every term in one pass; no join with the
-    term list is needed.
+    """Articles with one row per search they match, the search text in ``name``.
+
+    ``searches`` is a DataFrame with a ``name`` column or a list of search
+    texts. Every title, abstract and keyword is cut into its runs of up to
+    as many tokens as the longest search has, and the runs are equi-joined
+    with the searches' token strings. The work is linear in the text
+    whatever the number of searches; no article is tested against every
+    search one by one.
     """
-    docs = article_documents(articles, keywords)
-    return (docs.select("id", F.explode(tag_matches(F.col("doc"), list(terms))).alias(name))
-            .join(articles, "id"))
+    if not isinstance(searches, DataFrame):
+        searches = articles.sparkSession.createDataFrame([(s,) for s in searches], f"{name} string")
+    toks = word_tokens(F.lower(F.col(name)))
+    phrases = (searches.select(name, F.array_join(toks, " ").alias("_gram"), F.size(toks).alias("_n"))
+               .where(F.col("_n") > 0).distinct())
+    max_n = phrases.agg(F.max("_n")).scalar()
+    kw = keywords.groupBy("article_id").agg(F.collect_list("keyword").alias("_kws"))
+    fields = F.concat(
+        F.array(word_tokens(F.lower(F.col("title"))), word_tokens(F.lower(F.col("abstract")))),
+        F.transform(F.coalesce(F.col("_kws"), F.array().cast("array<string>")),
+                    lambda k: word_tokens(F.lower(k))))
+    grams = (articles.select("id", "title", "abstract")
+             .join(kw.withColumnRenamed("article_id", "id"), "id", "left")
+             .withColumn("_max_n", max_n)
+             .select("id", F.explode(_field_grams(fields, F.col("_max_n"))).alias("_gram")))
+    matched = grams.join(phrases.select(name, "_gram"), "_gram").select("id", name).distinct()
+    return matched.join(articles, "id")

@@ -119,12 +119,13 @@ def search_topic_trends(articles: DataFrame, keywords: DataFrame, searches, k: i
                         stop_words=STOP_WORDS) -> DataFrame:
     """(search_term, key, value, date): topic trends of each search's sub-corpus.
 
-    Every article is tagged with the searches it matches in one pass, then
-    all sub-corpora are scored together with the search as a grouping key.
-    A search matching nothing gives no rows.
+    ``searches`` is a DataFrame with a ``search_term`` column or a list of
+    texts. Every article is tagged with the searches it matches in one
+    pass, then all sub-corpora are scored together with the search as a
+    grouping key. A search matching nothing gives no rows.
     """
     from corpusforge.operators.search import articles_by_search
-    tagged = articles_by_search(articles, keywords, list(searches), "search_term")
+    tagged = articles_by_search(articles, keywords, searches, "search_term")
     return topic_trends(tagged, F.col("search_term"), k, stop_words, by=("search_term",))
 
 

@@ -314,8 +314,7 @@ def topic_trends_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic trends of the sub-corpus of every stored search, each in turn."""
     batches = load_table(spark, data_dir, "record_batches")
-    searches = [r["s"] for r in batches.select(normalized_search(F.col("search_term")).alias("s"))
-                .distinct().collect()]
+    searches = batches.select(normalized_search(F.col("search_term")).alias("search_term")).distinct()
     corpus = load_corpus(spark, data_dir)[1]
     return trd.search_topic_trends(corpus.articles, corpus.keywords, searches, TOP_TOPICS)
 
