@@ -34,6 +34,19 @@ PubmedData struct<History: struct<PubMedPubDate: array<struct<
   _PubStatus: string, Year: string, Month: string, Day: string>>>>
 """.strip()
 
+# The same record with only the fields of the articles table: parsing for
+# term statistics skips the author lists, which are most of a record.
+ARTICLE_SCHEMA = """
+MedlineCitation struct<
+  Article: struct<
+    Journal: struct<Title: string>,
+    ArticleTitle: string,
+    Abstract: struct<AbstractText: array<string>>>,
+  OtherAbstract: array<struct<AbstractText: array<string>>>>,
+PubmedData struct<History: struct<PubMedPubDate: array<struct<
+  _PubStatus: string, Year: string, Month: string, Day: string>>>>
+""".strip()
+
 XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusforge.functions.xmltext import parse_record
+from corpusforge.functions.xmltext import RECORD_SCHEMA, parse_record
 
 RECORD_KEY = ("batch_id", "position")
 CORPUS_ORDER = ("fetched_at", "batch_id", "position")
@@ -23,9 +23,12 @@ _CIT = "rec.MedlineCitation"
 _ART = "rec.MedlineCitation.Article"
 
 
-def parse_records(records: DataFrame) -> DataFrame:
+def parse_records(records: DataFrame, schema: str = RECORD_SCHEMA) -> DataFrame:
     """Complete records with ``rec`` (the parsed struct) and ``id``.
 
+    ``schema`` names the fields to parse; ``ARTICLE_SCHEMA`` is enough for
+    the articles table and parses faster.
+
     ``id`` is the record's own PMID, the first ``PMID`` element of the
     record (``MedlineCitation/PMID`` precedes any cited PMID). It is read
     with a regex on the raw text, so filters on ``id`` never re-run the XML
@@ -38,7 +41,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         .withColumn("version", F.coalesce(
             F.regexp_extract(F.regexp_extract(first_pmid, PMID_TAG, 0), r'Version="\s*([0-9]+)', 1)
             .try_cast("int"), F.lit(1)))
-        .withColumn("rec", parse_record(F.col("xml")))
+        .withColumn("rec", parse_record(F.col("xml"), schema))
     )
 
 

@@ -15,8 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusforge.operators.corpus import Corpus, build_corpus, keep_first_records
-from corpusforge.operators.parse import parse_records
+from corpusforge.functions.xmltext import ARTICLE_SCHEMA, RECORD_SCHEMA
+from corpusforge.operators.corpus import ARTICLE_COLUMNS, Corpus, build_corpus, keep_first_records
+from corpusforge.operators.parse import extract_articles, parse_records
 from corpusforge.sources.idlists import read_id_list, valid_ids
 from corpusforge.sources.links import read_link_sets
 from corpusforge.sources.records import scan_article_records
@@ -50,13 +51,21 @@ def spread_bodies(batches: DataFrame) -> DataFrame:
     return batches.repartition(slots)
 
 
-def load_downloads(spark: SparkSession, data_dir: str) -> Downloads:
+def load_downloads(spark: SparkSession, data_dir: str, schema: str = RECORD_SCHEMA) -> Downloads:
+    """Record stages of ``data_dir``; ``schema`` names the fields parsed."""
     batches = spread_bodies(load_table(spark, data_dir, "record_batches"))
     records = scan_article_records(batches)
-    parsed = parse_records(records)
+    parsed = parse_records(records, schema)
     return Downloads(batches, records, parsed, keep_first_records(parsed))
 
 
+def load_articles(spark: SparkSession, data_dir: str, default_year: int = DEFAULT_YEAR,
+                  section_sep: str = "") -> DataFrame:
+    """The articles table alone, parsing only the fields it needs."""
+    kept = load_downloads(spark, data_dir, ARTICLE_SCHEMA).kept
+    return extract_articles(kept, default_year, section_sep).select(*ARTICLE_COLUMNS)
+
+
 def load_corpus(spark: SparkSession, data_dir: str,
                 default_year: int = DEFAULT_YEAR) -> tuple[Downloads, Corpus]:
     """The downloads and the four corpus tables built from their kept records."""

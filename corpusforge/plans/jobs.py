@@ -71,8 +71,7 @@ def ingest_corpus(dl: Downloads, location: str, default_year: int = DEFAULT_YEAR
     try:
         corpus = build_corpus(kept, default_year, section_sep)
         check = check_corpus(corpus).persist()
-        sizes = write_corpus(corpus, base, mode, check=check)
-        sizes.collect()
+        write_corpus(corpus, base, mode, check=check)
         corrupt_records(dl).write.mode(mode).parquet(f"{base}/_reports/corrupt_records")
         repeated_records(dl.parsed).write.mode(mode).parquet(f"{base}/_reports/repeated_ids")
         check.write.mode(mode).parquet(f"{base}/_reports/check")

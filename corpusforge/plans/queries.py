@@ -29,7 +29,7 @@ from corpusforge.operators import terms as trm
 from corpusforge.operators import trends as trd
 from corpusforge.plans import jobs
 from corpusforge.plans.inputs import (
-    DEFAULT_YEAR, load_corpus, load_downloads, load_id_list, load_links, main_search,
+    DEFAULT_YEAR, load_articles, load_corpus, load_downloads, load_id_list, load_links, main_search,
     normalized_search, requested_ids,
 )
 from corpusforge.session import new_output_dir
@@ -58,7 +58,7 @@ PAGE_START, PAGE_SIZE = 0, 20
 
 
 def _articles(spark, data_dir):
-    return load_corpus(spark, data_dir)[1].articles
+    return load_articles(spark, data_dir)
 
 
 def _search(spark, data_dir):
