@@ -31,8 +31,8 @@ from corpusforge.operators.terms import (
 from corpusforge.operators.trends import topic_trends_ranked
 from corpusforge.plans.inputs import DEFAULT_YEAR, Downloads
 from corpusforge.sources.sinks import (
-    CorpusCheckError, TABLE_COLUMNS, path_exists, read_corpus, save_id_set, table_sizes,
-    write_corpus, write_delimited, write_link_index, write_xml_documents,
+    TABLE_COLUMNS, path_exists, read_corpus, save_id_set, table_sizes,
+    write_corpus, write_delimited, write_link_index, write_reports, write_xml_documents,
 )
 
 VERNACULAR_TITLE = r"<VernacularTitle(?:\s[^>]*)?>.*?</VernacularTitle>|<VernacularTitle(?:\s[^>]*)?/>"
@@ -256,36 +256,40 @@ def id_list_upload(id_list: DataFrame, articles: DataFrame, location: str) -> tu
                       F.when(~F.col("is_valid"), "invalid")
                       .when(F.col("_known").isNull(), "stale").otherwise("ok").alias("status")))
     sizes = save_id_set(id_list.where(F.col("is_valid")), location)
+    sizes.write.mode("errorifexists").parquet(f"{location.rstrip('/')}/_sizes")
     return status, sizes
 
 
+def report_tables(corpus: Corpus, stop_words: Sequence[str] = STOP_WORDS) -> dict[str, DataFrame]:
+    """The four reports of a corpus: top authors, yearly counts, both term rankings."""
+    ranked = term_rankings(corpus.articles, stop_words, 25)
+    return {
+        "authors": top_authors(author_publication_counts(author_articles(corpus)), 10),
+        "years": publications_per_year(corpus.articles),
+        "tfidf": ranked.where(F.col("list") == "tfidf").select(
+            "rank", "term", F.col("score").alias("tfidf")),
+        "rarity": ranked.where(F.col("list") == "rarity").select(
+            "rank", "term", F.col("score").alias("rarity")),
+    }
+
+
 def full_analysis(dl: Downloads, location: str, search_term: str | None,
                   default_year: int = DEFAULT_YEAR,
                   stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """From downloads to stored corpus, reports and trends; (output, rows) per output.
 
-    Fails without writing anything when the corpus check finds repeated
-    keys. Every report is computed from the stored corpus.
+    Writes the four corpus tables under ``corpus/``, the four report
+    datasets (tab-separated) under ``reports/`` and the trend CSV under
+    ``reports/trends``. Fails before writing anything when the corpus check
+    finds repeated keys. Every report is computed from the stored corpus.
     """
     base = location.rstrip("/")
     ingested = ingest_corpus(dl, f"{base}/corpus", default_year)
     corpus = ingested.corpus
-    if ingested.check.where(F.col("rule").startswith("unique ") & (F.col("violations") > 0)).count():
-        raise CorpusCheckError("repeated keys in the stored corpus")
-    authors, years = author_statistics(corpus, f"{base}/reports")
-    ranked = term_ranking_report(corpus.articles, f"{base}/reports", stop_words)
+    reports = write_reports(report_tables(corpus, stop_words), f"{base}/reports")
     trends = topic_trends_report(corpus.articles, search_term, f"{base}/reports", 30, stop_words)
-    counts = [
-        ingested.sizes,
-        authors.select(F.lit("authors_report").alias("table_name"), F.count(F.lit(1)).alias("rows")),
-        years.select(F.lit("years_report").alias("table_name"), F.count(F.lit(1)).alias("rows")),
-        ranked.where(F.col("list") == "tfidf").select(F.lit("tfidf_report").alias("table_name"),
-                                                      F.count(F.lit(1)).alias("rows")),
-        ranked.where(F.col("list") == "rarity").select(F.lit("rarity_report").alias("table_name"),
-                                                       F.count(F.lit(1)).alias("rows")),
-        trends.select(F.lit("trends").alias("table_name"), F.count(F.lit(1)).alias("rows")),
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out.select(F.col("table_name").alias("output"), F.col("rows").cast("bigint"))
+    out = (ingested.sizes.select(F.col("table_name").alias("output"), "rows")
+           .unionByName(reports.select(F.concat(F.col("report"), F.lit("_report")).alias("output"),
+                                       "rows"))
+           .unionByName(trends.select(F.lit("trends").alias("output"), F.count(F.lit(1)).alias("rows"))))
+    return out.select("output", F.col("rows").cast("bigint"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusforge.functions.tokens import STOP_WORDS
+from corpusforge.functions.xmltext import ARTICLE_SCHEMA
 from corpusforge.operators import batches as bat
 from corpusforge.operators import corpus as cor
 from corpusforge.operators import links as lnk
@@ -320,23 +321,14 @@ def search_topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trends_by_download_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    dl = load_downloads(spark, data_dir)
+    dl = load_downloads(spark, data_dir, ARTICLE_SCHEMA)
     return trd.trends_by_download_search(dl.parsed, DEFAULT_YEAR, TOP_TOPICS)
 
 
 def write_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     from corpusforge.sources.sinks import write_reports as store
-    _, corpus = load_corpus(spark, data_dir)
-    ranked = jobs.term_rankings(corpus.articles, STOP_WORDS, TOP_TERMS)
-    reports = {
-        "authors": sta.top_authors(sta.author_publication_counts(_pairs(corpus)), TOP_AUTHORS),
-        "years": sta.publications_per_year(corpus.articles),
-        "tfidf": ranked.where(F.col("list") == "tfidf").select(
-            "rank", "term", F.col("score").alias("tfidf")),
-        "rarity": ranked.where(F.col("list") == "rarity").select(
-            "rank", "term", F.col("score").alias("rarity")),
-    }
-    return store(reports, new_output_dir(spark, "reports"))
+    return store(jobs.report_tables(load_corpus(spark, data_dir)[1], STOP_WORDS),
+                 new_output_dir(spark, "reports"))
 
 
 def full_analysis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,3 +45,16 @@ def test_trends_csv_round_trip(spark, sf_small, out_dir):
     assert text[0] == "key,value,date"
     dates = [int(line.rsplit(",", 1)[1]) for line in text[1:]]
     assert dates == sorted(dates)
+
+
+def test_reports_round_trip(spark, sf_small, out_dir):
+    from corpusforge.sources.sinks import write_reports
+    _, corpus = load_corpus(spark, sf_small)
+    tables = jobs.report_tables(corpus)
+    sizes = {r.report: r.rows for r in write_reports(tables, out_dir + "/r").collect()}
+    assert set(sizes) == {"authors", "years", "tfidf", "rarity"}
+    for name, df in tables.items():
+        back = (spark.read.option("header", "true").option("sep", "\t").schema(df.schema)
+                .csv(f"{out_dir}/r/{name}"))
+        assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+        assert sizes[name] == df.count()
