@@ -48,11 +48,13 @@ def top_authors(counts: DataFrame, k: int = 10) -> DataFrame:
             .select("rank", "name", "publications"))
 
 
-def approx_distinct_authors_per_year(pairs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct authors per year from HyperLogLog++ sketches.
+def approx_distinct_authors_per_year(pairs: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct authors per year from mergeable HyperLogLog sketches.
 
     Sketches merge map-side, so the shuffle carries one sketch per year and
-    partition instead of every (year, author) pair.
+    task instead of every (year, author) pair; a year with few authors is
+    counted exactly, a large one within about 0.8% (2^14 registers).
     """
     return (pairs.groupBy("year")
-            .agg(F.approx_count_distinct("author_id", rsd).cast("double").alias("authors_estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("author_id", lg_config_k))
+                 .cast("double").alias("authors_estimate")))

@@ -163,7 +163,14 @@ def top_rare_terms(scores: DataFrame, k: int = 25) -> DataFrame:
     return top_k(scores, [F.desc("rarity"), F.asc("term")], k).select("rank", "term", "rarity")
 
 
-def approx_document_frequency(occurrences: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated df per term from HyperLogLog++ sketches of article ids."""
+def approx_document_frequency(occurrences: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated df per term from mergeable HyperLogLog sketches of article ids.
+
+    Each task builds one sketch per term and only sketches cross the
+    shuffle. The sketches list exact hashes while a term is rare and switch
+    to 2^lg_config_k registers (about 0.8% relative error at 14) when it is
+    common, so small counts come out exact and large ones stay close.
+    """
     return (occurrences.groupBy("term")
-            .agg(F.approx_count_distinct("id", rsd).cast("double").alias("df_estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_config_k))
+                 .cast("double").alias("df_estimate")))
