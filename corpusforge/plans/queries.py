@@ -102,36 +102,44 @@ def merge_article_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_id_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every uploaded ID line with its value, id and whether it is a valid article id."""
     return load_id_list(spark, data_dir)
 
 
 def read_link_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per link of every saved link response: source, relation, position, target, score."""
     return load_links(spark, data_dir).drop("fetched_at")
 
 
 def read_link_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per source and target position of the saved index files, scores paired by position."""
     return parse_link_index(load_table(spark, data_dir, "index_lines"))
 
 
 def read_linkouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per external resource of every external-link response, relative URLs made absolute."""
     return parse_linkouts(load_table(spark, data_dir, "linkout_sets"), LINKOUT_BASE_URL)
 
 
 # --- Record fields -------------------------------------------------------------
 
 def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """id, year, title, abstract and journal of every complete record."""
     return prs.extract_articles(load_downloads(spark, data_dir).parsed, DEFAULT_YEAR)
 
 
 def resolve_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publication year of every complete record, and whether the default year was used."""
     return prs.resolve_year(load_downloads(spark, data_dir).parsed, DEFAULT_YEAR)
 
 
 def extract_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Author keywords then subject headings of every complete record, in order."""
     return prs.extract_keywords(load_downloads(spark, data_dir).parsed)
 
 
 def extract_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The author list of every complete record in order, affiliations joined."""
     return prs.extract_authors(load_downloads(spark, data_dir).parsed)
 
 
@@ -143,23 +151,28 @@ def _mentions(spark, data_dir):
 
 
 def author_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mentions that count as authors (a usable fore name), with the name they go by."""
     return _mentions(spark, data_dir).select(
         "batch_id", "position", "author_pos", "article_id", "name", "affiliation")
 
 
 def dedupe_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per exact author name with the affiliation and place of its first mention."""
     return cor.dedupe_authors(_mentions(spark, data_dir))
 
 
 def assign_author_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The authors table: dense ids from 1 in order of first mention."""
     return load_corpus(spark, data_dir)[1].authors
 
 
 def build_authorships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The authorships table: one (author_id, article_id) row per counted mention."""
     return load_corpus(spark, data_dir)[1].authorships
 
 
 def build_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keywords table: keywords and subject headings of the kept records, repeats kept."""
     return load_corpus(spark, data_dir)[1].keywords
 
 
@@ -171,11 +184,13 @@ def check_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the four corpus tables in a new folder; one row per table with its row count."""
     from corpusforge.sources.sinks import write_corpus as store
     return store(load_corpus(spark, data_dir)[1], new_output_dir(spark, "corpus"))
 
 
 def ingest_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the downloads into stored corpus tables and return the stored articles."""
     result = jobs.ingest_corpus(load_downloads(spark, data_dir), new_output_dir(spark, "corpus"))
     return result.corpus.articles.select(*cor.ARTICLE_COLUMNS)
 
@@ -183,96 +198,117 @@ def ingest_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- Author and year statistics ------------------------------------------------
 
 def author_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every authorship with the author's name and the article's year."""
     return _pairs(load_corpus(spark, data_dir)[1])
 
 
 def author_publication_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authorship rows per author (a double listing counts twice)."""
     return sta.author_publication_counts(_pairs(load_corpus(spark, data_dir)[1]))
 
 
 def publications_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles per publication year; years without articles are absent."""
     return sta.publications_per_year(_articles(spark, data_dir))
 
 
 def top_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most productive authors, ranked, ties by name."""
     pairs = _pairs(load_corpus(spark, data_dir)[1])
     return sta.top_authors(sta.author_publication_counts(pairs), TOP_AUTHORS)
 
 
 def author_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the author ranking and yearly counts as reports; return the ranking."""
     ranking, _ = jobs.author_statistics(load_corpus(spark, data_dir)[1],
                                         new_output_dir(spark, "author-stats"), TOP_AUTHORS)
     return ranking
 
 
 def approx_distinct_authors_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct authors per year from mergeable sketches."""
     return sta.approx_distinct_authors_per_year(_pairs(load_corpus(spark, data_dir)[1]))
 
 
 # --- Terms ---------------------------------------------------------------------
 
 def extract_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate term occurrences of every abstract, minus stop words, numbered per article."""
     return trm.extract_terms(_articles(spark, data_dir), STOP_WORDS)
 
 
 def filter_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate terms made only of at least three letters a-z."""
     return _kept_terms(_articles(spark, data_dir))
 
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corpus frequency of every kept term."""
     return _term_counts(_articles(spark, data_dir))
 
 
 def term_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(article, term) pairs where the kept term is a word token of the abstract."""
     return _occurrences(_articles(spark, data_dir))
 
 
 def document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of abstracts holding each kept term as a whole word."""
     return trm.corpus_terms(_articles(spark, data_dir), STOP_WORDS).select("term", "df")
 
 
 def approx_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated document frequency of every kept term from mergeable sketches."""
     return trm.approx_document_frequency(_occurrences(_articles(spark, data_dir)))
 
 
 def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corpus count of every kept term divided by the vocabulary size."""
     return trm.term_frequency(_term_counts(_articles(spark, data_dir)))
 
 
 def inverse_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ln((N - 1) / (df + 1)) per kept term; null for a corpus of one article."""
     articles = _articles(spark, data_dir)
     return trm.inverse_document_frequency(
         trm.corpus_terms(articles, STOP_WORDS).select("term", "df"), articles)
 
 
 def tfidf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corpus-level TF-IDF of every kept term, with its counts."""
     articles = _articles(spark, data_dir)
     return trm.tfidf_scores(trm.corpus_terms(articles, STOP_WORDS).persist(), articles)
 
 
 def rarity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rarity of every kept term: its count halved once per abstract holding it."""
     return trm.rarity_scores(trm.corpus_terms(_articles(spark, data_dir), STOP_WORDS))
 
 
 def top_tfidf_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 terms with the highest TF-IDF."""
     return trm.top_tfidf_terms(tfidf_scores(spark, data_dir), TOP_TERMS)
 
 
 def top_rare_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 terms with the highest rarity."""
     return trm.top_rare_terms(rarity_scores(spark, data_dir), TOP_TERMS)
 
 
 def term_ranking_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write both 25-term rankings as one report and return them."""
     return jobs.term_ranking_report(_articles(spark, data_dir),
                                     new_output_dir(spark, "term-rankings"), STOP_WORDS, TOP_TERMS)
 
 
 def tag_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Part-of-speech tag of every kept term, learned from the lexicon."""
     lexicon = load_table(spark, data_dir, "term_lexicon")
     return tag.tag_terms(_term_counts(_articles(spark, data_dir)), lexicon)
 
 
 def noun_term_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TF-IDF and rarity rankings of the kept terms tagged as nouns."""
     lexicon = load_table(spark, data_dir, "term_lexicon")
     return tag.noun_term_rankings(_articles(spark, data_dir), lexicon, STOP_WORDS, TOP_TERMS)
 
@@ -280,34 +316,41 @@ def noun_term_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- Topic trends --------------------------------------------------------------
 
 def exclude_search_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept term occurrences without the term equal to the main search."""
     return trm.exclude_search_term(_kept_terms(_articles(spark, data_dir)),
                                    _search(spark, data_dir) or "")
 
 
 def yearly_term_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and rarity of every kept term per year and over all years."""
     return trd.yearly_term_scores(_articles(spark, data_dir), _search(spark, data_dir), STOP_WORDS)
 
 
 def year_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last publication year of the corpus."""
     return trd.year_span(_articles(spark, data_dir))
 
 
 def top_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 30 terms with the highest all-years rarity, main search excluded."""
     scores = trd.yearly_term_scores(_articles(spark, data_dir), _search(spark, data_dir), STOP_WORDS)
     return trd.top_topics(scores, TOP_TOPICS)
 
 
 def topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly rarity of the top 30 topics over every year of the span, 0.0 when absent."""
     return trd.topic_trends(_articles(spark, data_dir), _search(spark, data_dir), TOP_TOPICS)
 
 
 def write_trends_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the topic trends as a key,value,date CSV; return the rows with line numbers."""
     ranked = trd.topic_trends_ranked(_articles(spark, data_dir), _search(spark, data_dir), TOP_TOPICS)
     jobs.write_trends_csv(ranked, new_output_dir(spark, "trends") + "/trends")
     return jobs.trend_lines(ranked)
 
 
 def topic_trends_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the topic trend CSV and return its rows."""
     return jobs.topic_trends_report(_articles(spark, data_dir), _search(spark, data_dir),
                                     new_output_dir(spark, "trends"), TOP_TOPICS)
 
@@ -326,12 +369,14 @@ def trends_by_download_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the four reports as tab-separated datasets; one row per report with its size."""
     from corpusforge.sources.sinks import write_reports as store
     return store(jobs.report_tables(load_corpus(spark, data_dir)[1], STOP_WORDS),
                  new_output_dir(spark, "reports"))
 
 
 def full_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Downloads to stored corpus, reports and trends; one row per output with its size."""
     dl = load_downloads(spark, data_dir)
     return jobs.full_analysis(dl, new_output_dir(spark, "analysis"), main_search(dl.batches))
 
@@ -339,10 +384,12 @@ def full_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- Search and selection --------------------------------------------------------
 
 def search_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids of the articles matching the main search in title, abstract or a keyword."""
     return _hits(load_corpus(spark, data_dir)[1], _search(spark, data_dir))
 
 
 def hits_per_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles matching the main search in every collection downloaded from."""
     dl = load_downloads(spark, data_dir)
     term = main_search(dl.batches)
     return srch.hits_per_collection(
@@ -352,58 +399,69 @@ def hits_per_collection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles whose pubmed history date lies in the documented date range."""
     dl = load_downloads(spark, data_dir)
     return srch.filter_by_date(prs.history_dates(dl.kept, DATE_TYPE), DATE_FROM, DATE_TO)
 
 
 def summarize_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title, journal, year and sorted authors of every requested article."""
     _, corpus = load_corpus(spark, data_dir)
     ids = requested_ids(load_id_list(spark, data_dir))
     return srch.summarize_records(corpus.articles, _pairs(corpus), ids)
 
 
 def fetch_by_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored record of every requested article id."""
     dl = load_downloads(spark, data_dir)
     return srch.fetch_by_ids(dl.kept, requested_ids(load_id_list(spark, data_dir)))
 
 
 def find_stale_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested ids that match no article."""
     ids = load_id_list(spark, data_dir).where(F.col("is_valid"))
     return srch.find_stale_ids(ids, _articles(spark, data_dir))
 
 
 def page_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first page of articles, newest year first, ties by id."""
     return srch.page_results(_articles(spark, data_dir), None, PAGE_START, PAGE_SIZE)
 
 
 def save_id_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the valid ids of every list as a named set and read them back."""
     location = new_output_dir(spark, "id-sets")
     store_id_set(load_id_list(spark, data_dir).where(F.col("is_valid")), location)
     return load_id_set(spark, location)
 
 
 def id_list_upload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status of every uploaded line (ok, stale or invalid); saves the valid ids."""
     status, _ = jobs.id_list_upload(load_id_list(spark, data_dir), _articles(spark, data_dir),
                                     new_output_dir(spark, "id-sets"))
     return status
 
 
 def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requested ids in batches of 500, in id order."""
     return bat.assign_batches(requested_ids(load_id_list(spark, data_dir)), BATCH_SIZE)
 
 
 def audit_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested against delivered records per batch of 500 ids."""
     assigned = bat.assign_batches(requested_ids(load_id_list(spark, data_dir)), BATCH_SIZE)
     return bat.audit_batches(assigned, _articles(spark, data_dir))
 
 
 def export_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the requested records as XML documents of 500; one row per exported record."""
     dl = load_downloads(spark, data_dir)
     fetched = srch.fetch_by_ids(dl.kept, requested_ids(load_id_list(spark, data_dir)))
     return jobs.export_records(fetched, new_output_dir(spark, "export"), BATCH_SIZE)
 
 
 def search_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the records matching the main search as XML documents of 500; one row per document."""
     dl, corpus = load_corpus(spark, data_dir)
     term = main_search(dl.batches)
     return jobs.search_and_export(dl.kept, corpus, new_output_dir(spark, "export"),
@@ -413,55 +471,66 @@ def search_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- Links ---------------------------------------------------------------------
 
 def select_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links of the similar-articles relation."""
     return lnk.select_links(load_links(spark, data_dir), SIMILAR_LINK).select(
         "response_id", "set_pos", "from_id", "link_name", "to_db", "pos", "to_id", "score")
 
 
 def drop_self_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links without the first target of each list within one database."""
     return lnk.drop_self_hits(load_links(spark, data_dir)).select(*lnk.LINK_COLUMNS)
 
 
 def links_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One hop from every requested id, latest response per source, renumbered."""
     ids = requested_ids(load_id_list(spark, data_dir))
     return lnk.links_by_id(load_links(spark, data_dir), ids)
 
 
 def linked_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct targets reached in one hop from the requested ids, per relation."""
     ids = requested_ids(load_id_list(spark, data_dir))
     return lnk.linked_set(load_links(spark, data_dir), ids)
 
 
 def filter_links_by_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Similar-article targets of every source that match the main search, in order."""
     _, corpus = load_corpus(spark, data_dir)
     hop = lnk.links_by_id(load_links(spark, data_dir), None, SIMILAR_LINK)
     return lnk.filter_links_by_search(hop, _hits(corpus, _search(spark, data_dir)))
 
 
 def linkouts_for_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """External resources of the requested ids."""
     ids = requested_ids(load_id_list(spark, data_dir))
     return lnk.linkouts_for_ids(read_linkouts(spark, data_dir), ids)
 
 
 def linkout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """External resources of the requested ids, one row per resource."""
     ids = requested_ids(load_id_list(spark, data_dir))
     return jobs.linkout_report(read_linkouts(spark, data_dir), ids)
 
 
 def union_link_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct targets over all link lists."""
     return lnk.union_link_targets(load_links(spark, data_dir))
 
 
 def link_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct targets per relation reached from the requested ids."""
     ids = requested_ids(load_id_list(spark, data_dir))
     return lnk.link_report(lnk.linked_set(load_links(spark, data_dir), ids))
 
 
 def list_link_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relations leaving the article database whose name mentions genes."""
     catalog = load_table(spark, data_dir, "link_catalog")
     return lnk.list_link_names(catalog, load_links(spark, data_dir), LINK_NAME_DB, LINK_NAME_PATTERN)
 
 
 def write_link_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write id:targets and id:scores index lines per relation; return the lines."""
     from corpusforge.sources.sinks import write_link_index as store
     lines = lnk.index_lines(load_links(spark, data_dir))
     store(lines, new_output_dir(spark, "link-index"))
@@ -469,15 +538,18 @@ def write_link_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the index files and return the target and score lists per source."""
     return jobs.link_index_build(load_links(spark, data_dir), new_output_dir(spark, "link-index"))
 
 
 def link_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every article reachable from the requested ids over similar-article links, with hops."""
     seeds = requested_ids(load_id_list(spark, data_dir))
     return lnk.link_closure(load_links(spark, data_dir), seeds, SIMILAR_LINK)
 
 
 def related_article_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summaries of the articles linked as similar to the requested ids."""
     _, corpus = load_corpus(spark, data_dir)
     ids = requested_ids(load_id_list(spark, data_dir))
     targets = (lnk.linked_set(load_links(spark, data_dir), ids, SIMILAR_LINK)
@@ -488,15 +560,18 @@ def related_article_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- Downloads as they arrive ----------------------------------------------------
 
 def download_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records received against requested, cut-off bodies and book records per batch."""
     return rec.batch_audit(load_table(spark, data_dir, "record_batches"))
 
 
 def download_arrivals_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batches, records, cut-off records and new article ids per day of arrival."""
     return incremental.arrivals_by_day(spark, f"{data_dir.rstrip('/')}/record_batches.parquet",
                                        new_output_dir(spark, "arrivals"))
 
 
 def ingest_corpus_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles after streaming every batch in, newest PMID version of each id."""
     out = incremental.ingest_incremental(spark, f"{data_dir.rstrip('/')}/record_batches.parquet",
                                          new_output_dir(spark, "live-corpus"), DEFAULT_YEAR)
     return out.articles.select(*cor.ARTICLE_COLUMNS)
