@@ -7,7 +7,6 @@ import datetime as dt
 import re
 import xml.etree.ElementTree as ET
 
-import pyarrow.parquet as pq
 import pytest
 import regex
 from pyspark.sql import functions as F
