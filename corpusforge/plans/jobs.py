@@ -256,7 +256,8 @@ def id_list_upload(id_list: DataFrame, articles: DataFrame, location: str) -> tu
                       F.when(~F.col("is_valid"), "invalid")
                       .when(F.col("_known").isNull(), "stale").otherwise("ok").alias("status")))
     sizes = save_id_set(id_list.where(F.col("is_valid")), location)
-    sizes.write.mode("errorifexists").parquet(f"{location.rstrip('/')}/_sizes")
+    (sizes.withColumn("reported_at", F.current_timestamp())
+     .write.mode("append").parquet(f"{location.rstrip('/')}/_sizes"))
     return status, sizes
 
 

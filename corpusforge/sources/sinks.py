@@ -6,6 +6,9 @@ or a lost executor leaves no partial files in the target.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -160,25 +163,36 @@ def read_corpus(spark: SparkSession, location: str, format: str = "parquet",
 
 def save_id_set(ids: DataFrame, location: str, db: str = "articles",
                 name_col: str = "list_name") -> DataFrame:
-    """Store distinct ids per set name, replacing only the sets being saved.
+    """Store distinct ids per set name; a set saved again supersedes the earlier one.
 
+    Each save appends a new version folder ``set_name=<name>/saved=<stamp>``
+    and ``load_id_set`` reads the newest version of every set, so saving
+    one set never touches the others and nothing stored is deleted.
     Returns (set_name, size) per saved set.
     """
-    sets = (ids.select(F.col(name_col).alias("set_name"), F.lit(db).alias("db"), "id")
+    stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    sets = (ids.select(F.col(name_col).alias("set_name"), F.lit(db).alias("db"), "id",
+                       F.lit(stamp).alias("saved"))
             .where(F.col("id").isNotNull()).distinct())
-    (sets.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("set_name").parquet(location))
-    return load_id_set(ids.sparkSession, location).join(
-        sets.select("set_name").distinct(), "set_name", "left_semi") \
-        .groupBy("set_name").agg(F.count(F.lit(1)).alias("size"))
+    sets.write.mode("append").partitionBy("set_name", "saved").parquet(location)
+    saved = sets.select("set_name").distinct()
+    return (load_id_set(ids.sparkSession, location).join(saved, "set_name", "left_semi")
+            .groupBy("set_name").agg(F.count(F.lit(1)).alias("size")))
 
 
 def load_id_set(spark: SparkSession, location: str, set_name: str | None = None) -> DataFrame:
-    """(set_name, db, id) of the stored sets; a name filter prunes partitions."""
+    """(set_name, db, id) of the newest version of the stored sets.
+
+    A name filter prunes partitions; the newest version per set is one row
+    per (set, version), so finding it is a small aggregate.
+    """
     df = spark.read.parquet(location)
     if set_name is not None:
         df = df.where(F.col("set_name") == set_name)
-    return df.select("set_name", "db", "id")
+    df = df.withColumn("saved", F.col("saved").cast("string"))
+    newest = (df.select("set_name", "saved").distinct()
+              .groupBy("set_name").agg(F.max("saved").alias("saved")))
+    return df.join(newest, ["set_name", "saved"], "left_semi").select("set_name", "db", "id")
 
 
 def write_link_index(lines: DataFrame, location: str) -> None:

@@ -4,9 +4,10 @@ Downloads land as Parquet files of ``record_batches`` rows. A Structured
 Streaming query reads new files as they appear and hands each micro-batch
 to ``foreachBatch``, which appends what it learned to log tables under the
 job's folder, one partition per micro-batch id. A micro-batch that is run
-again after a restart overwrites its own partition only, so it changes
-nothing; the streaming checkpoint records which files were processed, so a
-restart neither loses nor repeats input.
+again after a restart writes a second attempt with the same rows and
+readers take one committed attempt, so it changes nothing and no earlier
+output is ever replaced; the streaming checkpoint records which files were
+processed, so a restart neither loses nor repeats input.
 
 The current corpus is read from the logs by merging on read: for every
 article id the record with the highest PMID version wins, ties going to the
@@ -16,6 +17,7 @@ scales with the data and needs no rewrite of earlier output.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -50,33 +52,49 @@ def _split_source(path: str) -> tuple[str, str]:
     return p, "*.parquet"
 
 
-def _write_part(df: DataFrame, base: str, batch_id: int) -> None:
-    """Write one micro-batch's rows, replacing only that micro-batch's earlier output."""
-    df.write.mode("overwrite").parquet(f"{base}/micro_batch={int(batch_id)}")
+def _write_part(df: DataFrame, base: str, micro_batch: int) -> None:
+    """Write one micro-batch's rows as a new attempt folder of its part.
+
+    Nothing is ever replaced: a micro-batch run again after a restart adds
+    another attempt with the same rows, and readers take one committed
+    attempt per micro-batch.
+    """
+    df.write.mode("errorifexists").parquet(
+        f"{base}/micro_batch={int(micro_batch)}/attempt={uuid.uuid4().hex}")
 
 
-def _list_dirs(spark: SparkSession, base: str, prefix: str) -> list[tuple[int, str]]:
-    """(number, folder) of the sub-folders ``<prefix><number>`` of ``base``."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(base)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _committed(spark: SparkSession, folder: str) -> bool:
+    fs, _ = _fs(spark, folder)
+    return bool(fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")))
+
+
+def _subfolders(spark: SparkSession, base: str, prefix: str) -> list[str]:
+    fs, path = _fs(spark, base)
     if not fs.exists(path):
         return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            committed = fs.exists(jvm.org.apache.hadoop.fs.Path(f"{base}/{name}/_SUCCESS"))
-            if committed:
-                out.append((int(name[len(prefix):]), f"{base}/{name}"))
-    return sorted(out)
+    return sorted(st.getPath().getName() for st in fs.listStatus(path)
+                  if st.isDirectory() and st.getPath().getName().startswith(prefix))
 
 
 def _log_parts(spark: SparkSession, base: str, before: int | None = None,
                after: int | None = None) -> list[str]:
-    """Folders of the committed micro-batch parts of a log, optionally bounded."""
-    return [p for n, p in _list_dirs(spark, base, "micro_batch=")
-            if (before is None or n < before) and (after is None or n > after)]
+    """One committed attempt folder per micro-batch of a log, optionally bounded."""
+    parts = []
+    for name in _subfolders(spark, base, "micro_batch="):
+        n = int(name.split("=", 1)[1])
+        if (before is not None and n >= before) or (after is not None and n <= after):
+            continue
+        attempts = [a for a in _subfolders(spark, f"{base}/{name}", "attempt=")
+                    if _committed(spark, f"{base}/{name}/{a}")]
+        if attempts:
+            parts.append((n, f"{base}/{name}/{attempts[0]}"))
+    return [p for _, p in sorted(parts)]
 
 
 def _read_log(spark: SparkSession, base: str, schema: str, before: int | None = None) -> DataFrame:
@@ -88,12 +106,22 @@ def _read_log(spark: SparkSession, base: str, schema: str, before: int | None =
     parts = _log_parts(spark, base, before)
     if not parts:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", base).parquet(*parts)
+    return _read_parts(spark, base, schema, parts)
+
+
+def _read_parts(spark: SparkSession, base: str, schema: str, parts: list[str]) -> DataFrame:
+    cols = [c.strip().split(" ")[0] for c in schema.split(",")]
+    return spark.read.schema(schema).option("basePath", base).parquet(*parts).select(*cols)
 
 
 def _latest_snapshot(spark: SparkSession, base: str) -> tuple[int, str] | None:
-    snaps = _list_dirs(spark, f"{base}/_snapshots", "upto=")
-    return snaps[-1] if snaps else None
+    """(n, folder) of the newest committed snapshot, covering parts up to n."""
+    snaps = []
+    for name in _subfolders(spark, f"{base}/_snapshots", "upto="):
+        folder = f"{base}/_snapshots/{name}"
+        if _committed(spark, folder):
+            snaps.append((int(name.split("=", 1)[1].split("-", 1)[0]), folder))
+    return max(snaps) if snaps else None
 
 
 def _read_compacted(spark: SparkSession, base: str, name: str, schema: str) -> DataFrame:
@@ -107,7 +135,7 @@ def _read_compacted(spark: SparkSession, base: str, name: str, schema: str) -> D
     parts = _log_parts(spark, log, after=upto)
     if not parts:
         return current
-    return current.unionByName(spark.read.schema(schema).option("basePath", log).parquet(*parts))
+    return current.unionByName(_read_parts(spark, log, schema, parts))
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -210,20 +238,20 @@ def compact_live_corpus(spark: SparkSession, location: str) -> int | None:
     """Write the winning rows as a snapshot so reads skip the parts before it.
 
     The snapshot covers every committed part up to the newest one and is
-    written to a new folder ``_snapshots/upto=<n>``; readers switch to it
-    only once it is committed, and parts stay in place. Returns ``n``, or
+    written to a new folder ``_snapshots/upto=<n>-<id>``; readers switch to
+    it only once it is committed, and parts stay in place. Returns ``n``, or
     None when there is nothing new to compact.
     """
     base = location.rstrip("/")
     parts = _log_parts(spark, f"{base}/article_log")
     if not parts:
         return None
-    upto = int(parts[-1].rsplit("=", 1)[1])
+    upto = int(parts[-1].split("micro_batch=", 1)[1].split("/", 1)[0])
     snap = _latest_snapshot(spark, base)
     if snap is not None and snap[0] >= upto:
         return None
     rows = _winning_rows(spark, base)
-    folder = f"{base}/_snapshots/upto={upto}"
+    folder = f"{base}/_snapshots/upto={upto}-{uuid.uuid4().hex}"
     for name, df in rows.items():
         df.write.mode("errorifexists").parquet(f"{folder}/{name}")
     spark.createDataFrame([(upto,)], "upto bigint").coalesce(1).write.mode("errorifexists") \
@@ -233,9 +261,9 @@ def compact_live_corpus(spark: SparkSession, location: str) -> int | None:
 
 
 def _mark_committed(spark: SparkSession, folder: str) -> None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, True).close()
+    fs, _ = _fs(spark, folder)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    fs.create(marker, False).close()
 
 
 def ingest_incremental(spark: SparkSession, source: str, location: str,

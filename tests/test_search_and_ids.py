@@ -79,3 +79,14 @@ def test_summaries(spark):
                    (3, "Nothing", "K", 2019, "", 0)]
     stale = search.find_stale_ids(want.withColumn("list_name", F.lit("l")), arts)
     assert [tuple(r) for r in stale.collect()] == [("l", 8)]
+
+
+def test_saving_a_set_again_supersedes_only_it(spark, out_dir):
+    from corpusforge.sources.sinks import load_id_set, save_id_set
+    first = spark.createDataFrame([("a", 1), ("a", 2), ("b", 5)], "list_name string, id long")
+    sizes = {r.set_name: r.size for r in save_id_set(first, out_dir + "/s").collect()}
+    assert sizes == {"a": 2, "b": 1}
+    save_id_set(spark.createDataFrame([("a", 9)], "list_name string, id long"), out_dir + "/s")
+    got = sorted(tuple(r) for r in load_id_set(spark, out_dir + "/s").collect())
+    assert got == [("a", "articles", 9), ("b", "articles", 5)]
+    assert [r.id for r in load_id_set(spark, out_dir + "/s", "b").collect()] == [5]
