@@ -20,6 +20,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -164,31 +165,36 @@ def _ingest_micro_batch(location: str, default_year: int):
     def handle(batch: DataFrame, micro_batch: int) -> None:
         spark = batch.sparkSession
         records = scan_article_records(batch)
-        _write_part(records.where(~F.col("complete"))
-                    .select("batch_id", "position", "fetched_at", "xml"),
-                    f"{base}/quarantine", micro_batch)
-        parsed = parse_records(records).where(F.col("id").isNotNull())
-        keys = [F.col(c) for c in REC_KEY]
-        _write_part(parsed.select(*article_columns(default_year), *keys),
-                    f"{base}/article_log", micro_batch)
-        _write_part(extract_keywords(parsed, keep=("version", "fetched_at"))
-                    .select("article_id", "keyword", *keys),
-                    f"{base}/keyword_log", micro_batch)
-        mentions = author_mentions(extract_authors(parsed, keep=("version", "fetched_at")))
-        _write_part(mentions.select("article_id", "name", *keys), f"{base}/mention_log", micro_batch)
-        # New names get ids after every id given by earlier micro-batches,
-        # in order of first mention; a rerun of this micro-batch ignores its
-        # own earlier output and so gives the same ids.
-        known = _read_log(spark, f"{base}/authors", AUTHOR_LOG, before=int(micro_batch))
-        start = known.agg(F.max("author_id")).first()[0] or 0
-        first = (mentions.groupBy("name")
-                 .agg(F.min(F.struct("fetched_at", "batch_id", "position", "author_pos",
-                                     "affiliation")).alias("f"))
-                 .join(known.select("name"), "name", "left_anti")
-                 .select("name", "f.*"))
-        fresh = dense_number(first, ["fetched_at", "batch_id", "position", "author_pos"], "n")
-        _write_part(fresh.select((F.col("n") + int(start)).alias("author_id"), "name", "affiliation"),
-                    f"{base}/authors", micro_batch)
+        # The micro-batch is parsed once for its four logs, then released.
+        parsed = (parse_records(records).where(F.col("id").isNotNull()).drop("xml")
+                  .persist(StorageLevel.MEMORY_AND_DISK))
+        try:
+            _write_part(records.where(~F.col("complete"))
+                        .select("batch_id", "position", "fetched_at", "xml"),
+                        f"{base}/quarantine", micro_batch)
+            keys = [F.col(c) for c in REC_KEY]
+            _write_part(parsed.select(*article_columns(default_year), *keys),
+                        f"{base}/article_log", micro_batch)
+            _write_part(extract_keywords(parsed, keep=("version", "fetched_at"))
+                        .select("article_id", "keyword", *keys),
+                        f"{base}/keyword_log", micro_batch)
+            mentions = author_mentions(extract_authors(parsed, keep=("version", "fetched_at")))
+            _write_part(mentions.select("article_id", "name", *keys), f"{base}/mention_log", micro_batch)
+            # New names get ids after every id given by earlier micro-batches,
+            # in order of first mention; a rerun of this micro-batch ignores
+            # its own earlier output and so gives the same ids.
+            known = _read_log(spark, f"{base}/authors", AUTHOR_LOG, before=int(micro_batch))
+            start = known.agg(F.max("author_id")).first()[0] or 0
+            first = (mentions.groupBy("name")
+                     .agg(F.min(F.struct("fetched_at", "batch_id", "position", "author_pos",
+                                         "affiliation")).alias("f"))
+                     .join(known.select("name"), "name", "left_anti")
+                     .select("name", "f.*"))
+            fresh = dense_number(first, ["fetched_at", "batch_id", "position", "author_pos"], "n")
+            _write_part(fresh.select((F.col("n") + int(start)).alias("author_id"), "name", "affiliation"),
+                        f"{base}/authors", micro_batch)
+        finally:
+            parsed.unpersist()
 
     return handle
 
@@ -298,19 +304,23 @@ def _arrivals_micro_batch(location: str):
     base = location.rstrip("/")
 
     def handle(batch: DataFrame, micro_batch: int) -> None:
-        records = scan_article_records(batch, keep=("batch_id", "fetched_at"))
-        per_batch = (batch.select("batch_id", F.to_date("fetched_at").alias("day"))
-                     .join(records.groupBy("batch_id").agg(
-                         F.count_if("complete").alias("records"),
-                         F.count_if(~F.col("complete")).alias("corrupt")), "batch_id", "left")
-                     .select("batch_id", "day",
-                             F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
-                             F.coalesce("corrupt", F.lit(0)).cast("bigint").alias("corrupt")))
-        _write_part(per_batch, f"{base}/batches", micro_batch)
-        firsts = (parse_ids(records)
-                  .groupBy("id").agg(F.min(F.struct("fetched_at", "batch_id", "position")).alias("f"))
-                  .select("id", "f.*"))
-        _write_part(firsts, f"{base}/first_seen", micro_batch)
+        records = (scan_article_records(batch, keep=("batch_id", "fetched_at"))
+                   .persist(StorageLevel.MEMORY_AND_DISK))
+        try:
+            per_batch = (batch.select("batch_id", F.to_date("fetched_at").alias("day"))
+                         .join(records.groupBy("batch_id").agg(
+                             F.count_if("complete").alias("records"),
+                             F.count_if(~F.col("complete")).alias("corrupt")), "batch_id", "left")
+                         .select("batch_id", "day",
+                                 F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+                                 F.coalesce("corrupt", F.lit(0)).cast("bigint").alias("corrupt")))
+            _write_part(per_batch, f"{base}/batches", micro_batch)
+            firsts = (parse_ids(records)
+                      .groupBy("id").agg(F.min(F.struct("fetched_at", "batch_id", "position")).alias("f"))
+                      .select("id", "f.*"))
+            _write_part(firsts, f"{base}/first_seen", micro_batch)
+        finally:
+            records.unpersist()
 
     return handle
 
