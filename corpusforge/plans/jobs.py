@@ -8,10 +8,10 @@ writes.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,26 +57,31 @@ def ingest_corpus(dl: Downloads, location: str, default_year: int = DEFAULT_YEAR
     """Load the kept records into the four corpus tables under ``location``.
 
     The first record of every article id (corpus order) is the only one
-    that counts. The parsed records are persisted once, then checked with
-    ``check_corpus``; the tables are written only when the target is free
-    and no key repeats. Cut-off records and dropped repeats are written as
-    reports beside the tables.
+    that counts. The kept records are parsed once and staged as a Parquet
+    table inside ``location``; the four tables, their check and the reports
+    are all derived from that staged table, so a lost executor never forces
+    a new parse and no cache has to hold the corpus. The tables are written
+    only when the target is free and no key repeats; the staging table is
+    removed at the end either way, so a failed check leaves nothing behind.
+    Cut-off records and dropped repeats are written as reports beside the
+    tables.
     """
     spark = dl.batches.sparkSession
     base = location.rstrip("/")
     if mode in ("error", "errorifexists") and any(
             path_exists(spark, f"{base}/{t}") for t in TABLE_COLUMNS):
         raise FileExistsError(f"a corpus already exists at {base}")
-    kept = dl.kept.drop("xml").persist(StorageLevel.MEMORY_AND_DISK)
+    stage = f"{base}/_staging-{uuid.uuid4().hex}"
     try:
-        corpus = build_corpus(kept, default_year, section_sep)
+        dl.kept.drop("xml").write.mode("errorifexists").parquet(stage)
+        corpus = build_corpus(spark.read.parquet(stage), default_year, section_sep)
         check = check_corpus(corpus).persist()
         write_corpus(corpus, base, mode, check=check)
         corrupt_records(dl).write.mode(mode).parquet(f"{base}/_reports/corrupt_records")
         repeated_records(dl.parsed).write.mode(mode).parquet(f"{base}/_reports/repeated_ids")
         check.write.mode(mode).parquet(f"{base}/_reports/check")
     finally:
-        kept.unpersist()
+        remove_own_folder(spark, stage)
     stored = read_corpus(spark, base)
     return IngestResult(stored, table_sizes(stored),
                         spark.read.parquet(f"{base}/_reports/corrupt_records"),
@@ -84,6 +89,15 @@ def ingest_corpus(dl: Downloads, location: str, default_year: int = DEFAULT_YEAR
                         spark.read.parquet(f"{base}/_reports/check"))
 
 
+def remove_own_folder(spark, folder: str) -> None:
+    """Delete a staging folder that this job created in this run."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path):
+        fs.delete(path, True)
+
+
 def author_statistics(corpus: Corpus, location: str, k: int = 10) -> tuple[DataFrame, DataFrame]:
     """Write the author ranking and the yearly counts as tab-separated reports."""
     base = location.rstrip("/")
@@ -175,10 +189,11 @@ def export_records(records: DataFrame, location: str, size: int = 500,
 
     Returns (batch, place, id) per exported record.
     """
-    placed = number_records(records, size, limit).persist(StorageLevel.MEMORY_AND_DISK)
+    placed = number_records(records, size, limit)
     write_xml_documents(placed.select("batch", "place", "xml"), location)
-    out = placed.select("batch", "place", "id")
-    return out
+    # The numbering is checkpointed, so this reads it back instead of
+    # recomputing the selection.
+    return placed.select("batch", "place", "id")
 
 
 def search_and_export(kept: DataFrame, corpus: Corpus, location: str,
@@ -224,14 +239,23 @@ def merge_article_batches(dl: Downloads, location: str, size: int = 500) -> tupl
 def link_index_build(links: DataFrame, location: str, keep_empty: bool = False) -> DataFrame:
     """Write per-relation index and score files; return the lists per source.
 
-    Returns (link_name, from_id, targets, scores): comma-joined targets and
-    scores in list order, scores null for relations without scores.
+    Returns (link_name, from_id, targets, scores), read back from the
+    written files: comma-joined targets and scores in list order, scores
+    null for relations without scores.
     """
-    lines = index_lines(links, keep_empty).persist(StorageLevel.MEMORY_AND_DISK)
-    write_link_index(lines, location)
-    return lines.select("link_name", "from_id", after_colon("line").alias("targets"),
-                        F.when(F.col("score_line").isNotNull(), after_colon("score_line"))
-                        .alias("scores"))
+    base = location.rstrip("/")
+    write_link_index(index_lines(links, keep_empty), base)
+    spark = links.sparkSession
+
+    def read_lines(sub: str, name: str) -> DataFrame:
+        return spark.read.text(f"{base}/{sub}").select(
+            "link_name", F.substring_index("value", ":", 1).cast("bigint").alias("from_id"),
+            after_colon("value").alias(name))
+
+    targets = read_lines("index", "targets")
+    if not path_exists(spark, f"{base}/scores"):
+        return targets.withColumn("scores", F.lit(None).cast("string"))
+    return targets.join(read_lines("scores", "scores"), ["link_name", "from_id"], "left")
 
 
 def after_colon(column: str):
