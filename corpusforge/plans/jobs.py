@@ -31,13 +31,16 @@ from corpusforge.operators.terms import (
 from corpusforge.operators.trends import topic_trends_ranked
 from corpusforge.plans.inputs import DEFAULT_YEAR, Downloads
 from corpusforge.sources.sinks import (
-    TABLE_COLUMNS, path_exists, read_corpus, save_id_set, table_sizes,
+    TABLE_COLUMNS, has_partitions, path_exists, read_corpus, save_id_set, table_sizes,
     write_corpus, write_delimited, write_link_index, write_reports, write_xml_documents,
 )
 
 VERNACULAR_TITLE = r"<VernacularTitle(?:\s[^>]*)?>.*?</VernacularTitle>|<VernacularTitle(?:\s[^>]*)?/>"
 
 
+CHECK_SCHEMA = "table_name string, rule string, violations bigint"
+
+
 @dataclass(frozen=True)
 class IngestResult:
     corpus: Corpus          # the stored tables, read back
@@ -72,21 +75,24 @@ def ingest_corpus(dl: Downloads, location: str, default_year: int = DEFAULT_YEAR
             path_exists(spark, f"{base}/{t}") for t in TABLE_COLUMNS):
         raise FileExistsError(f"a corpus already exists at {base}")
     stage = f"{base}/_staging-{uuid.uuid4().hex}"
+    corrupt, repeats = corrupt_records(dl), repeated_records(dl.parsed)
     try:
         dl.kept.drop("xml").write.mode("errorifexists").parquet(stage)
         corpus = build_corpus(spark.read.parquet(stage), default_year, section_sep)
         check = check_corpus(corpus).persist()
         write_corpus(corpus, base, mode, check=check)
-        corrupt_records(dl).write.mode(mode).parquet(f"{base}/_reports/corrupt_records")
-        repeated_records(dl.parsed).write.mode(mode).parquet(f"{base}/_reports/repeated_ids")
+        corrupt.write.mode(mode).parquet(f"{base}/_reports/corrupt_records")
+        repeats.write.mode(mode).parquet(f"{base}/_reports/repeated_ids")
         check.write.mode(mode).parquet(f"{base}/_reports/check")
     finally:
         remove_own_folder(spark, stage)
     stored = read_corpus(spark, base)
-    return IngestResult(stored, table_sizes(stored),
-                        spark.read.parquet(f"{base}/_reports/corrupt_records"),
-                        spark.read.parquet(f"{base}/_reports/repeated_ids"),
-                        spark.read.parquet(f"{base}/_reports/check"))
+    reader = spark.read
+    return IngestResult(
+        stored, table_sizes(stored),
+        reader.schema(corrupt.schema).parquet(f"{base}/_reports/corrupt_records"),
+        reader.schema(repeats.schema).parquet(f"{base}/_reports/repeated_ids"),
+        reader.schema(CHECK_SCHEMA).parquet(f"{base}/_reports/check"))
 
 
 def remove_own_folder(spark, folder: str) -> None:
@@ -246,6 +252,9 @@ def link_index_build(links: DataFrame, location: str, keep_empty: bool = False)
     base = location.rstrip("/")
     write_link_index(index_lines(links, keep_empty), base)
     spark = links.sparkSession
+    out_schema = "link_name string, from_id bigint, targets string, scores string"
+    if not has_partitions(spark, f"{base}/index", "link_name"):
+        return spark.createDataFrame([], out_schema)
 
     def read_lines(sub: str, name: str) -> DataFrame:
         return spark.read.text(f"{base}/{sub}").select(
@@ -253,7 +262,7 @@ def link_index_build(links: DataFrame, location: str, keep_empty: bool = False)
             after_colon("value").alias(name))
 
     targets = read_lines("index", "targets")
-    if not path_exists(spark, f"{base}/scores"):
+    if not has_partitions(spark, f"{base}/scores", "link_name"):
         return targets.withColumn("scores", F.lit(None).cast("string"))
     return targets.join(read_lines("scores", "scores"), ["link_name", "from_id"], "left")
 

@@ -96,7 +96,8 @@ def read_stored(spark: SparkSession, location: str, name: str, fmt: str = "parqu
     ``numPartitions`` in ``options`` to read in parallel ranges.
     """
     if fmt == "parquet":
-        return spark.read.parquet(f"{location}/{name}")
+        # The declared schema also reads a table written with no rows.
+        return spark.read.schema(table_schema(name)).parquet(f"{location}/{name}")
     if fmt == "table":
         return spark.read.table(f"{location}.{name}")
     reader = spark.read.format("jdbc").option("url", location).option("dbtable", name)
@@ -149,6 +150,11 @@ TABLE_TYPES = {
 }
 
 
+def table_schema(name: str) -> str:
+    """DDL schema of one corpus table."""
+    return ", ".join(f"{c} {t}" for c, t in TABLE_TYPES[name].items())
+
+
 def read_corpus(spark: SparkSession, location: str, format: str = "parquet",
                 options: dict | None = None) -> Corpus:
     """Read a stored corpus with the declared column order and types."""
@@ -161,6 +167,9 @@ def read_corpus(spark: SparkSession, location: str, format: str = "parquet",
     return Corpus(t["articles"], t["authors"], t["authorships"], t["keywords"])
 
 
+ID_SET_SCHEMA = "db string, id bigint, set_name string, saved string"
+
+
 def save_id_set(ids: DataFrame, location: str, db: str = "articles",
                 name_col: str = "list_name") -> DataFrame:
     """Store distinct ids per set name; a set saved again supersedes the earlier one.
@@ -186,10 +195,9 @@ def load_id_set(spark: SparkSession, location: str, set_name: str | None = None)
     A name filter prunes partitions; the newest version per set is one row
     per (set, version), so finding it is a small aggregate.
     """
-    df = spark.read.parquet(location)
+    df = spark.read.schema(ID_SET_SCHEMA).parquet(location)
     if set_name is not None:
         df = df.where(F.col("set_name") == set_name)
-    df = df.withColumn("saved", F.col("saved").cast("string"))
     newest = (df.select("set_name", "saved").distinct()
               .groupBy("set_name").agg(F.max("saved").alias("saved")))
     return df.join(newest, ["set_name", "saved"], "left_semi").select("set_name", "db", "id")
@@ -210,7 +218,7 @@ def read_written_index(spark: SparkSession, location: str) -> DataFrame:
     base = location.rstrip("/")
     parts = []
     for sub, ext in (("index", "idx"), ("scores", "sco")):
-        if not path_exists(spark, f"{base}/{sub}"):
+        if not has_partitions(spark, f"{base}/{sub}", "link_name"):
             continue
         df = spark.read.text(f"{base}/{sub}")
         parts.append(df.select(
@@ -219,12 +227,25 @@ def read_written_index(spark: SparkSession, location: str) -> DataFrame:
             .alias("file_name"),
             F.monotonically_increasing_id().alias("line_no"),
             F.col("value").alias("line")))
+    if not parts:
+        return spark.createDataFrame([], "file_name string, line_no bigint, line string")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def has_partitions(spark: SparkSession, path: str, column: str) -> bool:
+    """True when ``path`` holds at least one ``column=value`` folder."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return False
+    return any(st.isDirectory() and st.getPath().getName().startswith(column + "=")
+               for st in fs.listStatus(hpath))
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = ",", order=(),
                     single_file: bool = True) -> None:
     """Write a small result as delimited text with a header, rows in ``order``.

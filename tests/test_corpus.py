@@ -100,3 +100,22 @@ def test_catalog_table_round_trip(spark):
     write_corpus(corpus, "corpus_tables", format="table").collect()
     back = read_corpus(spark, "corpus_tables", format="table")
     assert sorted(map(tuple, back.keywords.collect())) == sorted(map(tuple, corpus.keywords.collect()))
+
+
+def test_ingest_job_on_hand_written_batches(spark, out_dir):
+    from corpusforge.plans import jobs
+    from corpusforge.plans.inputs import Downloads
+    from corpusforge.operators.corpus import keep_first_records
+    from corpusforge.operators.parse import parse_records
+    from corpusforge.sources.records import scan_article_records
+    batches = f1_batches(spark)
+    records = scan_article_records(batches)
+    parsed = parse_records(records)
+    result = jobs.ingest_corpus(Downloads(batches, records, parsed, keep_first_records(parsed)),
+                                out_dir + "/c", 2026)
+    assert sorted(r.id for r in result.corpus.articles.collect()) == [10, 20, 30, 40]
+    assert result.corrupt.count() == 0 and result.repeats.count() == 0
+    assert {r.rule for r in result.check.collect()} >= {"unique id", "width abstract"}
+    with pytest.raises(FileExistsError):
+        jobs.ingest_corpus(Downloads(batches, records, parsed, keep_first_records(parsed)),
+                           out_dir + "/c", 2026)
