@@ -58,3 +58,11 @@ def test_reports_round_trip(spark, sf_small, out_dir):
                 .csv(f"{out_dir}/r/{name}"))
         assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
         assert sizes[name] == df.count()
+
+
+def test_command_line_runs_a_named_query(spark, sf_small, out_dir):
+    from corpusforge.__main__ import main, query_names
+    assert "full_analysis" in query_names() and "_articles" not in query_names()
+    main(["year_span", sf_small, out_dir + "/span"])
+    back = spark.read.parquet(out_dir + "/span").collect()
+    assert len(back) == 1 and back[0].first_year <= back[0].last_year
