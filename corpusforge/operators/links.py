@@ -3,9 +3,10 @@
 Link rows: (response_id, fetched_at, set_pos, from_db, from_id, link_name,
 to_db, pos, to_id, score). The same source can be listed in several
 responses; per-source views take the latest response for each
-(from_id, link_name) with a window partitioned on that pair, so the
-shuffle is on the source, never on a link name (one name can hold a third
-of all links).
+(from_id, link_name) with a combinable maximum and a semi join, and number
+a list with a window over one response's list. Shuffles are keyed on the
+source, never on a link name alone (one name can hold a third of all
+links) nor on a target (a few hot articles are the targets of many lists).
 """
 
 from __future__ import annotations
