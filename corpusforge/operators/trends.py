@@ -99,7 +99,10 @@ def topic_trends_ranked(articles: DataFrame, search_term: str | Column | None, k
 
     One pass over the abstracts yields the (year, term) counts and, through
     a marker row per article, the years that have articles, so the year
-    span needs no second pass over the corpus.
+    span needs no second pass over the corpus. That table (vocabulary x
+    years rows, far smaller than the corpus) is cached because the yearly
+    scores, the all-years sums and the span all read it; without the cache
+    the plan would parse the records once per reader.
     """
     ys = term_year_stats(articles, stop_words, _search_column(search_term), by,
                          mark_articles=True).cache()
