@@ -2,7 +2,7 @@
 
 Usage::
 
-    spark-submit --py-files corpusforge.zip -m corpusforge QUERY DATA_DIR OUTPUT [--format parquet|csv]
+    spark-submit --py-files corpusforge.zip corpusforge/__main__.py QUERY DATA_DIR OUTPUT [--format parquet|csv]
     python -m corpusforge QUERY DATA_DIR OUTPUT          # local master
 
 QUERY is any function of ``corpusforge.plans.queries`` (``full_analysis``,
