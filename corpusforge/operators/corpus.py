@@ -59,6 +59,19 @@ def keep_first_records(parsed: DataFrame) -> DataFrame:
             .where(F.col("_rn") == 1).drop("_rn"))
 
 
+def keep_newest_records(parsed: DataFrame) -> DataFrame:
+    """The newest record of every article id: highest PMID version, then latest.
+
+    Ties in version go to the latest record in corpus order. Like
+    ``keep_first_records`` this is a per-id rank filter that Spark limits
+    before the shuffle.
+    """
+    w = Window.partitionBy("id").orderBy(F.desc("version"), *[F.desc(c) for c in CORPUS_ORDER])
+    return (parsed.where(F.col("id").isNotNull())
+            .withColumn("_rn", F.row_number().over(w))
+            .where(F.col("_rn") == 1).drop("_rn"))
+
+
 def repeated_records(parsed: DataFrame) -> DataFrame:
     """Records dropped because an earlier record has the same article id.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from corpusforge.functions.numbering import dense_number
 from corpusforge.functions.tokens import STOP_WORDS
 from corpusforge.operators.corpus import (
-    Corpus, build_corpus, check_corpus, repeated_records,
+    Corpus, build_corpus, check_corpus, keep_newest_records, repeated_records,
 )
 from corpusforge.operators.links import index_lines, linkouts_for_ids
 from corpusforge.operators.search import search_articles
@@ -56,7 +56,8 @@ def corrupt_records(dl: Downloads) -> DataFrame:
 
 
 def ingest_corpus(dl: Downloads, location: str, default_year: int = DEFAULT_YEAR,
-                  section_sep: str = "", mode: str = "errorifexists") -> IngestResult:
+                  section_sep: str = "", mode: str = "errorifexists",
+                  on_duplicate: str = "first") -> IngestResult:
     """Load the kept records into the four corpus tables under ``location``.
 
     The first record of every article id (corpus order) is the only one
@@ -67,9 +68,13 @@ def ingest_corpus(dl: Downloads, location: str, default_year: int = DEFAULT_YEAR
     only when the target is free and no key repeats; the staging table is
     removed at the end either way, so a failed check leaves nothing behind.
     Cut-off records and dropped repeats are written as reports beside the
-    tables.
+    tables. ``on_duplicate="newest"`` keeps the record with the highest
+    PMID version of each id instead of the first one.
     """
     spark = dl.batches.sparkSession
+    if on_duplicate not in ("first", "newest"):
+        raise ValueError(f"on_duplicate must be 'first' or 'newest', not {on_duplicate!r}")
+    kept = dl.kept if on_duplicate == "first" else keep_newest_records(dl.parsed)
     base = location.rstrip("/")
     if mode in ("error", "errorifexists") and any(
             path_exists(spark, f"{base}/{t}") for t in TABLE_COLUMNS):
@@ -77,7 +82,7 @@ def ingest_corpus(dl: Downloads, location: str, default_year: int = DEFAULT_YEAR
     stage = f"{base}/_staging-{uuid.uuid4().hex}"
     corrupt, repeats = corrupt_records(dl), repeated_records(dl.parsed)
     try:
-        dl.kept.drop("xml").write.mode("errorifexists").parquet(stage)
+        kept.drop("xml").write.mode("errorifexists").parquet(stage)
         corpus = build_corpus(spark.read.parquet(stage), default_year, section_sep)
         check = check_corpus(corpus).persist()
         write_corpus(corpus, base, mode, check=check)

@@ -119,3 +119,25 @@ def test_ingest_job_on_hand_written_batches(spark, out_dir):
     with pytest.raises(FileExistsError):
         jobs.ingest_corpus(Downloads(batches, records, parsed, keep_first_records(parsed)),
                            out_dir + "/c", 2026)
+
+
+def test_ingest_can_keep_the_newest_version(spark, out_dir):
+    import datetime as dt
+    from corpusforge.plans import jobs
+    from corpusforge.plans.inputs import Downloads
+    from corpusforge.operators.corpus import keep_first_records
+    from corpusforge.operators.parse import parse_records
+    from corpusforge.sources.records import scan_article_records
+    from fixtures import F1_BODY_1
+    revised = F1_BODY_1.replace('<PMID Version="1">30', '<PMID Version="2">30').replace(
+        "Role of <i>zinc</i> in bone", "Revised")
+    batches = f1_batches(spark, extra=[(7, "bone", "articles", dt.datetime(2026, 1, 1), 0, 2, revised)])
+    records = scan_article_records(batches)
+    parsed = parse_records(records)
+    dl = Downloads(batches, records, parsed, keep_first_records(parsed))
+    newest = jobs.ingest_corpus(dl, out_dir + "/n", 2026, on_duplicate="newest")
+    first = jobs.ingest_corpus(dl, out_dir + "/f", 2026)
+    assert {r.id: r.title for r in newest.corpus.articles.collect()}[30] == "Revised"
+    assert {r.id: r.title for r in first.corpus.articles.collect()}[30] == "Role of zinc in bone"
+    # Same version: the latest copy wins under "newest" (equal text here).
+    assert newest.corpus.articles.count() == first.corpus.articles.count() == 4
