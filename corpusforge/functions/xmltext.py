@@ -47,6 +47,20 @@ PubmedData struct<History: struct<PubMedPubDate: array<struct<
   _PubStatus: string, Year: string, Month: string, Day: string>>>>
 """.strip()
 
+# Article fields plus keywords and subject headings: enough to search.
+SEARCH_SCHEMA = """
+MedlineCitation struct<
+  Article: struct<
+    Journal: struct<Title: string>,
+    ArticleTitle: string,
+    Abstract: struct<AbstractText: array<string>>>,
+  OtherAbstract: array<struct<AbstractText: array<string>>>,
+  MeshHeadingList: struct<MeshHeading: array<struct<DescriptorName: string>>>,
+  KeywordList: array<struct<Keyword: array<string>>>>,
+PubmedData struct<History: struct<PubMedPubDate: array<struct<
+  _PubStatus: string, Year: string, Month: string, Day: string>>>>
+""".strip()
+
 XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
 
 

@@ -15,9 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusforge.functions.xmltext import ARTICLE_SCHEMA, RECORD_SCHEMA
+from corpusforge.functions.xmltext import ARTICLE_SCHEMA, RECORD_SCHEMA, SEARCH_SCHEMA
 from corpusforge.operators.corpus import ARTICLE_COLUMNS, Corpus, build_corpus, keep_first_records
-from corpusforge.operators.parse import extract_articles, parse_records
+from corpusforge.operators.corpus import build_keywords
+from corpusforge.operators.parse import extract_articles, extract_keywords, parse_records
 from corpusforge.sources.idlists import read_id_list, valid_ids
 from corpusforge.sources.links import read_link_sets
 from corpusforge.sources.records import scan_article_records
@@ -73,6 +74,14 @@ def load_corpus(spark: SparkSession, data_dir: str,
     return dl, build_corpus(dl.kept, default_year)
 
 
+def load_searchable(spark: SparkSession, data_dir: str,
+                    default_year: int = DEFAULT_YEAR) -> tuple[Downloads, DataFrame, DataFrame]:
+    """Downloads, articles and keywords, parsing only what a search reads."""
+    dl = load_downloads(spark, data_dir, SEARCH_SCHEMA)
+    articles = extract_articles(dl.kept, default_year).select(*ARTICLE_COLUMNS)
+    return dl, articles, build_keywords(extract_keywords(dl.kept))
+
+
 def load_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_link_sets(load_table(spark, data_dir, "link_sets"))
 

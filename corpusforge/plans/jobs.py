@@ -207,7 +207,7 @@ def export_records(records: DataFrame, location: str, size: int = 500,
     return placed.select("batch", "place", "id")
 
 
-def search_and_export(kept: DataFrame, corpus: Corpus, location: str,
+def search_and_export(kept: DataFrame, articles: DataFrame, keywords: DataFrame, location: str,
                       all_of: Sequence[str] = (), any_of: Sequence[str] = (),
                       none_of: Sequence[str] = (), size: int = 500,
                       limit: int | None = None) -> DataFrame:
@@ -217,7 +217,7 @@ def search_and_export(kept: DataFrame, corpus: Corpus, location: str,
     writes the total match count to ``<location>/_summary``.
     """
     base = location.rstrip("/")
-    hits = search_articles(corpus.articles, corpus.keywords, all_of, any_of, none_of)
+    hits = search_articles(articles, keywords, all_of, any_of, none_of)
     records = kept.join(hits, "id", "left_semi").select("id", "xml")
     placed = export_records(records, f"{base}/documents", size, limit)
     summary = hits.agg(F.count(F.lit(1)).alias("matches"))

@@ -30,7 +30,8 @@ from corpusforge.operators import terms as trm
 from corpusforge.operators import trends as trd
 from corpusforge.plans import jobs
 from corpusforge.plans.inputs import (
-    DEFAULT_YEAR, load_articles, load_corpus, load_downloads, load_id_list, load_links, main_search,
+    DEFAULT_YEAR, load_articles, load_corpus, load_downloads, load_id_list, load_links,
+    load_searchable, main_search,
     normalized_search, requested_ids,
 )
 from corpusforge.session import new_output_dir
@@ -66,8 +67,8 @@ def _search(spark, data_dir):
     return main_search(load_table(spark, data_dir, "record_batches"))
 
 
-def _hits(corpus: cor.Corpus, term: str | None) -> DataFrame:
-    return srch.search_articles(corpus.articles, corpus.keywords, all_of=[term] if term else [])
+def _hits(articles: DataFrame, keywords: DataFrame, term: str | None) -> DataFrame:
+    return srch.search_articles(articles, keywords, all_of=[term] if term else [])
 
 
 def _pairs(corpus: cor.Corpus) -> DataFrame:
@@ -173,7 +174,7 @@ def build_authorships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keywords table: keywords and subject headings of the kept records, repeats kept."""
-    return load_corpus(spark, data_dir)[1].keywords
+    return load_searchable(spark, data_dir)[2]
 
 
 def check_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -359,8 +360,8 @@ def search_topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic trends of the sub-corpus of every stored search, each in turn."""
     batches = load_table(spark, data_dir, "record_batches")
     searches = batches.select(normalized_search(F.col("search_term")).alias("search_term")).distinct()
-    corpus = load_corpus(spark, data_dir)[1]
-    return trd.search_topic_trends(corpus.articles, corpus.keywords, searches, TOP_TOPICS)
+    _, articles, keywords = load_searchable(spark, data_dir)
+    return trd.search_topic_trends(articles, keywords, searches, TOP_TOPICS)
 
 
 def trends_by_download_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -385,7 +386,8 @@ def full_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids of the articles matching the main search in title, abstract or a keyword."""
-    return _hits(load_corpus(spark, data_dir)[1], _search(spark, data_dir))
+    _, articles, keywords = load_searchable(spark, data_dir)
+    return _hits(articles, keywords, _search(spark, data_dir))
 
 
 def hits_per_collection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -462,9 +464,9 @@ def export_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the records matching the main search as XML documents of 500; one row per document."""
-    dl, corpus = load_corpus(spark, data_dir)
+    dl, articles, keywords = load_searchable(spark, data_dir)
     term = main_search(dl.batches)
-    return jobs.search_and_export(dl.kept, corpus, new_output_dir(spark, "export"),
+    return jobs.search_and_export(dl.kept, articles, keywords, new_output_dir(spark, "export"),
                                   all_of=[term] if term else [], size=BATCH_SIZE)
 
 
@@ -495,9 +497,9 @@ def linked_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_links_by_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Similar-article targets of every source that match the main search, in order."""
-    _, corpus = load_corpus(spark, data_dir)
+    _, articles, keywords = load_searchable(spark, data_dir)
     hop = lnk.links_by_id(load_links(spark, data_dir), None, SIMILAR_LINK)
-    return lnk.filter_links_by_search(hop, _hits(corpus, _search(spark, data_dir)))
+    return lnk.filter_links_by_search(hop, _hits(articles, keywords, _search(spark, data_dir)))
 
 
 def linkouts_for_ids(spark: SparkSession, data_dir: str) -> DataFrame:
