@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusforge.functions.tokens import STOP_WORDS
-from corpusforge.functions.xmltext import ARTICLE_SCHEMA
+from corpusforge.functions.xmltext import ARTICLE_SCHEMA, SEARCH_SCHEMA
 from corpusforge.operators import batches as bat
 from corpusforge.operators import corpus as cor
 from corpusforge.operators import links as lnk
@@ -126,17 +126,17 @@ def read_linkouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """id, year, title, abstract and journal of every complete record."""
-    return prs.extract_articles(load_downloads(spark, data_dir).parsed, DEFAULT_YEAR)
+    return prs.extract_articles(load_downloads(spark, data_dir, ARTICLE_SCHEMA).parsed, DEFAULT_YEAR)
 
 
 def resolve_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publication year of every complete record, and whether the default year was used."""
-    return prs.resolve_year(load_downloads(spark, data_dir).parsed, DEFAULT_YEAR)
+    return prs.resolve_year(load_downloads(spark, data_dir, ARTICLE_SCHEMA).parsed, DEFAULT_YEAR)
 
 
 def extract_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Author keywords then subject headings of every complete record, in order."""
-    return prs.extract_keywords(load_downloads(spark, data_dir).parsed)
+    return prs.extract_keywords(load_downloads(spark, data_dir, SEARCH_SCHEMA).parsed)
 
 
 def extract_authors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -392,7 +392,7 @@ def search_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hits_per_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles matching the main search in every collection downloaded from."""
-    dl = load_downloads(spark, data_dir)
+    dl = load_downloads(spark, data_dir, SEARCH_SCHEMA)
     term = main_search(dl.batches)
     return srch.hits_per_collection(
         srch.record_fields(dl.parsed, DEFAULT_YEAR),
@@ -402,7 +402,7 @@ def hits_per_collection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles whose pubmed history date lies in the documented date range."""
-    dl = load_downloads(spark, data_dir)
+    dl = load_downloads(spark, data_dir, ARTICLE_SCHEMA)
     return srch.filter_by_date(prs.history_dates(dl.kept, DATE_TYPE), DATE_FROM, DATE_TO)
 
 
