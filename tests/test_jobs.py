@@ -12,7 +12,8 @@ from corpusforge.operators.trends import topic_trends, topic_trends_ranked
 
 def parse_all(folder):
     files = [f for f in glob.glob(folder + "/**/part-*", recursive=True) if not f.endswith(".crc")]
-    roots = [ET.fromstring(open(f, encoding="utf-8").read()) for f in files]
+    # MathML prefixes carry no namespace declaration inside a record.
+    roots = [ET.fromstring(re_mml(open(f, encoding="utf-8").read())) for f in files]
     return files, roots
 
 
@@ -66,3 +67,21 @@ def test_command_line_runs_a_named_query(spark, sf_small, out_dir):
     main(["year_span", sf_small, out_dir + "/span"])
     back = spark.read.parquet(out_dir + "/span").collect()
     assert len(back) == 1 and back[0].first_year <= back[0].last_year
+
+
+def test_merged_documents_follow_corpus_order(spark, sf_small, out_dir):
+    dl = load_downloads(spark, sf_small)
+    merged, _ = jobs.merge_article_batches(dl, out_dir + "/m", size=3)
+    order = [(r.batch_id, r.position) for r in
+             dl.records.where("complete").orderBy("fetched_at", "batch_id", "position").collect()]
+    files, roots = parse_all(out_dir + "/m/documents")
+    by_batch = sorted(zip(files, roots), key=lambda fr: int(fr[0].split("batch=")[1].split("/")[0]))
+    ids = [rec.findtext(".//PMID") for _, root in by_batch for rec in root]
+    pos = {(r.batch_id, r.position): r.xml for r in merged.collect()}
+    want = [ET.fromstring(re_mml(pos[k])).findtext(".//PMID") for k in order]
+    assert ids == want
+
+
+def re_mml(xml):
+    import re
+    return re.sub(r"<(/?)mml:", r"<\1mml_", xml)

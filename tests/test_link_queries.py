@@ -115,3 +115,17 @@ def test_link_names(spark, sf_mid, rows):
                 and r.link_name not in want):
             want[r.link_name] = r.to_db
     assert sorted(tuple(r) for r in queries.list_link_names(spark, sf_mid).collect()) == sorted(want.items())
+
+
+def test_index_lines_keep_empty(spark, sf_mid, rows, fetched):
+    from corpusforge.operators import links
+    from corpusforge.plans.inputs import load_links
+    all_links = load_links(spark, sf_mid)
+    lines = {(r.link_name, r.from_id): r.line for r in links.index_lines(all_links, keep_empty=True).collect()}
+    kept = latest_lists(no_self(rows), fetched)
+    with_targets = {(r.link_name, r.from_id) for r in kept}
+    sources = {(r.link_name, r.from_id) for r in rows}
+    assert set(lines) == sources
+    for key in sources - with_targets:
+        assert lines[key] == f"{key[1]}:"
+    assert all(lines[k] != f"{k[1]}:" for k in with_targets)
