@@ -37,6 +37,8 @@ def build_session(master: str | None = "local[*]", app_name: str = "corpusforge"
         # Let adaptive execution also size the partitions of cached results.
         .config("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        # Checkpoint files of numbering and closure steps go once unreferenced.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
