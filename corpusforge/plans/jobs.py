@@ -31,7 +31,8 @@ from corpusforge.operators.terms import (
 from corpusforge.operators.trends import topic_trends_ranked
 from corpusforge.plans.inputs import DEFAULT_YEAR, Downloads
 from corpusforge.sources.sinks import (
-    TABLE_COLUMNS, has_partitions, path_exists, read_corpus, save_id_set, table_sizes,
+    TABLE_COLUMNS, has_partitions, path_exists, read_corpus, read_delimited, save_id_set,
+    table_sizes,
     write_corpus, write_delimited, write_link_index, write_reports, write_xml_documents,
 )
 
@@ -123,8 +124,7 @@ def author_statistics(corpus: Corpus, location: str, k: int = 10) -> tuple[DataF
 
 def read_tsv(spark, path: str, schema: str) -> DataFrame:
     """Read a report written by ``write_delimited`` with tabs."""
-    return (spark.read.option("header", "true").option("sep", "\t")
-            .option("emptyValue", "").schema(schema).csv(path))
+    return read_delimited(spark, path, schema, sep="\t")
 
 
 def term_rankings(articles: DataFrame, stop_words: Sequence[str] = STOP_WORDS,
@@ -171,9 +171,7 @@ def write_trends_csv(trends_ranked: DataFrame, path: str) -> DataFrame:
     out = lines.coalesce(1).sortWithinPartitions("line").select(
         "key", F.col("value").cast("string").alias("value"), F.col("date").cast("string").alias("date"))
     write_delimited(out, path, sep=",")
-    back = (trends_ranked.sparkSession.read.option("header", "true")
-            .schema("key string, value double, date int").csv(path))
-    return back
+    return read_delimited(trends_ranked.sparkSession, path, "key string, value double, date int")
 
 
 def topic_trends_report(articles: DataFrame, search_term: str | None, location: str,

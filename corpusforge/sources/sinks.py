@@ -246,6 +246,13 @@ def has_partitions(spark: SparkSession, path: str, column: str) -> bool:
                for st in fs.listStatus(hpath))
 
 
+# Header line, and text kept exactly: no trimming of leading or trailing
+# spaces (names may end in one); a null is written as \N so that an empty
+# string ("") reads back as itself.
+DELIMITED_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false",
+                     "ignoreTrailingWhiteSpace": "false", "nullValue": "\\N"}
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = ",", order=(),
                     single_file: bool = True) -> None:
     """Write a small result as delimited text with a header, rows in ``order``.
@@ -256,8 +263,12 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", order=(),
     out = df.coalesce(1) if single_file else df
     if order:
         out = out.sortWithinPartitions(*order) if single_file else out.orderBy(*order)
-    (out.write.mode("errorifexists").option("header", "true").option("sep", sep)
-     .option("emptyValue", "").csv(path))
+    out.write.mode("errorifexists").options(sep=sep, **DELIMITED_OPTIONS).csv(path)
+
+
+def read_delimited(spark: SparkSession, path: str, schema, sep: str = ",") -> DataFrame:
+    """Read a dataset written by ``write_delimited`` with its schema."""
+    return spark.read.options(sep=sep, **DELIMITED_OPTIONS).schema(schema).csv(path)
 
 
 def write_xml_documents(records: DataFrame, path: str, root: str = "PubmedArticleSet") -> None:
@@ -286,8 +297,7 @@ def write_reports(reports: dict[str, DataFrame], location: str) -> DataFrame:
     counts = []
     for name, df in reports.items():
         write_delimited(df, f"{base}/{name}", sep="\t", order=df.columns[:1])
-        back = (df.sparkSession.read.option("header", "true").option("sep", "\t")
-                .schema(df.schema).csv(f"{base}/{name}"))
+        back = read_delimited(df.sparkSession, f"{base}/{name}", df.schema, sep="\t")
         counts.append(back.select(F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows")))
     out = counts[0]
     for c in counts[1:]:

@@ -85,3 +85,13 @@ def test_merged_documents_follow_corpus_order(spark, sf_small, out_dir):
 def re_mml(xml):
     import re
     return re.sub(r"<(/?)mml:", r"<\1mml_", xml)
+
+
+def test_reports_keep_spaces_and_empty_text(spark, out_dir):
+    from corpusforge.sources.sinks import read_delimited, write_reports
+    # Made-up names: one ends in a space, one starts with one, one is empty.
+    df = spark.createDataFrame([(1, "Mo ", 3), (2, " Al", 2), (3, "", 1), (4, None, 1)],
+                               "rank int, name string, publications bigint")
+    write_reports({"authors": df}, out_dir + "/r")
+    back = read_delimited(spark, out_dir + "/r/authors", df.schema, sep="\t").orderBy("rank").collect()
+    assert [r.name for r in back] == ["Mo ", " Al", "", None]
