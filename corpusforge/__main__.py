@@ -40,7 +40,8 @@ def main(argv: list[str] | None = None) -> None:
     result = getattr(queries, args.query)(spark, args.data_dir)
     writer = result.write.mode("errorifexists")
     if args.format == "csv":
-        writer.option("header", "true").csv(args.output)
+        from corpusforge.sources.sinks import DELIMITED_OPTIONS
+        writer.options(**DELIMITED_OPTIONS).csv(args.output)
     else:
         writer.parquet(args.output)
 
