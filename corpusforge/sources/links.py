@@ -104,7 +104,7 @@ def read_linkouts(linkout_sets: DataFrame, base_url: str) -> DataFrame:
             "array<struct<Url: string, IconUrl: string, LinkName: string, SubjectType: string, "
             "Provider: struct<Name: string, NameAbbr: string, Id: string, Url: string>>>")),
         lambda o: F.struct(s["Id"].alias("id"), o.alias("o")))))
-    url = F.coalesce(F.trim("r.o.Url"), F.lit(""))
+    url = F.coalesce(F.col("r.o.Url"), F.lit(""))
     base = base_url.rstrip("/")
     return (linkout_sets.select("response_id", F.posexplode(objs).alias("pos", "r"))
             .select("response_id", F.col("pos").cast("int").alias("pos"),
@@ -112,4 +112,4 @@ def read_linkouts(linkout_sets: DataFrame, base_url: str) -> DataFrame:
                     F.coalesce(F.col("r.o.Provider.Name"), F.lit("")).alias("provider"),
                     F.coalesce(F.col("r.o.LinkName"), F.lit("")).alias("link_name"),
                     F.when(url.startswith("/entrez"), F.concat(F.lit(base), url)).otherwise(url).alias("url"),
-                    F.coalesce(F.trim("r.o.IconUrl"), F.lit("")).alias("icon_url")))
+                    F.coalesce(F.col("r.o.IconUrl"), F.lit("")).alias("icon_url")))
