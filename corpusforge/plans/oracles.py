@@ -101,6 +101,46 @@ topics AS (
 ),
 span AS (SELECT unnest(generate_series(min(year), max(year))) AS date FROM kept)"""
 
+# Author mentions of the kept records, in corpus order.
+_AUTHORS = _RECORDS + r""",
+author_lists AS (
+  SELECT batch_id, fetched_at, position, id,
+         regexp_extract_all(regexp_extract(rec, '(?s)<AuthorList[^>]*>(.*?)</AuthorList>', 1),
+                            '(?s)<Author[\s>].*?</Author>') AS authors
+  FROM kept
+),
+author_rows AS (
+  SELECT batch_id, fetched_at, position, id, unnest(authors) AS a,
+         (generate_subscripts(authors, 1) - 1)::INTEGER AS author_pos
+  FROM author_lists
+),
+mentions AS (
+  SELECT batch_id, position::INTEGER AS position, author_pos, id AS article_id, fetched_at,
+         """ + _text(r"regexp_extract(a, '(?s)<ForeName>(.*?)</ForeName>', 1)") + r""" AS fore,
+         CASE WHEN regexp_matches(a, '<LastName>')
+              THEN """ + _text(r"regexp_extract(a, '(?s)<LastName>(.*?)</LastName>', 1)") + r""" ELSE '' END AS last,
+         """ + _text(r"array_to_string(regexp_extract_all(a, '(?s)<Affiliation>(.*?)</Affiliation>', 1), '')") + r""" AS affiliation
+  FROM author_rows WHERE regexp_matches(a, '<ForeName>')
+),
+named AS (
+  SELECT *, fore || ' ' || last AS name FROM mentions WHERE fore NOT IN ('', '0')
+),
+first_mentions AS (
+  SELECT name, affiliation, fetched_at AS first_fetched_at, batch_id AS first_batch_id,
+         position AS first_position, author_pos AS first_author_pos
+  FROM named
+  QUALIFY row_number() OVER (PARTITION BY name ORDER BY fetched_at, batch_id, position, author_pos) = 1
+),
+firsts AS (
+  SELECT *, row_number() OVER (ORDER BY first_fetched_at, first_batch_id, first_position,
+                                        first_author_pos) AS author_id
+  FROM first_mentions
+),
+pairs AS (
+  SELECT f.author_id::BIGINT AS author_id, n.name, n.article_id, k.year
+  FROM named n JOIN firsts f ON f.name = n.name JOIN kept k ON k.id = n.article_id
+)"""
+
 _VALID = r"""
 lines AS (SELECT list_name, line_no, regexp_replace(line, '\r$', '') AS v FROM id_lines),
 valid AS (
@@ -287,5 +327,28 @@ FROM (SELECT link_name, from_id, s, unnest(t) AS to_text, generate_subscripts(t,
       FROM joined WHERE len(t) > 0)
 UNION ALL
 SELECT link_name, from_id, NULL, NULL, NULL FROM joined WHERE len(t) = 0
+""",
+    "author_mentions": "WITH" + _AUTHORS + """
+SELECT batch_id, position, author_pos, article_id, name, affiliation FROM named
+""",
+    "dedupe_authors": "WITH" + _AUTHORS + """
+SELECT name, affiliation, first_fetched_at, first_batch_id, first_position, first_author_pos FROM firsts
+""",
+    "assign_author_ids": "WITH" + _AUTHORS + """
+SELECT author_id::BIGINT AS author_id, name, affiliation FROM firsts
+""",
+    "build_authorships": "WITH" + _AUTHORS + """
+SELECT author_id, article_id FROM pairs
+""",
+    "author_articles": "WITH" + _AUTHORS + """
+SELECT author_id, name, article_id, year FROM pairs
+""",
+    "author_publication_counts": "WITH" + _AUTHORS + """
+SELECT author_id, name, count(*)::BIGINT AS publications FROM pairs GROUP BY author_id, name
+""",
+    "top_authors": "WITH" + _AUTHORS + """
+SELECT row_number() OVER (ORDER BY count(*) DESC, name)::INTEGER AS rank, name,
+       count(*)::BIGINT AS publications
+FROM pairs GROUP BY name ORDER BY publications DESC, name LIMIT 10
 """,
 }
