@@ -350,5 +350,13 @@ SELECT author_id, name, count(*)::BIGINT AS publications FROM pairs GROUP BY aut
 SELECT row_number() OVER (ORDER BY count(*) DESC, name)::INTEGER AS rank, name,
        count(*)::BIGINT AS publications
 FROM pairs GROUP BY name ORDER BY publications DESC, name LIMIT 10
+""",
+    "summarize_records": "WITH" + _AUTHORS + "," + _VALID + """
+SELECT k.id, k.title, k.journal, k.year,
+       coalesce(string_agg(p.name, ', ' ORDER BY p.name), '') AS authors,
+       count(p.name)::BIGINT AS author_count
+FROM kept k LEFT JOIN pairs p ON p.article_id = k.id
+WHERE k.id IN (SELECT id FROM wanted)
+GROUP BY k.id, k.title, k.journal, k.year
 """,
 }
