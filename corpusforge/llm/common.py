@@ -20,6 +20,8 @@ from corpusforge.session import new_output_dir
 # Functions of this package travel with each task, so executors need no copy of it.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 #: Lower-cases ASCII letters and turns ASCII punctuation and control characters into spaces.
 PLAIN = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()
 
@@ -38,11 +40,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the cluster's shared work folder and read it back.
 
     Cuts the lineage: a lost executor costs the tasks it ran, not the steps
-    before this one.
+    before this one. Shuffle files of those steps go as soon as it is written.
     """
-    path = new_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_output_dir(spark, name)
+    before = spark.conf.get(_CLEANUP, None)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.unset(_CLEANUP) if before is None else spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 Columns = dict[str, object]

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusforge.llm import decontaminate, language, mixing, simhash, tokenfiles
+from corpusforge.llm import (decontaminate, language, licensescan, mixing, secretscan, simhash,
+                             substrings, tokenfiles, toxicity, winnow)
 from corpusforge.llm.common import fold
 from corpusforge.session import new_output_dir
 from corpusforge.sources.tables import load_table
@@ -71,3 +72,34 @@ def stored_tokens(docs: DataFrame) -> DataFrame:
     path = new_output_dir(docs.sparkSession, "tokens")
     tokenfiles.write_tokens(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
     return tokenfiles.read_documents(docs.sparkSession, path)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Winnowed fingerprints of documents, compared with an edited copy and the next document."""
+    return winnow.compare_edits(load_table(spark, data_dir, "documents"))
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passwords, keys and other secrets in every document."""
+    return secretscan.find_secrets(load_table(spark, data_dir, "documents"))
+
+
+def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices in every document, with the share of the notice that is there."""
+    return licensescan.find_licenses(load_table(spark, data_dir, "documents"))
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that repeat 13-word passages of earlier ones, and what is left."""
+    found = substrings.drop_repeats(load_table(spark, data_dir, "documents"), size=13)
+    return found.select("doc_id", "n_words", "n_removed",
+                        F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each document is toxic, learned from labels outside the held-out fold."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = load_table(spark, data_dir, "labels").select("doc_id", "toxic").where(fold() != HELD_OUT)
+    return toxicity.score_documents(docs, docs.join(labels, "doc_id")).select(
+        "doc_id", (fold() == HELD_OUT).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"), "evidence")
