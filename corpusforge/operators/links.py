@@ -102,6 +102,17 @@ def linkouts_for_ids(linkouts: DataFrame, ids: DataFrame, provider: str | None =
     return rows.select("id", "provider", "link_name", "url", "icon_url").distinct()
 
 
+def provider_report(linkouts: DataFrame, id_lists: DataFrame) -> DataFrame:
+    """(list_name, provider, link_name, resources): distinct resources of each list's ids.
+
+    An id in two lists counts in both.
+    """
+    wanted = id_lists.select("list_name", "id").distinct()
+    found = linkouts_for_ids(linkouts, wanted).join(wanted, "id")
+    return found.groupBy("list_name", "provider", "link_name").agg(
+        F.count(F.lit(1)).alias("resources"))
+
+
 def union_link_targets(links: DataFrame, link_name: str | None = None) -> DataFrame:
     """Distinct (to_db, to_id) over all lists."""
     rows = links if link_name is None else links.where(F.col("link_name") == link_name)

@@ -170,41 +170,42 @@ def record_fields(parsed: DataFrame, default_year: int) -> DataFrame:
         "collection", "id", "title", "abstract", "keywords")
 
 
-def _field_grams(fields: Column, max_n: Column) -> Column:
-    """Every run of 1..max_n consecutive tokens of every field, as 'a b c' strings."""
-    def grams(f):
-        lengths = F.sequence(F.lit(1), F.least(F.size(f), max_n))
-        per_length = F.transform(lengths, lambda n: F.transform(
-            F.sequence(F.lit(1), F.size(f) - n + 1), lambda i: F.array_join(F.slice(f, i, n), " ")))
-        return F.when(F.size(f) > 0, F.flatten(per_length)).otherwise(F.array().cast("array<string>"))
-    return F.array_distinct(F.flatten(F.transform(fields, grams)))
-
-
 def articles_by_search(articles: DataFrame, keywords: DataFrame, searches,
                        name: str = "search_term") -> DataFrame:
     """Articles with one row per search they match, the search text in ``name``.
 
     ``searches`` is a DataFrame with a ``name`` column or a list of search
-    texts. Every title, abstract and keyword is cut into its runs of up to
-    as many tokens as the longest search has, and the runs are equi-joined
-    with the searches' token strings. The work is linear in the text
-    whatever the number of searches; no article is tested against every
-    search one by one.
+    texts. The distinct words of every article meet the searches' first words;
+    only the pairs that share one are tested for the whole phrase. The work is
+    linear in the text whatever the number of searches.
     """
     if not isinstance(searches, DataFrame):
         searches = articles.sparkSession.createDataFrame([(s,) for s in searches], f"{name} string")
     toks = word_tokens(F.lower(F.col(name)))
-    phrases = (searches.select(name, F.array_join(toks, " ").alias("_gram"), F.size(toks).alias("_n"))
-               .where(F.col("_n") > 0).distinct())
-    max_n = phrases.agg(F.max("_n")).scalar()
-    kw = keywords.groupBy("article_id").agg(F.collect_list("keyword").alias("_kws"))
+    phrases = (searches.select(name, toks.alias("_toks")).where(F.size("_toks") > 0).distinct()
+               .select(name, F.col("_toks")[0].alias("_word"), _spaced(F.col("_toks")).alias("_phrase")))
+    kw = (keywords.groupBy("article_id").agg(F.collect_list("keyword").alias("_kws"))
+          .withColumnRenamed("article_id", "id"))
     fields = F.concat(
         F.array(word_tokens(F.lower(F.col("title"))), word_tokens(F.lower(F.col("abstract")))),
         F.transform(F.coalesce(F.col("_kws"), F.array().cast("array<string>")),
                     lambda k: word_tokens(F.lower(k))))
-    grams = (articles.select("id", "title", "abstract")
-             .join(kw.withColumnRenamed("article_id", "id"), "id", "left")
-             .withColumn("_max_n", max_n)
-             .select("id", F.explode(_field_grams(fields, F.col("_max_n"))).alias("_gram")))
-    matched = grams.join(phrases.select(name, "_gram"), "_gram").select("id", name).distinct()
-    return matched.join(articles, "id")
+    tokens = articles.join(kw, "id", "left").withColumn(
+        "_fields", F.filter(fields, lambda f: f.isNotNull()))
+    words = tokens.select("id", F.explode(F.array_distinct(F.flatten("_fields"))).alias("_word"))
+    pairs = words.join(phrases, "_word").select("id", name, "_phrase")
+    return (pairs.join(tokens, "id")
+            .where(F.exists("_fields", lambda f: _spaced(f).contains(F.col("_phrase"))))
+            .select("id", name, *[c for c in articles.columns if c != "id"]))
+
+
+def _spaced(tokens: Column) -> Column:
+    """Tokens as one string with a space around each, so phrases match whole words."""
+    return F.concat(F.lit(" "), F.array_join(tokens, " "), F.lit(" "))
+
+
+def dated_search(articles: DataFrame, keywords: DataFrame, searches: DataFrame,
+                 dates: DataFrame) -> DataFrame:
+    """(search, id, date): articles that match each search and have a row in ``dates`` (id, date)."""
+    return (articles_by_search(articles, keywords, searches, "search_term")
+            .join(dates, "id").select(F.col("search_term").alias("search"), "id", "date"))

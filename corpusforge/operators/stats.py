@@ -58,3 +58,18 @@ def approx_distinct_authors_per_year(pairs: DataFrame, lg_config_k: int = 14) ->
     return (pairs.groupBy("year")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("author_id", lg_config_k))
                  .cast("double").alias("authors_estimate")))
+
+
+def author_year_series(pairs: DataFrame, span: DataFrame, k: int = 10) -> DataFrame:
+    """(rank, name, year, publications) of the k top authors, for every year of ``span``.
+
+    ``pairs`` are ``author_articles`` rows, ``span`` one row (first_year,
+    last_year). Years without publications count 0. The grid has k rows per
+    year.
+    """
+    top = top_authors(author_publication_counts(pairs), k).select("rank", "name")
+    years = span.select(F.explode(F.sequence("first_year", "last_year")).alias("year"))
+    counts = (pairs.join(top.select("name"), "name", "left_semi")
+              .groupBy("name", "year").agg(F.count(F.lit(1)).alias("publications")))
+    return (top.crossJoin(years).join(counts, ["name", "year"], "left")
+            .select("rank", "name", "year", F.coalesce("publications", F.lit(0)).alias("publications")))

@@ -24,10 +24,11 @@ from corpusforge.operators.stats import top_k
 from corpusforge.operators.terms import (
     corpus_terms, rarity_scores, tfidf_scores,
 )
+from corpusforge.session import settled
 
 MAX_SUFFIX = 5
 MIN_SUPPORT = 2
-NOUN_TAGS = ("NN",)
+NOUN_TAGS = ("NN", "NNP")
 
 
 def suffix_model(lexicon: DataFrame, max_len: int = MAX_SUFFIX,
@@ -107,8 +108,11 @@ def noun_term_rankings(articles: DataFrame, lexicon: DataFrame | None = None,
     """
     stats = corpus_terms(articles, stop_words)
     tags = tag_with(stats, tagger) if tagger is not None else tag_terms(stats.select("term"), lexicon)
-    nouns = tags.where(F.col("tag").isin(*NOUN_TAGS))
-    noun_stats = stats.join(nouns.select("term"), "term", "left_semi").persist()
+    nouns = tags.where(F.col("tag").isin(*NOUN_TAGS)).select("term")
+    if tagger is None:
+        # A lexicon word with several tags is a noun if any of them is one.
+        nouns = nouns.union(lexicon.where(F.col("tag").isin(*NOUN_TAGS)).select("term"))
+    noun_stats = settled(stats.join(nouns.select("term"), "term", "left_semi"))
     tfidf = top_k(tfidf_scores(noun_stats, articles).where(F.col("tfidf").isNotNull()),
                   [F.desc("tfidf"), F.asc("term")], k)
     rare = top_k(rarity_scores(noun_stats), [F.desc("rarity"), F.asc("term")], k)

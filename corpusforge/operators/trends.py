@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from corpusforge.functions.tokens import STOP_WORDS, ascii_lower
 from corpusforge.operators.stats import top_k
 from corpusforge.operators.terms import corpus_term_stats, rarity, term_year_stats
+from corpusforge.session import settled
 
 def _search_column(search_term: str | Column | None) -> Column | None:
     if search_term is None:
@@ -32,7 +33,7 @@ def yearly_term_scores(articles: DataFrame, search_term: str | Column | None = N
     articles.
     """
     ys = year_stats if year_stats is not None else \
-        term_year_stats(articles, stop_words, _search_column(search_term), by).cache()
+        settled(term_year_stats(articles, stop_words, _search_column(search_term), by))
     ys = ys.where(F.col("term").isNotNull())
     per_year = ys.where(F.col("cf") > 0)
     all_years = corpus_term_stats(ys, by).withColumn("year", F.lit(None).cast("int"))
@@ -100,12 +101,12 @@ def topic_trends_ranked(articles: DataFrame, search_term: str | Column | None, k
     One pass over the abstracts yields the (year, term) counts and, through
     a marker row per article, the years that have articles, so the year
     span needs no second pass over the corpus. That table (vocabulary x
-    years rows, far smaller than the corpus) is cached because the yearly
-    scores, the all-years sums and the span all read it; without the cache
+    years rows, far smaller than the corpus) is checkpointed because the yearly
+    scores, the all-years sums and the span all read it; otherwise
     the plan would parse the records once per reader.
     """
-    ys = term_year_stats(articles, stop_words, _search_column(search_term), by,
-                         mark_articles=True).cache()
+    ys = settled(term_year_stats(articles, stop_words, _search_column(search_term), by,
+                                 mark_articles=True))
     scores = yearly_term_scores(articles, search_term, stop_words, by, year_stats=ys)
     span = year_span(ys, by)
     topics = top_topics(scores, k, by)

@@ -38,23 +38,17 @@ class Downloads:
     kept: DataFrame      # the first parsed record of every article id
 
 
-def spread_bodies(batches: DataFrame) -> DataFrame:
-    """Spread response bodies over all task slots when the scan has too few splits.
+def load_downloads(spark: SparkSession, data_dir: str, schema: str = RECORD_SCHEMA,
+                   spread: int | None = None) -> Downloads:
+    """Record stages of ``data_dir``; ``schema`` names the fields parsed.
 
-    A body holds hundreds of records, and a Parquet file of large bodies can
-    be a single split, which would parse every record in one task. When the
-    scan already has at least one split per slot (any large input) it is
-    left as it is, so big inputs are never shuffled before parsing.
+    A body holds hundreds of records. ``spread`` deals the bodies over that
+    many tasks before they are parsed, for a table of few but large splits;
+    by default each split is parsed where it is read.
     """
-    slots = batches.sparkSession.sparkContext.defaultParallelism
-    if batches.rdd.getNumPartitions() >= slots:
-        return batches
-    return batches.repartition(slots)
-
-
-def load_downloads(spark: SparkSession, data_dir: str, schema: str = RECORD_SCHEMA) -> Downloads:
-    """Record stages of ``data_dir``; ``schema`` names the fields parsed."""
-    batches = spread_bodies(load_table(spark, data_dir, "record_batches"))
+    batches = load_table(spark, data_dir, "record_batches")
+    if spread is not None:
+        batches = batches.repartition(int(spread))
     records = scan_article_records(batches)
     parsed = parse_records(records, schema)
     return Downloads(batches, records, parsed, keep_first_records(parsed))

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from corpusforge.functions.numbering import dense_number
 from corpusforge.functions.tokens import STOP_WORDS
 from corpusforge.operators.corpus import (
-    Corpus, build_corpus, check_corpus, keep_newest_records, repeated_records,
+    Corpus, build_corpus, check_corpus, keep_first_records, keep_newest_records, repeated_records,
 )
-from corpusforge.operators.links import index_lines, linkouts_for_ids
+from corpusforge.operators.links import index_lines, latest_lists, linkouts_for_ids
 from corpusforge.operators.search import search_articles
 from corpusforge.operators.stats import (
     author_articles, author_publication_counts, publications_per_year, top_authors,
@@ -30,6 +30,7 @@ from corpusforge.operators.terms import (
 )
 from corpusforge.operators.trends import topic_trends_ranked
 from corpusforge.plans.inputs import DEFAULT_YEAR, Downloads
+from corpusforge.session import settled
 from corpusforge.sources.sinks import (
     TABLE_COLUMNS, has_partitions, path_exists, read_corpus, read_delimited, save_id_set,
     table_sizes,
@@ -85,7 +86,7 @@ def ingest_corpus(dl: Downloads, location: str, default_year: int = DEFAULT_YEAR
     try:
         kept.drop("xml").write.mode("errorifexists").parquet(stage)
         corpus = build_corpus(spark.read.parquet(stage), default_year, section_sep)
-        check = check_corpus(corpus).persist()
+        check = settled(check_corpus(corpus))
         write_corpus(corpus, base, mode, check=check)
         corrupt.write.mode(mode).parquet(f"{base}/_reports/corrupt_records")
         repeats.write.mode(mode).parquet(f"{base}/_reports/repeated_ids")
@@ -133,7 +134,7 @@ def term_rankings(articles: DataFrame, stop_words: Sequence[str] = STOP_WORDS,
 
     Both lists come from one (term, cf, df) table, computed once.
     """
-    stats = corpus_terms(articles, stop_words).persist()
+    stats = settled(corpus_terms(articles, stop_words))
     tfidf = top_tfidf_terms(tfidf_scores(stats, articles), k)
     rare = top_rare_terms(rarity_scores(stats), k)
     return (tfidf.select(F.lit("tfidf").alias("list"), "rank", "term", F.col("tfidf").alias("score"))
@@ -182,14 +183,16 @@ def topic_trends_report(articles: DataFrame, search_term: str | None, location:
 
 
 def number_records(records: DataFrame, size: int, limit: int | None = None) -> DataFrame:
-    """(batch, place, id, xml): records by id ascending, first ``limit`` kept."""
-    numbered = dense_number(records.select("id", "xml"), ["id"], name="n")
+    """(batch, place, id): places of the records by id ascending, first ``limit`` kept.
+
+    Only ids are sorted and numbered; the record text stays where it is.
+    """
+    numbered = dense_number(records.select("id"), ["id"], name="n")
     if limit is not None:
         numbered = numbered.where(F.col("n") <= int(limit))
     return numbered.select(
         ((F.col("n") - 1) / int(size)).cast("int").alias("batch"),
-        ((F.col("n") - 1) % int(size)).cast("int").alias("place"),
-        "id", "xml")
+        ((F.col("n") - 1) % int(size)).cast("int").alias("place"), "id")
 
 
 def export_records(records: DataFrame, location: str, size: int = 500,
@@ -199,13 +202,14 @@ def export_records(records: DataFrame, location: str, size: int = 500,
     Returns (batch, place, id) per exported record.
     """
     placed = number_records(records, size, limit)
-    write_xml_documents(placed.select("batch", "place", "xml"), location)
+    write_xml_documents(placed.join(records.select("id", "xml"), "id")
+                        .select("batch", "place", "xml"), location)
     # The numbering is checkpointed, so this reads it back instead of
     # recomputing the selection.
-    return placed.select("batch", "place", "id")
+    return placed
 
 
-def search_and_export(kept: DataFrame, articles: DataFrame, keywords: DataFrame, location: str,
+def search_and_export(parsed: DataFrame, articles: DataFrame, keywords: DataFrame, location: str,
                       all_of: Sequence[str] = (), any_of: Sequence[str] = (),
                       none_of: Sequence[str] = (), size: int = 500,
                       limit: int | None = None) -> DataFrame:
@@ -216,7 +220,8 @@ def search_and_export(kept: DataFrame, articles: DataFrame, keywords: DataFrame,
     """
     base = location.rstrip("/")
     hits = search_articles(articles, keywords, all_of, any_of, none_of)
-    records = kept.join(hits, "id", "left_semi").select("id", "xml")
+    # The match comes first, so only records to export are compared for repeats.
+    records = keep_first_records(parsed.join(hits, "id", "left_semi")).select("id", "xml")
     placed = export_records(records, f"{base}/documents", size, limit)
     summary = hits.agg(F.count(F.lit(1)).alias("matches"))
     summary.write.mode("errorifexists").json(f"{base}/_summary")
@@ -236,13 +241,14 @@ def merge_article_batches(dl: Downloads, location: str, size: int = 500) -> tupl
     merged = dl.records.where(F.col("complete")).select(
         "fetched_at", "batch_id", "position",
         F.regexp_replace("xml", f"(?s){VERNACULAR_TITLE}", "").alias("xml"))
-    numbered = dense_number(merged, ["fetched_at", "batch_id", "position"], name="n")
-    docs = numbered.select(((F.col("n") - 1) / int(size)).cast("int").alias("batch"),
+    key = ["batch_id", "position"]
+    numbered = dense_number(merged.select("fetched_at", *key), ["fetched_at", *key], name="n")
+    docs = numbered.join(merged.select(*key, "xml"), key).select(((F.col("n") - 1) / int(size)).cast("int").alias("batch"),
                            (F.col("n") - 1).alias("place"), "xml")
     write_xml_documents(docs, f"{base}/documents")
     incomplete = corrupt_records(dl).select("batch_id", "position")
     incomplete.write.mode("errorifexists").parquet(f"{base}/_reports/incomplete_records")
-    return numbered.select("batch_id", "position", "xml"), incomplete
+    return merged.select("batch_id", "position", "xml"), incomplete
 
 
 def link_index_build(links: DataFrame, location: str, keep_empty: bool = False) -> DataFrame:
@@ -253,7 +259,8 @@ def link_index_build(links: DataFrame, location: str, keep_empty: bool = False)
     null for relations without scores.
     """
     base = location.rstrip("/")
-    write_link_index(index_lines(links, keep_empty), base)
+    # The newest response of a source counts even if a self hit is all it holds.
+    write_link_index(index_lines(latest_lists(links), keep_empty), base)
     spark = links.sparkSession
     out_schema = "link_name string, from_id bigint, targets string, scores string"
     if not has_partitions(spark, f"{base}/index", "link_name"):

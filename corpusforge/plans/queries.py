@@ -34,7 +34,7 @@ from corpusforge.plans.inputs import (
     load_searchable, main_search,
     normalized_search, requested_ids,
 )
-from corpusforge.session import new_output_dir
+from corpusforge.session import new_output_dir, settled
 from corpusforge.sources import records as rec
 from corpusforge.sources.links import read_link_index as parse_link_index
 from corpusforge.sources.links import read_linkouts as parse_linkouts
@@ -180,8 +180,7 @@ def build_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules checked on tables built from all complete records, repeats included."""
     dl = load_downloads(spark, data_dir)
-    all_records = dl.parsed.where(F.col("id").isNotNull())
-    return cor.check_corpus(cor.build_corpus(all_records, DEFAULT_YEAR))
+    return cor.check_corpus(cor.build_corpus(dl.parsed, DEFAULT_YEAR))
 
 
 def write_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,7 +277,7 @@ def inverse_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corpus-level TF-IDF of every kept term, with its counts."""
     articles = _articles(spark, data_dir)
-    return trm.tfidf_scores(trm.corpus_terms(articles, STOP_WORDS).persist(), articles)
+    return trm.tfidf_scores(settled(trm.corpus_terms(articles, STOP_WORDS)), articles)
 
 
 def rarity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -415,8 +414,14 @@ def summarize_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_by_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored record of every requested article id."""
-    dl = load_downloads(spark, data_dir)
-    return srch.fetch_by_ids(dl.kept, requested_ids(load_id_list(spark, data_dir)))
+    return _requested_records(spark, data_dir)
+
+
+def _requested_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, xml) of the requested ids; only their records are compared for repeats."""
+    ids = requested_ids(load_id_list(spark, data_dir))
+    parsed = load_downloads(spark, data_dir).parsed.join(ids, "id", "left_semi")
+    return srch.fetch_by_ids(cor.keep_first_records(parsed), ids)
 
 
 def find_stale_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -431,9 +436,10 @@ def page_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_id_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the valid ids of every list as a named set and read them back."""
+    """Store the valid ids of every list as a named set, report the sizes, read the sets back."""
     location = new_output_dir(spark, "id-sets")
-    store_id_set(load_id_list(spark, data_dir).where(F.col("is_valid")), location)
+    sizes = store_id_set(load_id_list(spark, data_dir).where(F.col("is_valid")), location)
+    sizes.write.parquet(f"{location}/_sizes")
     return load_id_set(spark, location)
 
 
@@ -457,16 +463,14 @@ def audit_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the requested records as XML documents of 500; one row per exported record."""
-    dl = load_downloads(spark, data_dir)
-    fetched = srch.fetch_by_ids(dl.kept, requested_ids(load_id_list(spark, data_dir)))
-    return jobs.export_records(fetched, new_output_dir(spark, "export"), BATCH_SIZE)
+    return jobs.export_records(_requested_records(spark, data_dir), new_output_dir(spark, "export"), BATCH_SIZE)
 
 
 def search_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the records matching the main search as XML documents of 500; one row per document."""
     dl, articles, keywords = load_searchable(spark, data_dir)
     term = main_search(dl.batches)
-    return jobs.search_and_export(dl.kept, articles, keywords, new_output_dir(spark, "export"),
+    return jobs.search_and_export(dl.parsed, articles, keywords, new_output_dir(spark, "export"),
                                   all_of=[term] if term else [], size=BATCH_SIZE)
 
 
@@ -577,3 +581,27 @@ def ingest_corpus_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     out = incremental.ingest_incremental(spark, f"{data_dir.rstrip('/')}/record_batches.parquet",
                                          new_output_dir(spark, "live-corpus"), DEFAULT_YEAR)
     return out.articles.select(*cor.ARTICLE_COLUMNS)
+
+
+# --- Reports by year, provider and date --------------------------------------------
+
+def author_year_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publications per year of each of the ten most productive authors, empty years included."""
+    corpus = load_corpus(spark, data_dir)[1]
+    return sta.author_year_series(settled(sta.author_articles(corpus)),
+                                  trd.year_span(corpus.articles), 10)
+
+
+def provider_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """External resources of every uploaded list, counted per provider and link name."""
+    return lnk.provider_report(read_linkouts(spark, data_dir),
+                               load_id_list(spark, data_dir).where(F.col("is_valid")))
+
+
+def dated_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles that match each stored search and whose pubmed date lies in 2010 to 2020."""
+    dl, articles, keywords = load_searchable(spark, data_dir)
+    searches = dl.batches.select(normalized_search(F.col("search_term")).alias("search")).distinct()
+    dates = load_downloads(spark, data_dir, ARTICLE_SCHEMA).kept
+    dated = srch.filter_by_date(prs.history_dates(dates, DATE_TYPE), "2010-01-01", "2020-12-31")
+    return srch.dated_search(articles, keywords, searches.withColumnRenamed("search", "search_term"), dated)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "corpusforge.work.dir"
 
@@ -72,6 +72,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the checkpoint folder, for results read several times.
+
+    Unlike a cached table it needs no release: its files go when nothing
+    refers to it any more.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder under which jobs write their outputs."""
     configured = spark.conf.get(WORK_DIR_CONF, None)

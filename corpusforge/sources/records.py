@@ -87,7 +87,7 @@ def batch_audit(batches: DataFrame) -> DataFrame:
     pieces = _article_pieces(F.col("body"))
     records = F.size(F.filter(pieces, lambda p: F.instr(p, ARTICLE_END) > 0))
     cut_record = F.exists(pieces, lambda p: F.instr(p, ARTICLE_END) == 0)
-    closed = F.col("body").rlike(SET_END + r"\s*+\z")
+    closed = F.col("body").rlike(SET_END)
     books = F.size(F.regexp_extract_all(F.col("body"), F.lit(BOOK_START), 0))
     return batches.select(
         "batch_id", "search_term", "retstart", "retmax",

@@ -2,22 +2,19 @@
 
 Downloads land as Parquet files of ``record_batches`` rows. A Structured
 Streaming query reads new files as they appear and hands each micro-batch
-to ``foreachBatch``, which appends what it learned to log tables under the
-job's folder, one partition per micro-batch id. A micro-batch that is run
-again after a restart writes a second attempt with the same rows and
-readers take one committed attempt, so it changes nothing and no earlier
-output is ever replaced; the streaming checkpoint records which files were
-processed, so a restart neither loses nor repeats input.
-
-The current corpus is read from the logs by merging on read: for every
-article id the record with the highest PMID version wins, ties going to the
-latest record in corpus order. That is an aggregation on ``id``, so it
-scales with the data and needs no rewrite of earlier output.
+to ``foreachBatch``, which appends what it learned to plain Parquet tables
+under the job's folder. The streaming checkpoint records which files were
+processed. A micro-batch that runs again after a stop appends the same rows
+again; readers keep one row per key, so it changes nothing.
+
+The current corpus merges on read: for every article id the record with the
+highest PMID version wins, ties going to the latest record in corpus order.
+That is an aggregation on ``id``, so it scales with the data and needs no
+rewrite of earlier output.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -34,109 +31,31 @@ BATCH_SCHEMA = ("batch_id bigint, search_term string, db string, fetched_at time
 REC_KEY = ("version", "fetched_at", "batch_id", "position")
 
 
-def batch_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                 files_per_trigger: int = 1) -> DataFrame:
-    """Streaming read of record-batch Parquet files in ``folder`` and below it."""
-    return (spark.readStream.schema(BATCH_SCHEMA)
-            .option("pathGlobFilter", file_glob)
-            .option("recursiveFileLookup", "true")
-            .option("maxFilesPerTrigger", int(files_per_trigger))
-            .parquet(folder))
+def batch_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of the record batches at ``source``: a folder of Parquet files or one file.
 
-
-def _split_source(path: str) -> tuple[str, str]:
-    """(folder, file name filter) of a source given as a folder or one file."""
-    p = path.rstrip("/")
-    if p.endswith(".parquet"):
-        folder, _, name = p.rpartition("/")
-        return folder, name
-    return p, "*.parquet"
-
-
-def _write_part(df: DataFrame, base: str, micro_batch: int) -> None:
-    """Write one micro-batch's rows as a new attempt folder of its part.
-
-    Nothing is ever replaced: a micro-batch run again after a restart adds
-    another attempt with the same rows, and readers take one committed
-    attempt per micro-batch.
-    """
-    df.write.mode("errorifexists").parquet(
-        f"{base}/micro_batch={int(micro_batch)}/attempt={uuid.uuid4().hex}")
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _committed(spark: SparkSession, folder: str) -> bool:
-    fs, _ = _fs(spark, folder)
-    return bool(fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")))
-
-
-def _subfolders(spark: SparkSession, base: str, prefix: str) -> list[str]:
-    fs, path = _fs(spark, base)
-    if not fs.exists(path):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(path)
-                  if st.isDirectory() and st.getPath().getName().startswith(prefix))
-
-
-def _log_parts(spark: SparkSession, base: str, before: int | None = None,
-               after: int | None = None) -> list[str]:
-    """One committed attempt folder per micro-batch of a log, optionally bounded."""
-    parts = []
-    for name in _subfolders(spark, base, "micro_batch="):
-        n = int(name.split("=", 1)[1])
-        if (before is not None and n >= before) or (after is not None and n <= after):
-            continue
-        attempts = [a for a in _subfolders(spark, f"{base}/{name}", "attempt=")
-                    if _committed(spark, f"{base}/{name}/{a}")]
-        if attempts:
-            parts.append((n, f"{base}/{name}/{attempts[0]}"))
-    return [p for _, p in sorted(parts)]
-
-
-def _read_log(spark: SparkSession, base: str, schema: str, before: int | None = None) -> DataFrame:
-    """The micro-batch parts of a log (empty with ``schema`` before the first).
-
-    Only listed parts are read, so a micro-batch can replace its own part
-    while reading the parts written before it.
+    ``files_per_trigger`` bounds the files of a micro-batch; by default one
+    micro-batch takes all files there are.
     """
-    parts = _log_parts(spark, base, before)
-    if not parts:
-        return spark.createDataFrame([], schema)
-    return _read_parts(spark, base, schema, parts)
-
-
-def _read_parts(spark: SparkSession, base: str, schema: str, parts: list[str]) -> DataFrame:
-    cols = [c.strip().split(" ")[0] for c in schema.split(",")]
-    return spark.read.schema(schema).option("basePath", base).parquet(*parts).select(*cols)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source.rstrip("/"))
+    single = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isFile()
+    reader = spark.readStream.schema(BATCH_SCHEMA).option("recursiveFileLookup", "true")
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
+    if single:
+        # A stream watches folders; the filter leaves just this file of its folder.
+        return reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
+    return reader.option("pathGlobFilter", "*.parquet").parquet(source)
 
 
-def _latest_snapshot(spark: SparkSession, base: str) -> tuple[int, str] | None:
-    """(n, folder) of the newest committed snapshot, covering parts up to n."""
-    snaps = []
-    for name in _subfolders(spark, f"{base}/_snapshots", "upto="):
-        folder = f"{base}/_snapshots/{name}"
-        if _committed(spark, folder):
-            snaps.append((int(name.split("=", 1)[1].split("-", 1)[0]), folder))
-    return max(snaps) if snaps else None
+def _append(df: DataFrame, table: str) -> None:
+    df.write.mode("append").parquet(table)
 
 
-def _read_compacted(spark: SparkSession, base: str, name: str, schema: str) -> DataFrame:
-    """A log as of now: the latest snapshot plus the parts written after it."""
-    snap = _latest_snapshot(spark, base)
-    log = f"{base}/{name}"
-    if snap is None:
-        return _read_log(spark, log, schema)
-    upto, folder = snap
-    current = spark.read.schema(schema).parquet(f"{folder}/{name}")
-    parts = _log_parts(spark, log, after=upto)
-    if not parts:
-        return current
-    return current.unionByName(_read_parts(spark, log, schema, parts))
+def _read(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """An appended table; it exists, with no rows, before the first append."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(table)
+    return spark.read.schema(schema).parquet(table)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -148,60 +67,68 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 # --- Incremental corpus ----------------------------------------------------------
 
-ARTICLE_LOG = ("id bigint, year int, title string, abstract string, journal string, "
-               "version int, fetched_at timestamp, batch_id bigint, position int, "
-               "micro_batch bigint")
-AUTHOR_LOG = "author_id bigint, name string, affiliation string, micro_batch bigint"
-MENTION_LOG = ("article_id bigint, name string, version int, fetched_at timestamp, "
-               "batch_id bigint, position int, micro_batch bigint")
-KEYWORD_LOG = ("article_id bigint, keyword string, version int, fetched_at timestamp, "
-               "batch_id bigint, position int, micro_batch bigint")
-QUARANTINE_LOG = "batch_id bigint, position int, fetched_at timestamp, xml string, micro_batch bigint"
+_KEY_COLUMNS = "version int, fetched_at timestamp, batch_id bigint, position int"
+ARTICLE_LOG = f"id bigint, year int, title string, abstract string, journal string, {_KEY_COLUMNS}"
+KEYWORD_LOG = f"article_id bigint, keywords array<string>, {_KEY_COLUMNS}"
+MENTION_LOG = f"article_id bigint, names array<string>, {_KEY_COLUMNS}"
+NAME_LOG = ("name string, fetched_at timestamp, batch_id bigint, position int, author_pos int, "
+            "affiliation string")
+AUTHOR_TABLE = "author_id bigint, name string, affiliation string"
+QUARANTINE_LOG = "batch_id bigint, position int, fetched_at timestamp, xml string"
 
 
-def _ingest_micro_batch(location: str, default_year: int):
-    base = location.rstrip("/")
+def _first_mentions(mentions: DataFrame) -> DataFrame:
+    """NAME_LOG rows: the first mention of every name, in corpus order."""
+    return (mentions.groupBy("name")
+            .agg(F.min(F.struct("fetched_at", "batch_id", "position", "author_pos",
+                                "affiliation")).alias("f"))
+            .select("name", "f.*"))
+
+
+def _ingest_micro_batch(base: str, default_year: int):
+    def per_record(rows: DataFrame, value: str, name: str) -> DataFrame:
+        # One row per record, so that a repeated append is recognized by its key.
+        return rows.groupBy("article_id", *REC_KEY).agg(F.collect_list(value).alias(name)) \
+            .select("article_id", name, *REC_KEY)
 
     def handle(batch: DataFrame, micro_batch: int) -> None:
-        spark = batch.sparkSession
         records = scan_article_records(batch)
-        # The micro-batch is parsed once for its four logs, then released.
+        # The micro-batch is parsed once for its tables, then released.
         parsed = (parse_records(records).where(F.col("id").isNotNull()).drop("xml")
                   .persist(StorageLevel.MEMORY_AND_DISK))
         try:
-            _write_part(records.where(~F.col("complete"))
-                        .select("batch_id", "position", "fetched_at", "xml"),
-                        f"{base}/quarantine", micro_batch)
-            keys = [F.col(c) for c in REC_KEY]
-            _write_part(parsed.select(*article_columns(default_year), *keys),
-                        f"{base}/article_log", micro_batch)
-            _write_part(extract_keywords(parsed, keep=("version", "fetched_at"))
-                        .select("article_id", "keyword", *keys),
-                        f"{base}/keyword_log", micro_batch)
+            _append(records.where(~F.col("complete"))
+                    .select("batch_id", "position", "fetched_at", "xml"), f"{base}/quarantine")
+            _append(parsed.select(*article_columns(default_year), *REC_KEY), f"{base}/article_log")
+            _append(per_record(extract_keywords(parsed, keep=("version", "fetched_at")),
+                               "keyword", "keywords"), f"{base}/keyword_log")
             mentions = author_mentions(extract_authors(parsed, keep=("version", "fetched_at")))
-            _write_part(mentions.select("article_id", "name", *keys), f"{base}/mention_log", micro_batch)
-            # New names get ids after every id given by earlier micro-batches,
-            # in order of first mention; a rerun of this micro-batch ignores
-            # its own earlier output and so gives the same ids.
-            known = _read_log(spark, f"{base}/authors", AUTHOR_LOG, before=int(micro_batch))
-            start = known.agg(F.max("author_id")).first()[0] or 0
-            first = (mentions.groupBy("name")
-                     .agg(F.min(F.struct("fetched_at", "batch_id", "position", "author_pos",
-                                         "affiliation")).alias("f"))
-                     .join(known.select("name"), "name", "left_anti")
-                     .select("name", "f.*"))
-            fresh = dense_number(first, ["fetched_at", "batch_id", "position", "author_pos"], "n")
-            _write_part(fresh.select((F.col("n") + int(start)).alias("author_id"), "name", "affiliation"),
-                        f"{base}/authors", micro_batch)
+            _append(per_record(mentions, "name", "names"), f"{base}/mention_log")
+            _append(_first_mentions(mentions), f"{base}/name_log")
         finally:
             parsed.unpersist()
 
     return handle
 
 
+def _number_new_authors(spark: SparkSession, base: str) -> None:
+    """Give names without an id the next ids, in order of first mention.
+
+    Runs once after all waiting files are processed. Ids already given never
+    change; a run stopped before this step leaves its names to the next one.
+    """
+    known = _read(spark, f"{base}/authors", AUTHOR_TABLE)
+    start = known.agg(F.max("author_id")).first()[0] or 0
+    fresh = _first_mentions(_read(spark, f"{base}/name_log", NAME_LOG)
+                            .join(known.select("name"), "name", "left_anti"))
+    numbered = dense_number(fresh, ["fetched_at", "batch_id", "position", "author_pos"], "n")
+    _append(numbered.select((F.col("n") + int(start)).alias("author_id"), "name", "affiliation"),
+            f"{base}/authors")
+
+
 @dataclass(frozen=True)
 class LiveCorpus:
-    """Current corpus tables, merged on read from the micro-batch logs."""
+    """Current corpus tables, merged on read from the appended tables."""
 
     corpus: Corpus
     quarantine: DataFrame
@@ -211,93 +138,47 @@ class LiveCorpus:
         return self.corpus.articles
 
 
-def _winning_rows(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    """Log rows of the winning record of every article id (all columns kept)."""
-    log = _read_compacted(spark, base, "article_log", ARTICLE_LOG)
+def read_live_corpus(spark: SparkSession, location: str) -> LiveCorpus:
+    """The current tables: the winning record per article id and its rows."""
+    base = location.rstrip("/")
     rank = Window.partitionBy("id").orderBy(*[F.desc(c) for c in REC_KEY])
-    winners = log.withColumn("_rn", F.row_number().over(rank)).where(F.col("_rn") == 1).drop("_rn")
+    winners = (_read(spark, f"{base}/article_log", ARTICLE_LOG)
+               .withColumn("_rn", F.row_number().over(rank)).where(F.col("_rn") == 1).drop("_rn"))
     key = ["article_id", *REC_KEY]
-    win_keys = winners.select(F.col("id").alias("article_id"), *REC_KEY)
-    return {
-        "article_log": winners,
-        "mention_log": _read_compacted(spark, base, "mention_log", MENTION_LOG)
-        .join(win_keys, key, "left_semi"),
-        "keyword_log": _read_compacted(spark, base, "keyword_log", KEYWORD_LOG)
-        .join(win_keys, key, "left_semi"),
-    }
+    winning = winners.select(F.col("id").alias("article_id"), *REC_KEY)
 
+    def rows(table: str, schema: str, values: str, name: str) -> DataFrame:
+        return (_read(spark, f"{base}/{table}", schema).dropDuplicates(key)
+                .join(winning, key, "left_semi").select("article_id", F.explode(values).alias(name)))
 
-def read_live_corpus(spark: SparkSession, location: str) -> LiveCorpus:
-    """The current tables: the winning record per article id and its rows."""
-    base = location.rstrip("/")
-    rows = _winning_rows(spark, base)
-    authors = _read_log(spark, f"{base}/authors", AUTHOR_LOG).drop("micro_batch")
-    authorships = rows["mention_log"].join(authors.select("name", "author_id"), "name") \
-        .select("author_id", "article_id")
-    keywords = rows["keyword_log"].select("article_id", "keyword")
-    articles = rows["article_log"].select("id", "year", "title", "abstract", "journal")
-    return LiveCorpus(Corpus(articles, authors, authorships, keywords),
-                      _read_log(spark, f"{base}/quarantine", QUARANTINE_LOG))
-
-
-def compact_live_corpus(spark: SparkSession, location: str) -> int | None:
-    """Write the winning rows as a snapshot so reads skip the parts before it.
-
-    The snapshot covers every committed part up to the newest one and is
-    written to a new folder ``_snapshots/upto=<n>-<id>``; readers switch to
-    it only once it is committed, and parts stay in place. Returns ``n``, or
-    None when there is nothing new to compact.
-    """
-    base = location.rstrip("/")
-    parts = _log_parts(spark, f"{base}/article_log")
-    if not parts:
-        return None
-    upto = int(parts[-1].split("micro_batch=", 1)[1].split("/", 1)[0])
-    snap = _latest_snapshot(spark, base)
-    if snap is not None and snap[0] >= upto:
-        return None
-    rows = _winning_rows(spark, base)
-    folder = f"{base}/_snapshots/upto={upto}-{uuid.uuid4().hex}"
-    for name, df in rows.items():
-        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
-    spark.createDataFrame([(upto,)], "upto bigint").coalesce(1).write.mode("errorifexists") \
-        .parquet(f"{folder}/_commit")
-    _mark_committed(spark, folder)
-    return upto
-
-
-def _mark_committed(spark: SparkSession, folder: str) -> None:
-    fs, _ = _fs(spark, folder)
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    fs.create(marker, False).close()
-
-
-def ingest_incremental(spark: SparkSession, source: str, location: str,
-                       default_year: int, files_per_trigger: int = 1,
-                       compact_every: int = 20) -> LiveCorpus:
+    authors = _read(spark, f"{base}/authors", AUTHOR_TABLE)
+    authorships = (rows("mention_log", MENTION_LOG, "names", "name")
+                   .join(authors.select("name", "author_id"), "name").select("author_id", "article_id"))
+    return LiveCorpus(
+        Corpus(winners.select("id", "year", "title", "abstract", "journal"), authors, authorships,
+               rows("keyword_log", KEYWORD_LOG, "keywords", "keyword").select("article_id", "keyword")),
+        _read(spark, f"{base}/quarantine", QUARANTINE_LOG).dropDuplicates(["batch_id", "position"]))
+
+
+def ingest_incremental(spark: SparkSession, source: str, location: str, default_year: int,
+                       files_per_trigger: int | None = None) -> LiveCorpus:
     """Process every record-batch file not yet seen, then return the current corpus.
 
-    ``source`` is a folder of record-batch Parquet files (or one such
-    file); ``location`` holds the logs and the streaming checkpoint. Call
-    again with the same location to pick up new files after a stop. Once
-    ``compact_every`` parts have accumulated since the last snapshot, the
-    winning rows are compacted into a new snapshot.
+    ``source`` is a folder of record-batch Parquet files (or one such file);
+    ``location`` holds the tables and the streaming checkpoint. Call again
+    with the same location to pick up new files after a stop.
     """
     base = location.rstrip("/")
-    folder, glob = _split_source(source)
-    _run(batch_stream(spark, folder, glob, files_per_trigger),
+    _run(batch_stream(spark, source, files_per_trigger),
          _ingest_micro_batch(base, default_year), f"{base}/_checkpoint")
-    snap = _latest_snapshot(spark, base)
-    pending = _log_parts(spark, f"{base}/article_log", after=snap[0] if snap else None)
-    if len(pending) >= compact_every:
-        compact_live_corpus(spark, base)
+    _number_new_authors(spark, base)
     return read_live_corpus(spark, base)
 
 
 # --- Arrivals per day ------------------------------------------------------------
 
-DAY_LOG = ("batch_id bigint, day date, records bigint, corrupt bigint, micro_batch bigint")
-FIRST_LOG = "id bigint, fetched_at timestamp, batch_id bigint, position int, micro_batch bigint"
+DAY_LOG = ("batch_id bigint, day date, records bigint, corrupt bigint")
+FIRST_LOG = "id bigint, fetched_at timestamp, batch_id bigint, position int"
 
 
 def _arrivals_micro_batch(location: str):
@@ -314,11 +195,11 @@ def _arrivals_micro_batch(location: str):
                          .select("batch_id", "day",
                                  F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
                                  F.coalesce("corrupt", F.lit(0)).cast("bigint").alias("corrupt")))
-            _write_part(per_batch, f"{base}/batches", micro_batch)
+            _append(per_batch, f"{base}/batches")
             firsts = (parse_ids(records)
                       .groupBy("id").agg(F.min(F.struct("fetched_at", "batch_id", "position")).alias("f"))
                       .select("id", "f.*"))
-            _write_part(firsts, f"{base}/first_seen", micro_batch)
+            _append(firsts, f"{base}/first_seen")
         finally:
             records.unpersist()
 
@@ -342,12 +223,12 @@ def read_arrivals(spark: SparkSession, location: str) -> DataFrame:
     earliest record in corpus order, wherever that record arrived.
     """
     base = location.rstrip("/")
-    days = (_read_log(spark, f"{base}/batches", DAY_LOG)
+    days = (_read(spark, f"{base}/batches", DAY_LOG)
             .dropDuplicates(["batch_id"])
             .groupBy("day").agg(F.count(F.lit(1)).alias("batches"),
                                 F.sum("records").cast("bigint").alias("records"),
                                 F.sum("corrupt").cast("bigint").alias("corrupt")))
-    firsts = (_read_log(spark, f"{base}/first_seen", FIRST_LOG)
+    firsts = (_read(spark, f"{base}/first_seen", FIRST_LOG)
               .groupBy("id").agg(F.min("fetched_at").alias("first"))
               .groupBy(F.to_date("first").alias("day")).agg(F.count(F.lit(1)).alias("new_ids")))
     return (days.join(firsts, "day", "left")
@@ -356,10 +237,9 @@ def read_arrivals(spark: SparkSession, location: str) -> DataFrame:
 
 
 def arrivals_by_day(spark: SparkSession, source: str, location: str,
-                    files_per_trigger: int = 1) -> DataFrame:
+                    files_per_trigger: int | None = None) -> DataFrame:
     """Process every record-batch file not yet seen, then return arrivals per day."""
     base = location.rstrip("/")
-    folder, glob = _split_source(source)
-    _run(batch_stream(spark, folder, glob, files_per_trigger),
+    _run(batch_stream(spark, source, files_per_trigger),
          _arrivals_micro_batch(base), f"{base}/_checkpoint")
     return read_arrivals(spark, base)

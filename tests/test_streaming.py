@@ -51,20 +51,21 @@ def test_arrivals_by_day(spark, out_dir):
     assert got == [(dt.date(2025, 1, 1), 1, 2, 0, 2), (dt.date(2025, 1, 2), 2, 4, 0, 3)]
 
 
-def test_compaction_keeps_results(spark, out_dir):
+def test_table_stored_as_a_folder_gives_the_same_rows(spark, sf_mid, out_dir):
+    from corpusforge.plans import queries
+    whole = f"{sf_mid}/record_batches.parquet"
+    spark.read.parquet(whole).repartition(3).write.parquet(f"{out_dir}/record_batches.parquet")
+    for query in (queries.ingest_corpus_incremental, queries.download_arrivals_by_day):
+        one, parts = (sorted(map(tuple, query(spark, d).collect())) for d in (sf_mid, out_dir))
+        assert one and one == parts
+
+
+def test_a_repeated_append_changes_nothing(spark, out_dir):
     src, state = out_dir + "/in", out_dir + "/state"
-    rows = f1_batches(spark).collect()
-    drop_file(spark, src, "a", [tuple(rows[0])])
-    incremental.ingest_incremental(spark, src, state, 2026, compact_every=1)
-    assert incremental.compact_live_corpus(spark, state) is None
-    revised = F1_BODY_1.replace('<PMID Version="1">30', '<PMID Version="3">30').replace(
-        "Role of <i>zinc</i> in bone", "Third version")
-    drop_file(spark, src, "b", [tuple(rows[1]), (9, "bone", "articles", dt.datetime(2025, 3, 1), 0, 2, revised)])
-    live = incremental.ingest_incremental(spark, src, state, 2026, compact_every=100)
-    titles = {r.id: r.title for r in live.articles.collect()}
-    assert titles[30] == "Third version" and len(titles) == 4
-    assert incremental.compact_live_corpus(spark, state) is not None
-    after = incremental.read_live_corpus(spark, state)
-    assert sorted(map(tuple, after.articles.collect())) == sorted(map(tuple, live.articles.collect()))
-    assert sorted(map(tuple, after.corpus.authorships.collect())) == \
-        sorted(map(tuple, live.corpus.authorships.collect()))
+    drop_file(spark, src, "a", [tuple(r) for r in f1_batches(spark).collect()])
+    live = incremental.ingest_incremental(spark, src, state, 2026)
+    before = [sorted(map(tuple, t.collect())) for t in live.corpus.tables().values()]
+    # What a micro-batch does again when the job stopped before it was recorded.
+    incremental._ingest_micro_batch(state, 2026)(spark.read.parquet(src + "/a"), 0)
+    after = incremental.read_live_corpus(spark, state).corpus.tables().values()
+    assert before == [sorted(map(tuple, t.collect())) for t in after]
