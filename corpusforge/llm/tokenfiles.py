@@ -10,7 +10,9 @@ Parquet is the container because every store that Spark reaches can hold it.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -96,7 +98,7 @@ class Encoder:
     _LETTERS = "a-zß-öø-ÿ"
     _PIECES = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[0-9]|[^{_LETTERS}0-9]+")
     _PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]*")
-    _KEPT = 400_000
+    _KEPT = 800_000
 
     def __init__(self, source: str, width: int) -> None:
         from tokenizers import Tokenizer
@@ -137,6 +139,15 @@ class Encoder:
         return b"".join(map(self.words.__getitem__, found))
 
 
+def _encoder(source: str, width: int) -> Encoder:
+    """The encoder of this Python worker, whose words stay known from task to task."""
+    kept = sys.modules.setdefault("_corpusforge_encoders", ModuleType("_corpusforge_encoders"))
+    key = f"{width}:{hash(source)}"
+    if key not in vars(kept):
+        vars(kept)[key] = Encoder(source, width)
+    return vars(kept)[key]
+
+
 def _pack_shard(keys: list[int], docs: list[bytes], width: int) -> dict:
     first = dict(zip(reversed(keys), range(len(keys) - 1, -1, -1)))
     distinct = sorted(first)
@@ -166,7 +177,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2,
     ordered = texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        encoder = Encoder(source, width)
+        encoder = _encoder(source, width)
         end = end_id.to_bytes(width, "little")
         keys: list[int] = []
         out: list[bytes] = []
