@@ -131,14 +131,12 @@ def fit_rates(docs: DataFrame, model: DomainModel, targets: dict[str, float],
     domains = len(share)
 
     def totals(errors: list[np.ndarray]) -> np.ndarray:
-        """Expected tokens of each domain; one row per batch reaches the driver's sum."""
+        """Expected tokens of each domain: one row per batch, summed without a keyed shuffle."""
         def rows(batch: pa.RecordBatch) -> dict:
             p = batch.column(1).values.to_numpy().reshape(-1, domains)
-            held = p.T @ (_rates(p, errors, most, pull) * batch.column(0).to_numpy())
-            return {"domain": list(range(domains)), "held": held}
-        held = map_rows(member.select("n_tokens", "p"), "domain int, held double", rows)
-        found = dict(held.groupBy("domain").agg(F.sum("held")).collect())
-        return np.array([found.get(k, 0.0) for k in range(domains)])
+            return {"held": [p.T @ (_rates(p, errors, most, pull) * batch.column(0).to_numpy())]}
+        held = map_rows(member.select("n_tokens", "p"), "held array<double>", rows)
+        return np.array([x or 0.0 for x in held.agg(*(F.sum(F.col("held")[k]) for k in range(domains))).first()])
 
     have = there = totals([])
     wanted = share > 0
@@ -148,10 +146,10 @@ def fit_rates(docs: DataFrame, model: DomainModel, targets: dict[str, float],
         error = have - share * size
         if (np.abs(error) <= tolerance * size).all():
             break
-        # Errors in proportion to their domain keep the step length at one.
-        errors.append(error / np.maximum(there / most, 1.0))
+        # Errors in proportion to their domain allow any step length below two.
+        errors.append(1.7 * error / np.maximum(there / most, 1.0))
         before, have = have, totals(errors)
-        if (np.abs(have - before) <= tolerance / 20 * size).all():
+        if (np.abs(have - before) <= tolerance / 4 * size).all():
             break
 
     def rows(batch: pa.RecordBatch) -> dict:
