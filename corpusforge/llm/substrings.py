@@ -1,7 +1,7 @@
 """Passages that repeat across documents, found word by word with super-k-mers.
 
 A window is 13 words in a row. Its minimiser is the pair of neighbouring words
-that ranks highest, longer pairs first, since they are rarer. Consecutive
+that ranks highest; pairs of short words, which are common, rank last. Consecutive
 windows with the same minimiser travel as one packed string to the
 minimiser's bucket; equal windows always meet there. Each bucket sorts its
 windows and learns which smallest document starts each of them.
@@ -13,7 +13,6 @@ reaches its bucket once per batch.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from itertools import accumulate
 from zlib import crc32
@@ -26,13 +25,30 @@ from pyspark.sql import functions as F
 from corpusforge.llm.common import map_rows, stored, texts, utf8
 
 SPAN = "doc_id long, version long, start long, stop long"
+#: Documents packed at a time; strings repeated within a whole batch are settled together.
+_STEP = 1000
+
+
+def pack_row(doc: int, version: int, start: int, data: bytes) -> bytes:
+    """A packed string behind its origin, in as few bytes as the numbers need."""
+    a = doc.to_bytes(doc.bit_length() // 8 + 1, "little", signed=True)
+    b = start.to_bytes(start.bit_length() // 8 + 1, "little")
+    return bytes([len(a) << 4 | len(b)]) + a + b + version.to_bytes(4, "little") + data
+
+
+def unpack_row(row: bytes) -> tuple[int, int, int, bytes]:
+    """(doc_id, version, start, data) of ``pack_row``."""
+    a = 1 + (row[0] >> 4)
+    b = a + (row[0] & 15)
+    return (int.from_bytes(row[1:a], "little", signed=True), int.from_bytes(row[b:b + 4], "little"),
+            int.from_bytes(row[a:b], "little"), row[b + 4:])
 
 
 def minimisers(words: list[bytes], size: int) -> np.ndarray:
-    """The highest-ranking word pair of each window of ``size`` words."""
+    """The highest-ranking word pair of each window of ``size`` words, by length up to 12, then hash."""
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     hashes = np.fromiter(map(crc32, words), np.int64, len(words))
-    pairs = np.minimum(lengths[:-1] + lengths[1:], 255) << 32 \
+    pairs = np.minimum(lengths[:-1] + lengths[1:], 12) << 32 \
         | (hashes[:-1] * 31 + hashes[1:]) & 0xFFFFFFFF
     width, step = size - 1, 1
     while 2 * step <= width:
@@ -85,55 +101,62 @@ def repeats(rows: list[tuple[int, int, int, bytes]], size: int) -> list[tuple[in
     return out
 
 
+def spans(rows: list[tuple[int, int, int, int]]) -> dict:
+    """Columns of SPAN."""
+    return dict(zip(("doc_id", "version", "start", "stop"), zip(*rows) if rows else [[]] * 4))
+
+
 def repeated_spans(docs: DataFrame, size: int = 13) -> DataFrame:
     """(doc_id, version, start, stop): word ranges that also start in a smaller doc_id.
 
     Ranges may overlap. ``version`` is the text's CRC-32, which tells apart
     different texts under one doc_id.
     """
-    def pack(batch: pa.RecordBatch) -> dict:
+    def pack(batch: pa.RecordBatch) -> Iterator[dict]:
         first: dict[bytes, int] = {}
-        out = []
-        for doc, text in sorted(zip(batch.column(0).to_pylist(), utf8(batch.column(1)))):
-            version = crc32(text)
-            for key, a, b, packed in super_kmers(text, size):
-                if first.setdefault(packed, doc) < doc:
-                    # Settled here; spread by document, as no bucket needs it.
-                    out.append((-1 - (doc & 0xFFFFFFFF), doc, version, a, b + size - 1, None))
-                else:
-                    out.append((key, doc, version, a, None, packed))
-        return dict(zip(("key", "doc_id", "version", "start", "stop", "packed"),
-                        zip(*out) if out else [[]] * 6))
-
-    dealt = map_rows(texts(docs), f"key long, {SPAN}, packed binary", pack) \
-        .repartition("key").sortWithinPartitions("key", "doc_id")
+        found = sorted(zip(batch.column(0).to_pylist(), utf8(batch.column(1))))
+        for at in range(0, len(found), _STEP):
+            keys, out = [], []
+            for doc, text in found[at:at + _STEP]:
+                version = crc32(text)
+                for key, a, b, packed in super_kmers(text, size):
+                    if first.setdefault(packed, doc) < doc:
+                        # Settled here; spread by document, as no bucket needs it.
+                        keys.append(-1 - (doc & 0xFFFFFF))
+                        packed = (b + size - 1).to_bytes(4, "little")
+                    else:
+                        # Sixteen million buckets; one may serve several minimisers.
+                        keys.append(key & 0xFFFFFF)
+                    out.append(pack_row(doc, version, a, packed))
+            yield {"key": keys, "packed": out}
+
+    # Two narrow columns: this shuffle carries about three times the text.
+    dealt = map_rows(texts(docs), "key long, packed binary", pack) \
+        .repartition("key").sortWithinPartitions("key")
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        held: list[tuple] = []
+        held: list[bytes] = []
         held_key = None
-        names = ("doc_id", "version", "start", "stop")
 
         def close() -> list[tuple[int, int, int, int]]:
-            return repeats(held, size) if held and held[0][0] != held[-1][0] else []
+            if held_key is not None and held_key < 0:
+                return [(doc, version, start, int.from_bytes(stop, "little"))
+                        for doc, version, start, stop in map(unpack_row, held)]
+            rows = list(map(unpack_row, held)) if len(held) > 1 else []
+            # A bucket within one document repeats nothing across documents.
+            return repeats(rows, size) if len({r[0] for r in rows}) > 1 else []
 
         for batch in batches:
-            keys, ids = (batch.column(i).to_numpy() for i in (0, 1))
+            keys, packed = batch.column(0).to_numpy(), batch.column(1).to_pylist()
             cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
             out = []
-            for a, b in zip(cuts, cuts[1:]):
-                key = keys[a]
+            for key, a, b in zip(keys[cuts[:-1]].tolist(), cuts, cuts[1:]):
                 if key != held_key:
                     out += close()
                     held, held_key = [], key
-                if key < 0:
-                    out += zip(*(c.to_pylist() for c in batch.slice(a, b - a).columns[1:5]))
-                elif held or b == len(keys) or ids[a] != ids[b - 1]:
-                    # A bucket within one document repeats nothing across documents.
-                    part = batch.slice(a, b - a)
-                    held += zip(*(part.column(i).to_pylist() for i in (1, 2, 3, 5)))
-            yield dict(zip(names, zip(*out) if out else [[]] * 4))
-        if out := close():
-            yield dict(zip(names, zip(*out)))
+                held += packed[a:b]
+            yield spans(out)
+        yield spans(close())
 
     return map_rows(dealt, SPAN, settle, whole=True)
 
@@ -146,10 +169,10 @@ def drop_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
     joined by single spaces. Windows are judged on the input. Null and short
     texts lose nothing; rows that share a doc_id never remove from each other.
     """
-    spans = stored(repeated_spans(docs, size), "repeated-spans").groupBy("doc_id", "version").agg(
+    found = stored(repeated_spans(docs, size), "repeated-spans").groupBy("doc_id", "version").agg(
         F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
     whole = texts(docs).withColumn("version", F.crc32(F.col("text").cast("binary")))
-    joined = whole.join(spans, ["doc_id", "version"], "left").select("doc_id", "text", "starts", "stops")
+    joined = whole.join(found, ["doc_id", "version"], "left").select("doc_id", "text", "starts", "stops")
 
     def rows(batch: pa.RecordBatch) -> dict:
         counts, removed, kept = [], [], []
