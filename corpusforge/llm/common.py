@@ -88,11 +88,19 @@ def bounded_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
     """At most ``per_label`` rows of each label, chosen by a hash of doc_id.
 
     The result is small whatever the table's size, so a model can be fitted
-    to it on the driver. Rows are picked by key before any text moves.
+    to it on the driver. Rows are picked by key before any text moves, and a
+    common label is thinned by its count before its rows are ranked, so no
+    task ranks more than about twice the rows it keeps.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
-    keys = (rows.where(F.col(label).isNotNull()).select("doc_id", label)
-            .withColumn("_n", F.row_number().over(order))
+    keys = rows.where(F.col(label).isNotNull()).select("doc_id", label, F.xxhash64("doc_id").alias("_h"))
+    # As many counts as the model has labels.
+    counts = keys.groupBy(label).count().collect()
+    thin = F.lit(False)
+    for value, n in counts:
+        reach = int(2 ** 63 * min(1.0, (2 * per_label + 100) / n))
+        thin |= (F.col(label) == F.lit(value)) & F.col("_h").between(-reach, reach - 1)
+    order = Window.partitionBy(label).orderBy("_h", "doc_id")
+    kept = (keys.where(thin).withColumn("_n", F.row_number().over(order))
             .where(F.col("_n") <= per_label).select("doc_id").distinct())
     # per_label rows for each label: small by construction.
-    return rows.join(F.broadcast(keys), "doc_id", "left_semi")
+    return rows.join(F.broadcast(kept), "doc_id", "left_semi")

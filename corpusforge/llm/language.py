@@ -47,8 +47,11 @@ def _letter_table(letters: str) -> np.ndarray:
 def presence(text: str, table: np.ndarray, seen: np.ndarray) -> bool:
     """Mark in ``seen`` the n-grams of the whole text; False if it has no letter."""
     points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
-    # Letters beyond the basic plane count as rarer letters.
-    c = np.where(points < 0x10000, table[np.minimum(points, 0xFFFF)], 1)
+    c = table[np.minimum(points, 0xFFFF)]
+    # Letters beyond the basic plane count as rarer letters; emoji there are none.
+    beyond = points > 0xFFFF
+    if beyond.any():
+        c[beyond] = [chr(p).isalpha() for p in points[beyond].tolist()]
     seen[:] = False
     if not c.any():
         return False
