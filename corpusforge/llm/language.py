@@ -76,11 +76,11 @@ def train(rows: list[tuple[str, str]], landmarks: int = 160, ridge: float = 0.1)
                 counts[letter] = counts.get(letter, 0) + 1
     letters = "".join(sorted(counts, key=lambda x: (-counts[x], x))[:(1 << _BITS) - 2])
     table, seen = _letter_table(letters), np.zeros(_CODES, bool)
-    marks = np.zeros((len(rows), _CODES), bool)
-    for i, (text, _) in enumerate(rows):
+    held = []
+    for text, _ in rows:
         presence(text, table, seen)
-        marks[i] = seen
-    sizes = marks.sum(axis=1)
+        held.append(np.flatnonzero(seen).astype(np.int32))
+    sizes = np.array([len(own) for own in held])
     # Landmarks take turns over the languages, in the order of the rows.
     turn: dict[str, int] = {}
     order = []
@@ -88,10 +88,10 @@ def train(rows: list[tuple[str, str]], landmarks: int = 160, ridge: float = 0.1)
         turn[lang] = turn.get(lang, 0) + 1
         order.append((turn[lang], lang, i))
     chosen = [i for _, _, i in sorted(order)[:landmarks]]
-    grams = np.flatnonzero(marks[chosen].any(axis=0))
-    points = marks[chosen][:, grams].T.astype(np.float32)
-    kernel = marks[:, grams].astype(np.float32) @ points \
-        / np.sqrt(np.outer(sizes, sizes[chosen]))
+    grams = np.unique(np.concatenate([held[i] for i in chosen]))
+    marks = np.array([np.isin(grams, own, assume_unique=True) for own in held], np.float32)
+    points = marks[chosen].T
+    kernel = marks @ points / np.sqrt(np.outer(sizes, sizes[chosen]))
     values, vectors = np.linalg.eigh(kernel[chosen].astype(np.float64))
     keep = values > 1e-6 * values.max()
     root = vectors[:, keep] / np.sqrt(values[keep])

@@ -52,7 +52,8 @@ def _features(found: list[bytes]) -> np.ndarray:
     for i, text in enumerate(found):
         buckets(text, seen)
         x[i] = seen
-    return x / np.sqrt(np.maximum(x.sum(axis=1, keepdims=True), 1))
+    x /= np.sqrt(np.maximum(x.sum(axis=1, keepdims=True), 1))
+    return x
 
 
 def _posterior(scores: np.ndarray, prior: np.ndarray, sharpness: float) -> np.ndarray:
