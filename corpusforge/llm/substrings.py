@@ -8,7 +8,8 @@ windows and learns which smallest document starts each of them.
 
 Strings that repeat within a task's batch are settled on the spot and only
 their first document travels, so a passage found in a third of all documents
-reaches its bucket once per batch.
+reaches its bucket once per batch. Strings bound for the same task travel as one
+compressed parcel, sorted by bucket, which puts like strings side by side.
 """
 
 from __future__ import annotations
@@ -101,6 +102,29 @@ def repeats(rows: list[tuple[int, int, int, bytes]], size: int) -> list[tuple[in
     return out
 
 
+def parcels(keys: list[int], packed: list[bytes], parts: int) -> dict:
+    """Rows dealt to ``parts`` tasks by key: one compressed Arrow stream for each task that gets any."""
+    part = np.array(keys, np.int64) % parts
+    order = np.lexsort((keys, part))
+    rows = pa.record_batch({"key": pa.array(keys, pa.int64()), "packed": pa.array(packed, pa.binary())}).take(
+        pa.array(order))
+    used, starts = np.unique(part[order], return_index=True)
+    data = []
+    for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(rows)]):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            out.write_batch(rows.slice(a, b - a))
+        data.append(sink.getvalue().to_pybytes())
+    return {"part": used, "parcel": data}
+
+
+def unpack_parcels(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of ``parcels``, one parcel at a time."""
+    for parcel in batch.column(1):
+        for rows in pa.ipc.open_stream(parcel.as_buffer()):
+            yield {"key": rows.column(0), "packed": rows.column(1)}
+
+
 def spans(rows: list[tuple[int, int, int, int]]) -> dict:
     """Columns of SPAN."""
     return dict(zip(("doc_id", "version", "start", "stop"), zip(*rows) if rows else [[]] * 4))
@@ -112,6 +136,8 @@ def repeated_spans(docs: DataFrame, size: int = 13) -> DataFrame:
     Ranges may overlap. ``version`` is the text's CRC-32, which tells apart
     different texts under one doc_id.
     """
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def pack(batch: pa.RecordBatch) -> Iterator[dict]:
         first: dict[bytes, int] = {}
         found = sorted(zip(batch.column(0).to_pylist(), utf8(batch.column(1))))
@@ -125,14 +151,14 @@ def repeated_spans(docs: DataFrame, size: int = 13) -> DataFrame:
                         keys.append(-1 - (doc & 0xFFFFFF))
                         packed = (b + size - 1).to_bytes(4, "little")
                     else:
-                        # Sixteen million buckets; one may serve several minimisers.
-                        keys.append(key & 0xFFFFFF)
+                        # Four billion buckets; one may serve several minimisers.
+                        keys.append(key & 0xFFFFFFFF)
                     out.append(pack_row(doc, version, a, packed))
-            yield {"key": keys, "packed": out}
+            yield parcels(keys, out, parts)
 
-    # Two narrow columns: this shuffle carries about three times the text.
-    dealt = map_rows(texts(docs), "key long, packed binary", pack) \
-        .repartition("key").sortWithinPartitions("key")
+    # This shuffle carries about three times the text, hence the parcels.
+    dealt = map_rows(texts(docs), "part int, parcel binary", pack).repartitionById(parts, "part")
+    dealt = map_rows(dealt, "key long, packed binary", unpack_parcels).sortWithinPartitions("key")
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         held: list[bytes] = []
