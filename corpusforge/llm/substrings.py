@@ -10,6 +10,11 @@ Strings that repeat within a task's batch are settled on the spot and only
 their first document travels, so a passage found in a third of all documents
 reaches its bucket once per batch. Strings bound for the same task travel as one
 compressed parcel, sorted by bucket, which puts like strings side by side.
+
+Where a common passage begins and ends, strings also hold words of their own
+document and none repeats. Minimisers that a sample shows to be frequent
+therefore have no bucket: each of their windows travels alone, to a bucket of
+its own hash.
 """
 
 from __future__ import annotations
@@ -28,6 +33,10 @@ from corpusforge.llm.common import map_rows, stored, texts, utf8
 SPAN = "doc_id long, version long, start long, stop long"
 #: Documents packed at a time; strings repeated within a whole batch are settled together.
 _STEP = 1000
+#: A minimiser with about so many strings is frequent; a bucket expands its strings in memory.
+_FREQUENT = 50_000
+#: Strings of a barely frequent minimiser that the sample is expected to hold.
+_SAMPLED = 50
 
 
 def pack_row(doc: int, version: int, start: int, data: bytes) -> bytes:
@@ -74,6 +83,26 @@ def super_kmers(text: bytes, size: int) -> Iterator[tuple[int, int, int, bytes]]
         yield key, a, b, joined[ends[a - 1] + 1 if a else 0:ends[b + size - 2]]
 
 
+def windows_of(packed: bytes, size: int) -> list[bytes]:
+    """Each run of ``size`` words of a packed string."""
+    ends = [i for i, c in enumerate(packed) if c == 32]
+    starts = [0, *(e + 1 for e in ends)]
+    ends.append(len(packed))
+    return [packed[a:b] for a, b in zip(starts, ends[size - 1:])]
+
+
+def frequent_minimisers(docs: DataFrame, size: int) -> set[int]:
+    """Minimisers with about ``_FREQUENT`` strings or more, judged by a sample of the documents."""
+    rate = min(1.0, _SAMPLED / _FREQUENT)
+
+    def keys(batch: pa.RecordBatch) -> dict:
+        return {"key": [key for text in utf8(batch.column(1)) for key, *_ in super_kmers(text, size)]}
+
+    counts = map_rows(docs.sample(rate, seed=1), "key long", keys).groupBy("key").count()
+    # At most one key for every _FREQUENT strings of the corpus.
+    return {r[0] for r in counts.where(F.col("count") >= rate * _FREQUENT).select("key").collect()}
+
+
 def repeats(rows: list[tuple[int, int, int, bytes]], size: int) -> list[tuple[int, int, int, int]]:
     """Spans (doc_id, version, start, stop) of one bucket covered by windows of earlier documents.
 
@@ -81,11 +110,7 @@ def repeats(rows: list[tuple[int, int, int, bytes]], size: int) -> list[tuple[in
     """
     windows = []
     for doc, version, start, packed in rows:
-        ends = [i for i, c in enumerate(packed) if c == 32]
-        starts = [0, *(e + 1 for e in ends)]
-        ends.append(len(packed))
-        windows += [(packed[a:b], doc, version, start + i)
-                    for i, (a, b) in enumerate(zip(starts, ends[size - 1:]))]
+        windows += [(window, doc, version, start + i) for i, window in enumerate(windows_of(packed, size))]
     windows.sort()
     later, text, first = [], None, 0
     for window, doc, version, at in windows:
@@ -137,6 +162,15 @@ def repeated_spans(docs: DataFrame, size: int = 13) -> DataFrame:
     different texts under one doc_id.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    docs = texts(docs)
+    frequent = frequent_minimisers(docs, size)
+
+    def split(string: tuple, doc: int, first: dict[bytes, int]) -> list[tuple[int, int, int, bytes]]:
+        """The string itself, or its windows if its minimiser is frequent and no earlier document has it."""
+        key, a, _, packed = string
+        if key not in frequent or first.setdefault(packed, doc) < doc:
+            return [string]
+        return [(crc32(w), i, i + 1, w) for i, w in enumerate(windows_of(packed, size), a)]
 
     def pack(batch: pa.RecordBatch) -> Iterator[dict]:
         first: dict[bytes, int] = {}
@@ -145,19 +179,20 @@ def repeated_spans(docs: DataFrame, size: int = 13) -> DataFrame:
             keys, out = [], []
             for doc, text in found[at:at + _STEP]:
                 version = crc32(text)
-                for key, a, b, packed in super_kmers(text, size):
-                    if first.setdefault(packed, doc) < doc:
-                        # Settled here; spread by document, as no bucket needs it.
-                        keys.append(-1 - (doc & 0xFFFFFF))
-                        packed = (b + size - 1).to_bytes(4, "little")
-                    else:
-                        # Four billion buckets; one may serve several minimisers.
-                        keys.append(key & 0xFFFFFFFF)
-                    out.append(pack_row(doc, version, a, packed))
+                for string in super_kmers(text, size):
+                    for key, a, b, packed in split(string, doc, first):
+                        if first.setdefault(packed, doc) < doc:
+                            # Settled here; spread by document, as no bucket needs it.
+                            keys.append(-1 - (doc & 0xFFFFFF))
+                            packed = (b + size - 1).to_bytes(4, "little")
+                        else:
+                            # Four billion buckets; one may serve several minimisers.
+                            keys.append(key & 0xFFFFFFFF)
+                        out.append(pack_row(doc, version, a, packed))
             yield parcels(keys, out, parts)
 
     # This shuffle carries about three times the text, hence the parcels.
-    dealt = map_rows(texts(docs), "part int, parcel binary", pack).repartitionById(parts, "part")
+    dealt = map_rows(docs, "part int, parcel binary", pack).repartitionById(parts, "part")
     dealt = map_rows(dealt, "key long, packed binary", unpack_parcels).sortWithinPartitions("key")
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
