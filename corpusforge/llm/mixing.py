@@ -105,23 +105,27 @@ def memberships(docs: DataFrame, model: DomainModel) -> DataFrame:
     return map_rows(texts(docs), "doc_id long, n_tokens long, p array<double>", rows)
 
 
-def _rates(p: np.ndarray, errors: list[np.ndarray], most: float, pull: float) -> np.ndarray:
-    """Each document's rate after one projected step per entry of ``errors``."""
-    rate = np.full(len(p), most)
+def _rates(p: np.ndarray, errors: list[np.ndarray], room: np.ndarray, pull: float) -> np.ndarray:
+    """Each document's rate after one projected step per entry of ``errors``.
+
+    ``room`` is how far above one a rate may rise for each domain.
+    """
+    rate, limit = np.ones(len(p)), 1 + p @ room
     for error in errors:
-        rate = np.clip(rate - pull * (rate - most) - p @ error, 0, most)
+        rate = np.clip(rate - pull * (rate - 1) - p @ error, 0, limit)
     return rate
 
 
 def fit_rates(docs: DataFrame, model: DomainModel, targets: dict[str, float],
-              most: float = 1.0, pull: float = 0.01, steps: int = 40,
+              most: float = 10.0, pull: float = 0.01, steps: int = 40,
               tolerance: float = 0.002) -> DataFrame:
     """(doc_id, n_tokens, domain, p, rate, copies) of every document.
 
     ``targets`` gives each domain's share of the tokens; a domain it leaves out
-    gets none. The size of the mix is the largest that needs no domain more
-    than ``most`` times. ``rate`` lies between 0 and ``most``; ``copies``
-    rounds it by a hash of doc_id, so that the expected copies equal the rate.
+    gets none. The domain with the largest target stays whole and sets the size
+    of the mix. Only text of domains too scarce for their share has rates above
+    one, ``most`` at most; a domain that needs more falls short. ``copies``
+    rounds ``rate`` by a hash of doc_id, so that the expected copies equal it.
     Steps end once every domain is within ``tolerance`` of the mix, or the
     totals stand still. A document without words has a rate but no weight.
     Repeated rows count each time.
@@ -135,20 +139,24 @@ def fit_rates(docs: DataFrame, model: DomainModel, targets: dict[str, float],
         """Expected tokens of each domain: one row per batch, summed without a keyed shuffle."""
         def rows(batch: pa.RecordBatch) -> dict:
             p = batch.column(1).values.to_numpy().reshape(-1, domains)
-            return {"held": [p.T @ (_rates(p, errors, most, pull) * batch.column(0).to_numpy())]}
+            return {"held": [p.T @ (_rates(p, errors, room, pull) * batch.column(0).to_numpy())]}
         held = map_rows(member.select("n_tokens", "p"), "held array<double>", rows)
         return np.array([x or 0.0 for x in held.agg(*(F.sum(F.col("held")[k]) for k in range(domains))).first()])
 
+    room = np.zeros(domains)
     have = there = totals([])
-    wanted = share > 0
-    size = min((there[wanted] / share[wanted]).tolist())
+    whole = int(share.argmax())
+    size = there[whole] / share[whole]
+    room[share * size > there * (1 + tolerance)] = most - 1
+    room[whole] = 0
+    need = np.minimum(share * size, most * there)
     errors: list[np.ndarray] = []
     for _ in range(steps if size else 0):
-        error = have - share * size
+        error = have - need
         if (np.abs(error) <= tolerance * size).all():
             break
         # Errors in proportion to their domain allow any step length below two.
-        errors.append(1.7 * error / np.maximum(there / most, 1.0))
+        errors.append(1.7 * error / np.maximum(there, 1.0))
         before, have = have, totals(errors)
         if (np.abs(have - before) <= tolerance / 4 * size).all():
             break
@@ -157,7 +165,7 @@ def fit_rates(docs: DataFrame, model: DomainModel, targets: dict[str, float],
         p = batch.column(2).values.to_numpy().reshape(-1, domains)
         return {"doc_id": batch.column(0), "n_tokens": batch.column(1), "p": batch.column(2),
                 "domain": [model.domains[k] for k in p.argmax(axis=1)],
-                "rate": _rates(p, errors, most, pull)}
+                "rate": _rates(p, errors, room, pull)}
 
     uniform = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) / float(1 << 30)
     return map_rows(member, "doc_id long, n_tokens long, domain string, p array<double>, rate double",
