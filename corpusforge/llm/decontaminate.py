@@ -2,7 +2,8 @@
 
 Each benchmark item has a 64-bit SimHash of its weighted word shingles (a
 shingle weighs as often as it occurs). A window as long as the item slides
-over every document word by word. Fingerprints are looked up in a multi-index:
+over every document word by word; a document shorter than the item is one
+window, if it is long enough to reach the similarity. Fingerprints are looked up in a multi-index:
 they are cut into eight blocks, and two fingerprints within the radius agree
 in some block but for radius // 8 bits, so no item within the radius is
 missed. Candidates are verified by exact weighted-shingle similarity.
@@ -99,7 +100,9 @@ class Items:
         by_run: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for size in self.lengths:
             run = min(self.words, size)
-            if len(found) < size:
+            # Shingles of the item and of a window, which a short document fills alone.
+            n, m = size - run + 1, min(size, len(found)) - run + 1
+            if m < least * n or m < 1:
                 break
             if run not in by_run:
                 shingles = shingle_hashes(hashes, run)
@@ -112,22 +115,21 @@ class Items:
             shingles, known = by_run[run]
             if not known[-1]:
                 continue
-            n = size - run + 1
-            starts = np.flatnonzero(known[n:] - known[:-n] >= least * n)
+            starts = np.flatnonzero(known[m:] - known[:-m] >= least * n)
             for at in range(0, len(starts), 4096):
                 part = starts[at:at + 4096]
                 # Only the stretch that these windows cover is fingerprinted.
-                use = np.unique((part[:, None] + np.arange(n)).ravel())
+                use = np.unique((part[:, None] + np.arange(m)).ravel())
                 totals = np.zeros((len(use) + 1, 64), np.int32)
                 np.cumsum(signs(shingles[use]), axis=0, out=totals[1:])
                 first = np.searchsorted(use, part)
-                window, item = self.candidates(pack(totals[first + n] - totals[first]), size)
+                window, item = self.candidates(pack(totals[first + m] - totals[first]), size)
                 for w, i in zip(part[window].tolist(), item.tolist()):
-                    mine, theirs = Counter(shingles[w:w + n].tolist()), self.counts[i]
+                    mine, theirs = Counter(shingles[w:w + m].tolist()), self.counts[i]
                     shared = sum((mine & theirs).values())
-                    alike = shared / (2 * n - shared)
+                    alike = shared / (m + n - shared)
                     if alike >= least and alike > best.get(i, (0,))[0]:
-                        best[i] = alike, w, size
+                        best[i] = alike, w, min(size, len(found))
         return [(self.ids[i], *b) for i, b in sorted(best.items())]
 
 
