@@ -10,6 +10,7 @@ token shards.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corpusforge.llm import decontaminate, language, mixing, queries, simhash
 from corpusforge.llm.common import fold, stored
@@ -17,10 +18,16 @@ from corpusforge.sources.tables import load_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose text has letters of a language; the others are rejected."""
-    found = language.identify(docs, language.learn(docs.where(fold() != queries.HELD_OUT)))
-    rejected = found.where(found.lang_pred == language.UNKNOWN).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """Documents whose text has letters of a language; the others are rejected.
+
+    Without labelled documents no language is known, and any letter will do.
+    """
+    model = language.learn(docs.where(fold() != queries.HELD_OUT))
+    if model is None:
+        rejected = docs.where(~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+    else:
+        rejected = language.identify(docs, model).where(F.col("lang_pred") == language.UNKNOWN)
+    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
