@@ -42,7 +42,7 @@ def choose_terms(found: list[tuple[bytes, bool]], most: int = 1000) -> dict[byte
     usual = sum(label for _, label in found) / max(1, len(found))
     if not 0 < usual < 1:
         return {}
-    tried = [t for t, n in toxic.items() if n >= 3 and len(t) >= min(STEMS)]
+    tried = [t for t, n in toxic.items() if n >= 3]
     strength = {}
     for term in tried:
         n = toxic[term] + clean[term]
