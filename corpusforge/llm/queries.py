@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusforge.llm import (decontaminate, language, licensescan, mixing, secretscan, simhash,
-                             substrings, tokenfiles, toxicity, winnow)
+from corpusforge.llm import (decontaminate, language, licensescan, mixing, secretscan, shards,
+                             simhash, substrings, tokenfiles, toxicity, winnow)
 from corpusforge.llm.common import fold
 from corpusforge.session import new_output_dir
 from corpusforge.sources.tables import load_table
@@ -103,3 +103,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_documents(docs, docs.join(labels, "doc_id")).select(
         "doc_id", (fold() == HELD_OUT).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"), "evidence")
+
+
+#: Shards that all documents are divided into.
+SHARDS = 40
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and place of every document, equal texts together and bytes near equal.
+
+    ``law`` names the balance that holds; ``grown_shard`` is null, as one more
+    shard would move documents between all of them.
+    """
+    placed = shards.assign_shards(load_table(spark, data_dir, "documents"), SHARDS)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
