@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusforge.llm import decontaminate, language, mixing, queries, simhash
-from corpusforge.llm.common import fold, stored
+from corpusforge.llm.common import fold, stored, without
 from corpusforge.sources.tables import load_table
 
 
@@ -27,7 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
         rejected = docs.where(~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
     else:
         rejected = language.identify(docs, model).where(F.col("lang_pred") == language.UNKNOWN)
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, rejected)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

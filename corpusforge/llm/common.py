@@ -36,6 +36,12 @@ def texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame
                        ).where(F.col("doc_id").isNotNull())
 
 
+def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose doc_id is not in ``gone``, columns unchanged whatever their names."""
+    columns = [F.col(f"`{name.replace('`', '``')}`") for name in docs.columns]
+    return docs.join(gone.select("doc_id").distinct(), "doc_id", "left_anti").select(columns)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the cluster's shared work folder and read it back.
 

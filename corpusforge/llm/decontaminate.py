@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusforge.llm.common import PLAIN, map_rows, texts, utf8
+from corpusforge.llm.common import PLAIN, map_rows, texts, utf8, without
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BLOCKS = 8
@@ -168,5 +168,4 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, words: int = 5, le
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Rows of ``docs`` that hold no benchmark passage."""
-    hit = benchmark_passages(docs, benchmark).select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, benchmark_passages(docs, benchmark))

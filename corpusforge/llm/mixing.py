@@ -12,6 +12,7 @@ domain totals reach the driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusforge.llm.common import bounded_sample, map_rows, stored, texts, utf8
+from corpusforge.llm.common import bounded_sample, map_rows, stored, texts, utf8, without
 
 _BITS = 14
 _GRAM = 5
@@ -62,24 +63,45 @@ def _posterior(scores: np.ndarray, prior: np.ndarray, sharpness: float) -> np.nd
     return p / p.sum(axis=1, keepdims=True)
 
 
-def learn(labelled: DataFrame, per_domain: int = 600, ridge: float = 0.1) -> DomainModel:
+def _marks(batch: pa.RecordBatch) -> dict:
+    """Which buckets each text fills, as bits: the same size however long the text."""
+    seen, marks = np.zeros(1 << _BITS, bool), []
+    for text in utf8(batch.column(2)):
+        buckets(text, seen)
+        marks.append(np.packbits(seen).tobytes())
+    return {"doc_id": batch.column(0), "domain": batch.column(1), "marks": marks}
+
+
+def _slices(marks: np.ndarray, step: int = 256) -> Iterator[tuple[slice, np.ndarray]]:
+    """The features that the marks stand for, some columns at a time."""
+    scale = np.sqrt(np.maximum(np.bitwise_count(marks).sum(axis=1, keepdims=True), 1)).astype(np.float32)
+    for at in range(0, marks.shape[1], step):
+        yield slice(8 * at, 8 * (at + step)), np.unpackbits(marks[:, at:at + step], axis=1) / scale
+
+
+def learn(labelled: DataFrame, per_domain: int = 600, ridge: float = 0.1) -> DomainModel | None:
     """Fit rows (doc_id, text, domain), at most ``per_domain`` of each domain.
 
     The domains' shares among all labelled rows are the prior. The sharpness of
     the posterior is the one that makes the left-out predictions likeliest.
+    Rows without text or domain teach nothing; without any other there is no
+    model. 2 KB of each sampled text reach the driver.
     """
     labelled = labelled.where("text IS NOT NULL AND domain IS NOT NULL")
     counts = {r[0]: r[1] for r in labelled.groupBy("domain").count().collect()}
     if not counts:
-        raise ValueError("no labelled document to learn domains from")
-    rows = sorted(map(tuple, bounded_sample(labelled, "domain", per_domain)
-                      .select("doc_id", "domain", "text").collect()))
+        return None
+    sample = bounded_sample(labelled, "domain", per_domain).select("doc_id", "domain", "text")
+    rows = sorted(map(tuple, map_rows(sample, "doc_id long, domain string, marks binary", _marks).collect()))
     domains = sorted(counts)
-    x = _features([r[2].encode() for r in rows])
+    marks = np.frombuffer(b"".join(r[2] for r in rows), np.uint8).reshape(len(rows), -1)
     own = np.array([domains.index(r[1]) for r in rows])
     y = np.eye(len(domains))[own]
     mean = y.mean(axis=0)
-    inverse = np.linalg.inv((x @ x.T).astype(np.float64) + ridge * np.eye(len(rows)))
+    kernel = ridge * np.eye(len(rows))
+    for _, x in _slices(marks):
+        kernel += x @ x.T
+    inverse = np.linalg.inv(kernel)
     dual = inverse @ (y - mean)
     left_out = y - dual / np.diag(inverse)[:, None]
     prior = np.array([counts[d] for d in domains], float)
@@ -90,14 +112,23 @@ def learn(labelled: DataFrame, per_domain: int = 600, ridge: float = 0.1) -> Dom
         p = _posterior(left_out, prior, sharpness)[np.arange(len(own)), own]
         return float((weight * np.log(np.maximum(p, 1e-9))).sum())
 
-    return DomainModel(domains, np.vstack([x.T @ dual, mean]).astype(np.float32), prior,
+    weights = np.empty((1 + (1 << _BITS), len(domains)), np.float32)
+    weights[-1] = mean
+    for columns, x in _slices(marks):
+        weights[columns] = x.T @ dual.astype(np.float32)
+    return DomainModel(domains, weights, prior,
                        max((2.0 ** (i / 2) for i in range(15)), key=likelihood))
 
 
-def memberships(docs: DataFrame, model: DomainModel) -> DataFrame:
-    """(doc_id, n_tokens, p array<double>): words and domain posterior of whole documents."""
+def memberships(docs: DataFrame, model: DomainModel | None) -> DataFrame:
+    """(doc_id, n_tokens, p array<double>): words and domain posterior of whole documents.
+
+    Without a model the posterior is empty.
+    """
     def rows(batch: pa.RecordBatch) -> dict:
         found = utf8(batch.column(1))
+        if model is None:
+            return {"doc_id": batch.column(0), "n_tokens": [len(t.split()) for t in found], "p": [[]] * len(found)}
         scores = np.concatenate([_features(found[i:i + 256]) @ model.weights[:-1]
                                  for i in range(0, len(found), 256)]) + model.weights[-1]
         return {"doc_id": batch.column(0), "n_tokens": [len(t.split()) for t in found],
@@ -116,7 +147,7 @@ def _rates(p: np.ndarray, errors: list[np.ndarray], room: np.ndarray, pull: floa
     return rate
 
 
-def fit_rates(docs: DataFrame, model: DomainModel, targets: dict[str, float],
+def fit_rates(docs: DataFrame, model: DomainModel | None, targets: dict[str, float],
               most: float = 10.0, pull: float = 0.01, steps: int = 40,
               tolerance: float = 0.002) -> DataFrame:
     """(doc_id, n_tokens, domain, p, rate, copies) of every document.
@@ -128,8 +159,13 @@ def fit_rates(docs: DataFrame, model: DomainModel, targets: dict[str, float],
     rounds ``rate`` by a hash of doc_id, so that the expected copies equal it.
     Steps end once every domain is within ``tolerance`` of the mix, or the
     totals stand still. A document without words has a rate but no weight.
-    Repeated rows count each time.
+    Repeated rows count each time. Without a model nothing is known of the
+    domains: each document has rate one and no domain.
     """
+    if model is None:
+        return memberships(docs, None).select(
+            "doc_id", "n_tokens", F.lit(None).cast("string").alias("domain"), "p",
+            F.lit(1.0).alias("rate"), F.lit(1).alias("copies"))
     member = stored(memberships(docs, model), "memberships")
     share = np.array([targets.get(d, 0.0) for d in model.domains], float)
     share = share / share.sum()
@@ -174,5 +210,4 @@ def fit_rates(docs: DataFrame, model: DomainModel, targets: dict[str, float],
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
     """Rows of ``docs`` that the mix takes; no document is taken twice."""
-    left = fit_rates(docs, learn(labelled), targets).where("copies = 0").select("doc_id").distinct()
-    return docs.join(left, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, fit_rates(docs, learn(labelled), targets).where("copies = 0"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusforge.llm.common import map_rows, stored, texts, utf8
+from corpusforge.llm.common import map_rows, stored, texts, utf8, without
 from corpusforge.llm.components import components
 
 SEED = 42
@@ -157,6 +157,4 @@ def near_duplicates(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFra
 
 def drop_near_duplicates(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFrame:
     """Rows of ``docs`` without those whose group holds a smaller doc_id."""
-    later = near_duplicates(docs, words, radius).where("component_id < doc_id") \
-        .select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, near_duplicates(docs, words, radius).where("component_id < doc_id"))
