@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from corpusforge.functions.numbering import dense_number
 from corpusforge.operators.parse import (
-    CORPUS_ORDER, extract_articles, extract_authors, extract_keywords, parse_records,
+    CORPUS_ORDER, article_columns, extract_articles, extract_authors, extract_keywords, parse_records,
 )
 from corpusforge.sources.records import scan_article_records
 
@@ -188,3 +188,22 @@ def check_corpus(corpus: Corpus) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def revised_articles(parsed: DataFrame, default_year: int) -> DataFrame:
+    """(id, field, stored, current) of every field in which an article's newest record differs from its first.
+
+    Year, title, abstract and journal are compared exactly, as text. The two
+    records of an id are combinable aggregates, so an article downloaded very
+    often sends two rows per task.
+    """
+    fields = ["year", "title", "abstract", "journal"]
+    values = parsed.where(F.col("id").isNotNull()).select("version", *CORPUS_ORDER, *article_columns(default_year))
+    texts = F.struct(*[F.col(f).cast("string").alias(f) for f in fields])
+    both = values.groupBy("id").agg(
+        F.min_by(texts, F.struct(*CORPUS_ORDER)).alias("stored"),
+        F.max_by(texts, F.struct("version", *CORPUS_ORDER)).alias("current"))
+    rows = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"stored.{f}").alias("stored"),
+                              F.col(f"current.{f}").alias("current")) for f in fields])
+    return (both.select("id", F.explode(F.filter(rows, lambda r: r["stored"] != r["current"])).alias("r"))
+            .select("id", "r.*"))

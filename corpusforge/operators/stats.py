@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusforge.operators.corpus import Corpus
+from corpusforge.operators.parse import year_expr
 
 
 def author_articles(corpus: Corpus) -> DataFrame:
@@ -68,8 +69,38 @@ def author_year_series(pairs: DataFrame, span: DataFrame, k: int = 10) -> DataFr
     year.
     """
     top = top_authors(author_publication_counts(pairs), k).select("rank", "name")
-    years = span.select(F.explode(F.sequence("first_year", "last_year")).alias("year"))
+    years = F.sequence(span.select("first_year").scalar(), span.select("last_year").scalar())
     counts = (pairs.join(top.select("name"), "name", "left_semi")
               .groupBy("name", "year").agg(F.count(F.lit(1)).alias("publications")))
-    return (top.crossJoin(years).join(counts, ["name", "year"], "left")
+    return (top.withColumn("year", F.explode(years)).join(counts, ["name", "year"], "left")
             .select("rank", "name", "year", F.coalesce("publications", F.lit(0)).alias("publications")))
+
+
+# What an affiliation says after its address, and white space at its ends.
+_MAIL = "(?s)Electronic address:.*"
+_ENDS = r"(?U)^\s+|\s+$"
+
+
+def affiliation_country(affiliation: Column) -> Column:
+    """The country an affiliation names last, in lower case; empty if it names none."""
+    address = F.regexp_replace(F.regexp_replace(affiliation, _MAIL, ""), _ENDS, "")
+    address = F.regexp_replace(address, r"\.\z", "")
+    last = F.when(F.instr(address, ",") > 0, F.substring_index(address, ",", -1)).otherwise("")
+    return F.lower(F.regexp_replace(last, _ENDS, ""))
+
+
+def country_output(parsed: DataFrame, default_year: int) -> DataFrame:
+    """(country, year, articles, international) from the affiliations of parsed records.
+
+    An article counts once for each country it names, and as international if
+    it names more than one. Countries are compared as written, in lower case.
+    """
+    year, _ = year_expr(default_year)
+    authors = F.col("rec.MedlineCitation.Article.AuthorList.Author")
+    named = F.flatten(F.filter(F.transform(authors, lambda a: a["AffiliationInfo"]["Affiliation"]),
+                               lambda places: places.isNotNull()))
+    countries = F.array_distinct(F.transform(F.filter(named, lambda p: p.isNotNull()), affiliation_country))
+    return (parsed.select(year.alias("year"), F.filter(countries, lambda c: c != "").alias("_c"))
+            .select(F.explode("_c").alias("country"), "year", (F.size("_c") > 1).alias("_more"))
+            .groupBy("country", "year").agg(F.count(F.lit(1)).alias("articles"),
+                                            F.count_if("_more").alias("international")))

@@ -21,9 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusforge.functions.tokens import (
-    STOP_WORDS, candidates, is_kept_term, word_tokens, word_tokens_of,
+    CANDIDATE_PATTERN, STOP_WORDS, candidates, is_kept_term, word_tokens, word_tokens_of,
 )
 from corpusforge.operators.stats import top_k
+from corpusforge.session import written
 
 
 def extract_terms(articles: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
@@ -174,3 +175,39 @@ def approx_document_frequency(occurrences: DataFrame, lg_config_k: int = 14) ->
     return (occurrences.groupBy("term")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_config_k))
                  .cast("double").alias("df_estimate")))
+
+
+#: A run of characters that are neither part of a term nor white space.
+_BARRIER = r"[^\p{IsWhite_Space}\p{L}\p{M}\p{N}_]++"
+
+
+def phrase_terms(articles: DataFrame, searches: DataFrame, stop_words=STOP_WORDS,
+                 least: float = 10.83) -> DataFrame:
+    """(phrase, occurrences, score): neighbouring terms that occur together more often than by chance.
+
+    Two kept terms are neighbours with nothing but white space between them.
+    The score is the log-likelihood ratio of the pair against independence; at
+    10.83, chance explains one pair in a thousand. Pairs equal to a text of
+    ``searches`` (search) count, but give no row.
+    """
+    pieces = F.regexp_extract_all(F.coalesce("abstract", F.lit("")), F.lit(f"{CANDIDATE_PATTERN}|{_BARRIER}"), 0)
+    kept = F.transform(pieces, lambda t: F.when(is_kept_term(t, stop_words), t))
+    neighbours = F.filter(F.arrays_zip(F.col("_t").alias("x"), F.slice("_t", 2, F.size("_t")).alias("y")),
+                          lambda p: p["x"].isNotNull() & p["y"].isNotNull())
+    pairs = written(articles.select(kept.alias("_t")).where(F.size("_t") > 1).select(F.explode(neighbours).alias("p"))
+                    .groupBy("p.x", "p.y").agg(F.count(F.lit(1)).alias("a")), "pairs")
+    n = pairs.agg(F.sum("a")).first()[0] or 0
+    table = (pairs.join(pairs.groupBy("x").agg(F.sum("a").alias("b")), "x")
+             .join(pairs.groupBy("y").agg(F.sum("a").alias("c")), "y"))
+    a, b, c = F.col("a"), F.col("b"), F.col("c")
+
+    def cell(seen: Column, row: Column, column: Column) -> Column:
+        expected = row.cast("double") * column / n
+        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
+
+    score = 2 * (cell(a, b, c) + cell(b - a, b, n - c) + cell(c - a, n - b, c) + cell(n - b - c + a, n - b, n - c))
+    exact = "decimal(38,0)"
+    return (table.where(a.cast(exact) * F.lit(n) > b.cast(exact) * c)
+            .select(F.concat_ws(" ", "x", "y").alias("phrase"), a.alias("occurrences"), score.alias("score"))
+            .where(F.col("score") >= least)
+            .join(searches.select(F.col("search").alias("phrase")).distinct(), "phrase", "left_anti"))

@@ -20,10 +20,15 @@ from pyspark.sql import functions as F
 from corpusforge.functions.tokens import STOP_WORDS
 from corpusforge.functions.xmltext import ARTICLE_SCHEMA, SEARCH_SCHEMA
 from corpusforge.operators import batches as bat
+from corpusforge.operators import bursts as bst
+from corpusforge.operators import citations as cit
+from corpusforge.operators import coauthors as coa
 from corpusforge.operators import corpus as cor
 from corpusforge.operators import links as lnk
 from corpusforge.operators import parse as prs
 from corpusforge.operators import search as srch
+from corpusforge.operators import searchindex as idx
+from corpusforge.operators import similar as sim
 from corpusforge.operators import stats as sta
 from corpusforge.operators import tagging as tag
 from corpusforge.operators import terms as trm
@@ -34,13 +39,14 @@ from corpusforge.plans.inputs import (
     load_searchable, main_search,
     normalized_search, requested_ids,
 )
-from corpusforge.session import new_output_dir, settled
+from corpusforge.session import new_output_dir, settled, written
 from corpusforge.sources import records as rec
 from corpusforge.sources.links import read_link_index as parse_link_index
 from corpusforge.sources.links import read_linkouts as parse_linkouts
 from corpusforge.sources.sinks import load_id_set, save_id_set as store_id_set
-from corpusforge.sources.tables import load_table
-from corpusforge.streaming import incremental
+from corpusforge.sources.sinks import has_partitions, write_download_files
+from corpusforge.sources.tables import load_table, table_path
+from corpusforge.streaming import alerts, incremental
 
 # Documented defaults of the queries.
 BATCH_SIZE = 500
@@ -605,3 +611,101 @@ def dated_search(spark: SparkSession, data_dir: str) -> DataFrame:
     dates = load_downloads(spark, data_dir, ARTICLE_SCHEMA).kept
     dated = srch.filter_by_date(prs.history_dates(dates, DATE_TYPE), "2010-01-01", "2020-12-31")
     return srch.dated_search(articles, keywords, searches.withColumnRenamed("search", "search_term"), dated)
+
+
+# --- Raw downloads and revisions -----------------------------------------------
+
+def scan_download_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every article record of the downloads, joined into one file per search and collection."""
+    path = new_output_dir(spark, "downloads")
+    files = write_download_files(load_table(spark, data_dir, "record_batches"), path)
+    if not has_partitions(spark, path, "download"):
+        return spark.createDataFrame([], "search_term string, db string, position bigint, complete boolean, xml string")
+    return (rec.read_download_files(spark, path, keys=("download",)).join(files, "download")
+            .select("search_term", "db", "position", "complete", "xml"))
+
+
+def revised_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields in which the newest record of an article differs from its first one."""
+    return cor.revised_articles(load_downloads(spark, data_dir, ARTICLE_SCHEMA).parsed, DEFAULT_YEAR)
+
+
+# --- Citations -------------------------------------------------------------------
+
+def citation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Influence of every article that cites or is cited."""
+    return cit.citation_ranking(load_links(spark, data_dir))
+
+
+def journal_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-year impact factor of every journal and year."""
+    return cit.journal_impact(settled(_articles(spark, data_dir).select("id", "year", "journal")),
+                              cit.citations(load_links(spark, data_dir)))
+
+
+def author_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles, citations and h-index of every author."""
+    return cit.author_impact(_mentions(spark, data_dir), cit.cited_by(cit.citations(load_links(spark, data_dir))))
+
+
+# --- Authors together --------------------------------------------------------------
+
+def coauthor_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two authors who share an article, with the number of articles they share."""
+    return coa.coauthor_network(_mentions(spark, data_dir))
+
+
+def author_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The articles under each author name, grouped by the person who probably wrote them."""
+    return coa.author_identities(written(_mentions(spark, data_dir).select("article_id", "name", "affiliation"),
+                                         "mentions"))
+
+
+def country_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles per country and year, and how many of them name another country too."""
+    return sta.country_output(load_downloads(spark, data_dir).kept, DEFAULT_YEAR)
+
+
+# --- Words of the corpus -----------------------------------------------------------
+
+def _searches(spark, data_dir):
+    return load_table(spark, data_dir, "record_batches").select(
+        normalized_search(F.col("search_term")).alias("search")).distinct()
+
+
+def _searchable(spark, data_dir):
+    return srch.record_fields(load_downloads(spark, data_dir, SEARCH_SCHEMA).kept, DEFAULT_YEAR).drop("collection")
+
+
+def similar_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 articles with the most similar abstracts for each id of the first uploaded list."""
+    return sim.similar_articles(settled(_articles(spark, data_dir).select("id", "year", "abstract")),
+                                requested_ids(load_id_list(spark, data_dir)))
+
+
+def phrase_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-word terms: neighbours that occur together more often than chance explains."""
+    return trm.phrase_terms(_articles(spark, data_dir), _searches(spark, data_dir), STOP_WORDS)
+
+
+def topic_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of years in which unusually many articles used a term."""
+    articles = settled(_articles(spark, data_dir).select("id", "year", "abstract"))
+    return bst.topic_bursts(trm.term_year_stats(articles, STOP_WORDS), articles)
+
+
+def search_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the word index of the corpus; one row per word, article and field."""
+    return idx.build_search_index(written(_searchable(spark, data_dir), "fields"),
+                                  new_output_dir(spark, "search-index")).drop("places")
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most relevant articles of every stored search, best first."""
+    return idx.ranked_search(written(_searchable(spark, data_dir), "fields"), _searches(spark, data_dir))
+
+
+def search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each arriving article once for every stored search that it matches."""
+    return alerts.search_alerts(spark, table_path(data_dir, "record_batches"), _searches(spark, data_dir),
+                                new_output_dir(spark, "alerts"))

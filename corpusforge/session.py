@@ -94,3 +94,12 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh, not yet existing folder for one run of ``job``."""
     return f"{work_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new folder of the work folder, and read back from there.
+
+    Cuts the lineage like ``settled``, but computes ``df`` a single time.
+    """
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

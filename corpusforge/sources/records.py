@@ -8,7 +8,7 @@ leaves its task and the scan parallelises over bodies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ARTICLE_START = r"<PubmedArticle[\s>/]"
@@ -58,6 +58,36 @@ def scan_article_records(batches: DataFrame, keep: tuple[str, ...] = BATCH_COLUM
     )
 
 
+def read_download_files(spark: SparkSession, path: str, keys: tuple[str, ...] = ()) -> DataFrame:
+    """One row per ``PubmedArticle`` start tag in files of XML documents joined end to end.
+
+    Columns: ``keys`` (partition columns of the folder), ``file``, ``position``
+    (0-based among the file's article records), ``complete`` and ``xml``, the
+    element's exact text. A record without its end tag is incomplete; its xml
+    ends before the next XML declaration or at the end of the file.
+
+    Files are cut at start tags, so a large one is read by many tasks. Each
+    numbers its own records, and what comes before them in the file is added
+    from a table with one row per split: the text is not shuffled.
+    """
+    start = "<PubmedArticle"
+    rows = spark.read.option("lineSep", start).text(path).select(
+        *keys, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("_split"), "value")
+    # What follows a start tag's name; other rows hold a prolog or begin with "Set>".
+    records = (rows.where(F.col("value").rlike(r"^(?:\s[^<>]*+)?/?>"))
+               .withColumn("_n", F.monotonically_increasing_id()))
+    splits = records.groupBy("file", "_split").agg(F.min("_n").alias("_first"), F.count(F.lit(1)).alias("_count"))
+    earlier = Window.partitionBy("file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("file", "_split", (F.coalesce(F.sum("_count").over(earlier), F.lit(0))
+                                              - F.col("_first")).alias("_shift"))
+    complete = F.instr("value", ARTICLE_END) > 0
+    text = F.when(complete, F.concat(F.substring_index("value", ARTICLE_END, 1), F.lit(ARTICLE_END))) \
+        .otherwise(F.substring_index("value", "<?xml", 1))
+    return records.join(F.broadcast(splits), ["file", "_split"]).select(
+        *keys, "file", (F.col("_n") + F.col("_shift")).alias("position"), complete.alias("complete"),
+        F.concat(F.lit(start), text).alias("xml"))
+
+
 def read_record_files(spark: SparkSession, path: str) -> DataFrame:
     """Read raw download files (concatenated XML documents) as batches.
 

@@ -271,6 +271,22 @@ def read_delimited(spark: SparkSession, path: str, schema, sep: str = ",") -> Da
     return spark.read.options(sep=sep, **DELIMITED_OPTIONS).schema(schema).csv(path)
 
 
+def write_download_files(batches: DataFrame, path: str) -> DataFrame:
+    """Join the bodies of each search and collection into one file, in order of arrival.
+
+    Returns (search_term, db, download), where ``download`` names the file's
+    folder below ``path``. Bodies follow each other as they are; one that does
+    not end its last line has it ended. A file is written by one task, which
+    holds one body at a time.
+    """
+    download = F.lower(F.hex(F.xxhash64("search_term", "db")))
+    (batches.withColumn("download", download).repartition("download")
+     .sortWithinPartitions("download", "fetched_at", "batch_id")
+     .select("download", F.regexp_replace("body", r"\n\z", "").alias("value"))
+     .write.mode("errorifexists").partitionBy("download").text(path))
+    return batches.select("search_term", "db", download.alias("download")).distinct()
+
+
 def write_xml_documents(records: DataFrame, path: str, root: str = "PubmedArticleSet") -> None:
     """Write one well-formed XML document per ``batch``.
 

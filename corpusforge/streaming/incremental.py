@@ -15,6 +15,7 @@ rewrite of earlier output.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -37,15 +38,18 @@ def batch_stream(spark: SparkSession, source: str, files_per_trigger: int | None
     ``files_per_trigger`` bounds the files of a micro-batch; by default one
     micro-batch takes all files there are.
     """
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source.rstrip("/"))
-    single = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isFile()
-    reader = spark.readStream.schema(BATCH_SCHEMA).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(BATCH_SCHEMA)
     if files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
-    if single:
-        # A stream watches folders; the filter leaves just this file of its folder.
-        return reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
-    return reader.option("pathGlobFilter", "*.parquet").parquet(source)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source.rstrip("/"))
+    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+    if status.isDirectory():
+        # Every file counts, in folders below too, whatever its name.
+        return reader.option("recursiveFileLookup", "true").parquet(source)
+    # Streams take a folder or a pattern; this pattern fits the one file only.
+    escaped = re.sub(r"([\\{}\[\]*?,])", r"\\\1", path.toString())
+    folder, _, name = escaped.rpartition("/")
+    return reader.parquet(f"{folder}/{{{name}}}")
 
 
 def _append(df: DataFrame, table: str) -> None:

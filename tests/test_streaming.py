@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from corpusforge.streaming import incremental
 from fixtures import F1_BODY_1, F1_BODY_2, f1_batches
@@ -69,3 +70,20 @@ def test_a_repeated_append_changes_nothing(spark, out_dir):
     incremental._ingest_micro_batch(state, 2026)(spark.read.parquet(src + "/a"), 0)
     after = incremental.read_live_corpus(spark, state).corpus.tables().values()
     assert before == [sorted(map(tuple, t.collect())) for t in after]
+
+
+def test_streams_read_exactly_the_given_files(spark, out_dir):
+    row = (1, "t", "articles", dt.datetime(2025, 1, 2, 10), 0, 2, F1_BODY_1)
+    copy = (2, "t", "articles", dt.datetime(2025, 1, 2, 10), 0, 2, F1_BODY_1)
+    for name, held in (("table", row), ("table/below", copy)):
+        drop_file(spark, out_dir, name + "-made", [held])
+        part = next(Path(out_dir, name + "-made").glob("*.parquet"))
+        Path(out_dir, name).mkdir(exist_ok=True)
+        # A part file may have any name, and a folder below may hold another of the same name.
+        Path(out_dir, name, "part [1]").write_bytes(part.read_bytes())
+
+    def received(source, state):
+        return [r.batches for r in incremental.arrivals_by_day(spark, source, f"{out_dir}/{state}").collect()]
+
+    assert received(f"{out_dir}/table", "a") == [2]
+    assert received(f"{out_dir}/table/part [1]", "b") == [1]
