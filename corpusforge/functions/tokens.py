@@ -37,6 +37,17 @@ def word_tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN_PATTERN), 0)
 
 
+def distinct_sorted(words: Column) -> Column:
+    """The different elements of an ascending array of strings.
+
+    ``array_distinct`` compares each string with all others, which takes very
+    long for a long text; here each is compared with the one before it.
+    """
+    pairs = F.arrays_zip(words.alias("word"), F.concat(F.array(F.lit(None).cast("string")), words).alias("before"))
+    new = F.filter(pairs, lambda p: p["word"].isNotNull() & ~p["word"].eqNullSafe(p["before"]))
+    return F.transform(new, lambda p: p["word"])
+
+
 def is_kept_term(term: Column, stop_words=STOP_WORDS, min_length: int = 3,
                  exclude: Column | None = None) -> Column:
     """True for terms of at least ``min_length`` letters a-z, not stop words."""

@@ -160,7 +160,8 @@ def index_lines(links: DataFrame, keep_empty: bool = False) -> DataFrame:
                       .withColumn("_l", F.coalesce("_l", F.array().cast(per_source.schema["_l"].dataType))))
     scored = (links.groupBy("link_name")
               .agg(F.max(F.col("score").isNotNull()).alias("_scored")))
-    out = per_source.join(scored, "link_name")
+    # One row per relation: a relation may hold a third of all links, so they stay where they are.
+    out = per_source.join(F.broadcast(scored), "link_name")
     prefix = F.concat(F.col("from_id").cast("string"), F.lit(":"))
     line = F.concat(prefix, F.array_join(F.transform("_l", lambda s: s["to_id"].cast("string")), ","))
     scores = F.concat(prefix, F.array_join(

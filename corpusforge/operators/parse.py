@@ -23,6 +23,11 @@ _CIT = "rec.MedlineCitation"
 _ART = "rec.MedlineCitation.Article"
 
 
+def record_id(xml: Column) -> Column:
+    """A record's own PMID, its first; read from the raw text, so the XML parser need not run."""
+    return F.regexp_extract(F.regexp_extract(xml, PMID_PATTERN, 0), PMID_PATTERN, 1).try_cast("bigint")
+
+
 def parse_records(records: DataFrame, schema: str = RECORD_SCHEMA) -> DataFrame:
     """Complete records with ``rec`` (the parsed struct) and ``id``.
 
@@ -37,7 +42,7 @@ def parse_records(records: DataFrame, schema: str = RECORD_SCHEMA) -> DataFrame:
     first_pmid = F.regexp_extract(F.col("xml"), PMID_PATTERN, 0)
     return (
         records.where(F.col("complete"))
-        .withColumn("id", F.regexp_extract(first_pmid, PMID_PATTERN, 1).try_cast("bigint"))
+        .withColumn("id", record_id(F.col("xml")))
         .withColumn("version", F.coalesce(
             F.regexp_extract(F.regexp_extract(first_pmid, PMID_TAG, 0), r'Version="\s*([0-9]+)', 1)
             .try_cast("int"), F.lit(1)))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusforge.functions.tokens import word_tokens
+from corpusforge.session import written
 
 FIELD_SEP = " | "
 
@@ -184,19 +185,13 @@ def articles_by_search(articles: DataFrame, keywords: DataFrame, searches,
     toks = word_tokens(F.lower(F.col(name)))
     phrases = (searches.select(name, toks.alias("_toks")).where(F.size("_toks") > 0).distinct()
                .select(name, F.col("_toks")[0].alias("_word"), _spaced(F.col("_toks")).alias("_phrase")))
-    kw = (keywords.groupBy("article_id").agg(F.collect_list("keyword").alias("_kws"))
-          .withColumnRenamed("article_id", "id"))
-    fields = F.concat(
-        F.array(word_tokens(F.lower(F.col("title"))), word_tokens(F.lower(F.col("abstract")))),
-        F.transform(F.coalesce(F.col("_kws"), F.array().cast("array<string>")),
-                    lambda k: word_tokens(F.lower(k))))
-    tokens = articles.join(kw, "id", "left").withColumn(
-        "_fields", F.filter(fields, lambda f: f.isNotNull()))
-    words = tokens.select("id", F.explode(F.array_distinct(F.flatten("_fields"))).alias("_word"))
-    pairs = words.join(phrases, "_word").select("id", name, "_phrase")
-    return (pairs.join(tokens, "id")
-            .where(F.exists("_fields", lambda f: _spaced(f).contains(F.col("_phrase"))))
-            .select("id", name, *[c for c in articles.columns if c != "id"]))
+    # Cut into words once: the words are matched first, then the text around them.
+    docs = written(article_documents(articles, keywords), "search-documents")
+    words = docs.select("id", F.explode(F.split("doc", " ")).alias("_word"))
+    # Written, so that its size is known: a few searches must not draw all articles into their task.
+    hits = written(words.join(phrases, "_word").select("id", name, "_phrase").distinct().join(docs, "id")
+                   .where(F.contains("doc", F.col("_phrase"))).select("id", name), "search-hits")
+    return articles.join(hits, "id").select("id", name, *[c for c in articles.columns if c != "id"])
 
 
 def _spaced(tokens: Column) -> Column:

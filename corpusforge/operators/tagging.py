@@ -24,7 +24,7 @@ from corpusforge.operators.stats import top_k
 from corpusforge.operators.terms import (
     corpus_terms, rarity_scores, tfidf_scores,
 )
-from corpusforge.session import settled
+from corpusforge.session import settled, written
 
 MAX_SUFFIX = 5
 MIN_SUPPORT = 2
@@ -106,7 +106,9 @@ def noun_term_rankings(articles: DataFrame, lexicon: DataFrame | None = None,
     given and otherwise by the lexicon-trained tagger; V counts only those,
     so the TF-IDF is the corpus formula applied to the noun vocabulary.
     """
-    stats = corpus_terms(articles, stop_words)
+    # The abstracts are counted and read for terms, and the terms are used twice.
+    articles = written(articles.select("id", "abstract"), "abstracts")
+    stats = written(corpus_terms(articles, stop_words), "terms")
     tags = tag_with(stats, tagger) if tagger is not None else tag_terms(stats.select("term"), lexicon)
     nouns = tags.where(F.col("tag").isin(*NOUN_TAGS)).select("term")
     if tagger is None:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusforge.functions.tokens import (
-    CANDIDATE_PATTERN, STOP_WORDS, candidates, is_kept_term, word_tokens, word_tokens_of,
+    CANDIDATE_PATTERN, KEPT_TERM_PATTERN, STOP_WORDS, candidates, distinct_sorted, is_kept_term, word_tokens,
 )
 from corpusforge.operators.stats import top_k
 from corpusforge.session import written
@@ -62,8 +62,9 @@ def term_occurrences(articles: DataFrame, counts: DataFrame) -> DataFrame:
     An equi-join on the term instead of one regex per (abstract, term):
     linear in the number of tokens.
     """
-    toks = articles.select("id", "year", F.explode(F.array_distinct(
-        F.filter(word_tokens(F.col("abstract")), lambda t: t.rlike("^[a-z]{3,}$")))).alias("term"))
+    toks = (articles.select("id", "year", F.sort_array(word_tokens(F.col("abstract"))).alias("_words"))
+            .select("id", "year", F.explode(distinct_sorted(F.col("_words"))).alias("term"))
+            .where(F.col("term").rlike(KEPT_TERM_PATTERN)))
     return toks.join(counts.select("term"), "term", "left_semi").select("id", "year", "term")
 
 
@@ -86,20 +87,21 @@ def term_year_stats(articles: DataFrame, stop_words=STOP_WORDS,
     abstracts hold no kept term.
     """
     year = ["year"] if per_year else []
-    cands = F.col("_cands")
-    kept = F.filter(cands, lambda c: is_kept_term(c, stop_words, exclude=exclude))
-    toks = F.array_distinct(F.filter(word_tokens_of(cands),
-                                     lambda t: is_kept_term(t, stop_words, exclude=exclude)))
-    units = F.concat(
-        F.transform(kept, lambda t: F.struct(t.alias("term"), F.lit(1).alias("c"), F.lit(0).alias("d"))),
-        F.transform(toks, lambda t: F.struct(t.alias("term"), F.lit(0).alias("c"), F.lit(1).alias("d"))),
-    )
+
+    def unit(term: Column, c: int, d: int) -> Column:
+        return F.struct(term.alias("term"), F.lit(c).alias("c"), F.lit(d).alias("d"))
+
+    units = F.concat(F.transform(candidates(F.col("abstract")), lambda t: unit(t, 1, 0)),
+                     F.transform(distinct_sorted(F.col("_words")), lambda t: unit(t, 0, 1)))
     if mark_articles:
-        units = F.concat(units, F.array(F.struct(
-            F.lit(None).cast("string").alias("term"), F.lit(0).alias("c"), F.lit(0).alias("d"))))
+        units = F.concat(units, F.array(unit(F.lit(None).cast("string"), 0, 0)))
+    without = [] if exclude is None else [exclude.alias("_exclude")]
+    # Terms are tested after they are rows, where the test is compiled.
+    kept = is_kept_term(F.col("u.term"), stop_words, exclude=F.col("_exclude") if without else None)
     return (
-        articles.select(*by, *year, candidates(F.col("abstract")).alias("_cands"))
-        .select(*by, *year, F.explode(units).alias("u"))
+        articles.select(*by, *year, *without, "abstract", F.sort_array(word_tokens(F.col("abstract"))).alias("_words"))
+        .select(*by, *year, *[c for c in ("_exclude",) if without], F.explode(units).alias("u"))
+        .where(F.col("u.term").isNull() | kept)
         .groupBy(*by, *year, F.col("u.term").alias("term"))
         .agg(F.sum("u.c").cast("bigint").alias("cf"), F.sum("u.d").cast("bigint").alias("df"))
     )
@@ -164,7 +166,7 @@ def top_rare_terms(scores: DataFrame, k: int = 25) -> DataFrame:
     return top_k(scores, [F.desc("rarity"), F.asc("term")], k).select("rank", "term", "rarity")
 
 
-def approx_document_frequency(occurrences: DataFrame, lg_config_k: int = 14) -> DataFrame:
+def approx_document_frequency(articles: DataFrame, stop_words=STOP_WORDS, lg_config_k: int = 14) -> DataFrame:
     """Estimated df per term from mergeable HyperLogLog sketches of article ids.
 
     Each task builds one sketch per term and only sketches cross the
@@ -172,9 +174,15 @@ def approx_document_frequency(occurrences: DataFrame, lg_config_k: int = 14) ->
     to 2^lg_config_k registers (about 0.8% relative error at 14) when it is
     common, so small counts come out exact and large ones stay close.
     """
-    return (occurrences.groupBy("term")
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_config_k))
-                 .cast("double").alias("df_estimate")))
+    units = F.concat(
+        F.transform(candidates(F.col("abstract")),
+                    lambda t: F.struct(t.alias("term"), F.lit(None).cast("bigint").alias("id"))),
+        F.transform(word_tokens(F.col("abstract")), lambda t: F.struct(t.alias("term"), F.col("id").alias("id"))))
+    # A term counts if it stands alone somewhere, and then wherever it is part of a hyphenated word too.
+    return (articles.select(F.explode(units).alias("u")).where(is_kept_term(F.col("u.term"), stop_words))
+            .groupBy("u.term").agg(F.max(F.col("u.id").isNull()).alias("_alone"),
+                                   F.hll_sketch_agg("u.id", lg_config_k).alias("_s"))
+            .where("_alone").select("term", F.hll_sketch_estimate("_s").cast("double").alias("df_estimate")))
 
 
 #: A run of characters that are neither part of a term nor white space.

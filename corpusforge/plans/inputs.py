@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from corpusforge.functions.xmltext import ARTICLE_SCHEMA, RECORD_SCHEMA, SEARCH_SCHEMA
 from corpusforge.operators.corpus import ARTICLE_COLUMNS, Corpus, build_corpus, keep_first_records
-from corpusforge.operators.corpus import build_keywords
-from corpusforge.operators.parse import extract_articles, extract_keywords, parse_records
+from corpusforge.operators.parse import article_columns, extract_articles, keyword_array, parse_records
+from corpusforge.session import written
 from corpusforge.sources.idlists import read_id_list, valid_ids
 from corpusforge.sources.links import read_link_sets
-from corpusforge.sources.records import scan_article_records
+from corpusforge.sources.records import scan_article_records, spread_bodies
 from corpusforge.sources.tables import load_table
 
 # Year given to records without a usable publication date.
@@ -42,14 +42,11 @@ def load_downloads(spark: SparkSession, data_dir: str, schema: str = RECORD_SCHE
                    spread: int | None = None) -> Downloads:
     """Record stages of ``data_dir``; ``schema`` names the fields parsed.
 
-    A body holds hundreds of records. ``spread`` deals the bodies over that
-    many tasks before they are parsed, for a table of few but large splits;
-    by default each split is parsed where it is read.
+    ``spread`` is the number of tasks that parse them; by default a table with
+    few splits is spread over all cores (``spread_bodies``).
     """
     batches = load_table(spark, data_dir, "record_batches")
-    if spread is not None:
-        batches = batches.repartition(int(spread))
-    records = scan_article_records(batches)
+    records = scan_article_records(spread_bodies(batches, spread))
     parsed = parse_records(records, schema)
     return Downloads(batches, records, parsed, keep_first_records(parsed))
 
@@ -63,17 +60,18 @@ def load_articles(spark: SparkSession, data_dir: str, default_year: int = DEFAUL
 
 def load_corpus(spark: SparkSession, data_dir: str,
                 default_year: int = DEFAULT_YEAR) -> tuple[Downloads, Corpus]:
-    """The downloads and the four corpus tables built from their kept records."""
+    """The downloads and the four corpus tables, built from their kept records, parsed once."""
     dl = load_downloads(spark, data_dir)
-    return dl, build_corpus(dl.kept, default_year)
+    return dl, build_corpus(written(dl.kept.drop("xml"), "records"), default_year)
 
 
 def load_searchable(spark: SparkSession, data_dir: str,
                     default_year: int = DEFAULT_YEAR) -> tuple[Downloads, DataFrame, DataFrame]:
-    """Downloads, articles and keywords, parsing only what a search reads."""
+    """Downloads, articles and keywords, parsing only what a search reads, and only once."""
     dl = load_downloads(spark, data_dir, SEARCH_SCHEMA)
-    articles = extract_articles(dl.kept, default_year).select(*ARTICLE_COLUMNS)
-    return dl, articles, build_keywords(extract_keywords(dl.kept))
+    fields = written(dl.kept.select(*article_columns(default_year), keyword_array().alias("keywords")), "fields")
+    return dl, fields.select(*ARTICLE_COLUMNS), fields.select(
+        F.col("id").alias("article_id"), F.explode("keywords").alias("keyword"))
 
 
 def load_links(spark: SparkSession, data_dir: str) -> DataFrame:

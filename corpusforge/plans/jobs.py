@@ -21,6 +21,7 @@ from corpusforge.operators.corpus import (
     Corpus, build_corpus, check_corpus, keep_first_records, keep_newest_records, repeated_records,
 )
 from corpusforge.operators.links import index_lines, latest_lists, linkouts_for_ids
+from corpusforge.operators.parse import record_id
 from corpusforge.operators.search import search_articles
 from corpusforge.operators.stats import (
     author_articles, author_publication_counts, publications_per_year, top_authors,
@@ -30,7 +31,7 @@ from corpusforge.operators.terms import (
 )
 from corpusforge.operators.trends import topic_trends_ranked
 from corpusforge.plans.inputs import DEFAULT_YEAR, Downloads
-from corpusforge.session import settled
+from corpusforge.session import settled, written
 from corpusforge.sources.sinks import (
     TABLE_COLUMNS, has_partitions, path_exists, read_corpus, read_delimited, save_id_set,
     table_sizes,
@@ -52,9 +53,9 @@ class IngestResult:
     check: DataFrame        # check_corpus of the stored corpus
 
 
-def corrupt_records(dl: Downloads) -> DataFrame:
-    """Records cut off before their end tag: (batch_id, position, fetched_at)."""
-    return dl.records.where(~F.col("complete")).select("batch_id", "position", "fetched_at")
+def record_keys(dl: Downloads) -> DataFrame:
+    """(id, batch_id, position, fetched_at, complete) of every record, without parsing it."""
+    return dl.records.select(record_id(F.col("xml")).alias("id"), "batch_id", "position", "fetched_at", "complete")
 
 
 def ingest_corpus(dl: Downloads, location: str, default_year: int = DEFAULT_YEAR,
@@ -82,10 +83,14 @@ def ingest_corpus(dl: Downloads, location: str, default_year: int = DEFAULT_YEAR
             path_exists(spark, f"{base}/{t}") for t in TABLE_COLUMNS):
         raise FileExistsError(f"a corpus already exists at {base}")
     stage = f"{base}/_staging-{uuid.uuid4().hex}"
-    corrupt, repeats = corrupt_records(dl), repeated_records(dl.parsed)
     try:
-        kept.drop("xml").write.mode("errorifexists").parquet(stage)
-        corpus = build_corpus(spark.read.parquet(stage), default_year, section_sep)
+        # One short row per record: both reports come from it, not from the downloads.
+        record_keys(dl).write.parquet(f"{stage}/keys")
+        keys = spark.read.parquet(f"{stage}/keys")
+        corrupt = keys.where("NOT complete").select("batch_id", "position", "fetched_at")
+        repeats = repeated_records(keys.where("complete"))
+        kept.drop("xml").write.parquet(f"{stage}/records")
+        corpus = build_corpus(spark.read.parquet(f"{stage}/records"), default_year, section_sep)
         check = settled(check_corpus(corpus))
         write_corpus(corpus, base, mode, check=check)
         corrupt.write.mode(mode).parquet(f"{base}/_reports/corrupt_records")
@@ -134,6 +139,7 @@ def term_rankings(articles: DataFrame, stop_words: Sequence[str] = STOP_WORDS,
 
     Both lists come from one (term, cf, df) table, computed once.
     """
+    articles = written(articles.select("id", "abstract"), "abstracts")
     stats = settled(corpus_terms(articles, stop_words))
     tfidf = top_tfidf_terms(tfidf_scores(stats, articles), k)
     rare = top_rare_terms(rarity_scores(stats), k)
@@ -246,7 +252,7 @@ def merge_article_batches(dl: Downloads, location: str, size: int = 500) -> tupl
     docs = numbered.join(merged.select(*key, "xml"), key).select(((F.col("n") - 1) / int(size)).cast("int").alias("batch"),
                            (F.col("n") - 1).alias("place"), "xml")
     write_xml_documents(docs, f"{base}/documents")
-    incomplete = corrupt_records(dl).select("batch_id", "position")
+    incomplete = dl.records.where("NOT complete").select("batch_id", "position")
     incomplete.write.mode("errorifexists").parquet(f"{base}/_reports/incomplete_records")
     return merged.select("batch_id", "position", "xml"), incomplete
 
@@ -260,7 +266,8 @@ def link_index_build(links: DataFrame, location: str, keep_empty: bool = False)
     """
     base = location.rstrip("/")
     # The newest response of a source counts even if a self hit is all it holds.
-    write_link_index(index_lines(latest_lists(links), keep_empty), base)
+    newest = written(latest_lists(written(links, "links")), "newest-links")
+    write_link_index(written(index_lines(newest, keep_empty), "index-lines"), base)
     spark = links.sparkSession
     out_schema = "link_name string, from_id bigint, targets string, scores string"
     if not has_partitions(spark, f"{base}/index", "link_name"):

@@ -265,7 +265,7 @@ def document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated document frequency of every kept term from mergeable sketches."""
-    return trm.approx_document_frequency(_occurrences(_articles(spark, data_dir)))
+    return trm.approx_document_frequency(_articles(spark, data_dir), STOP_WORDS)
 
 
 def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

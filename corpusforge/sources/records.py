@@ -58,6 +58,20 @@ def scan_article_records(batches: DataFrame, keep: tuple[str, ...] = BATCH_COLUM
     )
 
 
+def spread_bodies(batches: DataFrame, tasks: int | None = None) -> DataFrame:
+    """``batches`` dealt over enough tasks to parse them on every core.
+
+    A body holds hundreds of records, and parsing them is most of the work. A
+    table with a split for every core stays where it is; one stored in fewer
+    pieces would leave cores idle, so its bodies are dealt out first. ``tasks``
+    sets their number in any case.
+    """
+    cores = batches.sparkSession.sparkContext.defaultParallelism
+    if tasks is None and batches.rdd.getNumPartitions() >= cores:
+        return batches
+    return batches.repartition(int(tasks or 4 * cores), "batch_id")
+
+
 def read_download_files(spark: SparkSession, path: str, keys: tuple[str, ...] = ()) -> DataFrame:
     """One row per ``PubmedArticle`` start tag in files of XML documents joined end to end.
 

@@ -17,7 +17,7 @@ from corpusforge.functions.tokens import word_tokens
 from corpusforge.functions.xmltext import SEARCH_SCHEMA
 from corpusforge.operators.parse import article_columns, keyword_array, parse_records
 from corpusforge.operators.search import search_document
-from corpusforge.sources.records import scan_article_records
+from corpusforge.sources.records import scan_article_records, spread_bodies
 from corpusforge.streaming.incremental import _append, _read, _run, batch_stream
 
 ALERT_LOG = "search string, id bigint"
@@ -34,8 +34,8 @@ def matching_searches(records: DataFrame, searches: DataFrame) -> DataFrame:
                .select("search", F.col("_t")[0].alias("_word"),
                        F.concat(F.lit(" "), F.array_join("_t", " "), F.lit(" ")).alias("_phrase")))
     key = ["batch_id", "position"]
-    words = records.select(*key, F.explode(F.array_distinct(F.split("doc", " "))).alias("_word"))
-    return (words.join(phrases, "_word").select(*key, "search", "_phrase").join(records, key)
+    words = records.select(*key, F.explode(F.split("doc", " ")).alias("_word"))
+    return (words.join(phrases, "_word").select(*key, "search", "_phrase").distinct().join(records, key)
             .where(F.contains("doc", F.col("_phrase"))).select("search", "id").distinct())
 
 
@@ -49,7 +49,7 @@ def search_alerts(spark: SparkSession, source: str, searches: DataFrame, locatio
     base = location.rstrip("/")
 
     def handle(batch: DataFrame, micro_batch: int) -> None:
-        parsed = parse_records(scan_article_records(batch), SEARCH_SCHEMA).where(F.col("id").isNotNull())
+        parsed = parse_records(scan_article_records(spread_bodies(batch)), SEARCH_SCHEMA).where(F.col("id").isNotNull())
         # The year is not searched, any default will do.
         fields = parsed.select("batch_id", "position", *article_columns(0), keyword_array().alias("keywords"))
         records = (fields.select("batch_id", "position", "id", search_document(

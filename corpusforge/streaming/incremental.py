@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from corpusforge.functions.numbering import dense_number
 from corpusforge.operators.corpus import Corpus, author_mentions
 from corpusforge.operators.parse import article_columns, extract_authors, extract_keywords, parse_records
-from corpusforge.sources.records import scan_article_records
+from corpusforge.sources.records import scan_article_records, spread_bodies
 
 BATCH_SCHEMA = ("batch_id bigint, search_term string, db string, fetched_at timestamp, "
                 "retstart int, retmax int, body string")
@@ -96,7 +96,7 @@ def _ingest_micro_batch(base: str, default_year: int):
             .select("article_id", name, *REC_KEY)
 
     def handle(batch: DataFrame, micro_batch: int) -> None:
-        records = scan_article_records(batch)
+        records = scan_article_records(spread_bodies(batch))
         # The micro-batch is parsed once for its tables, then released.
         parsed = (parse_records(records).where(F.col("id").isNotNull()).drop("xml")
                   .persist(StorageLevel.MEMORY_AND_DISK))

@@ -73,19 +73,18 @@ def test_link_index_lines(spark, sf_mid):
     rows = queries.read_link_sets(spark, sf_mid).collect()
     fetched = {r["response_id"]: r["fetched_at"] for r in
                pq.read_table(f"{sf_mid}/link_sets.parquet").to_pylist()}
+    latest = {}
+    for r in rows:
+        key, seen = (r.link_name, r.from_id), (fetched[r.response_id], r.response_id)
+        latest[key] = max(latest.get(key, seen), seen)
+    # The newest response of a source counts, even where a self hit is all it holds.
     lists = collections.defaultdict(list)
     for r in rows:
-        if r.from_db == r.to_db and r.pos == 0:
-            continue
-        lists[(r.link_name, r.from_id, fetched[r.response_id], r.response_id)].append(
-            (r.set_pos, r.pos, r.to_id, r.score))
-    latest = {}
-    for (name, src, at, resp), items in lists.items():
-        if (name, src) not in latest or (at, resp) > latest[(name, src)][0]:
-            latest[(name, src)] = ((at, resp), sorted(items))
+        if latest[r.link_name, r.from_id][1] == r.response_id and not (r.from_db == r.to_db and r.pos == 0):
+            lists[r.link_name, r.from_id].append((r.set_pos, r.pos, r.to_id, r.score))
     scored = {r.link_name for r in rows if r.score is not None}
     want = sorted((name, src, ",".join(str(i[2]) for i in items),
                    ",".join("" if i[3] is None else str(i[3]) for i in items) if name in scored else None)
-                  for (name, src), (_, items) in latest.items())
+                  for (name, src), items in ((key, sorted(own)) for key, own in lists.items()))
     got = sorted(tuple(r) for r in queries.link_index_build(spark, sf_mid).collect())
     assert got == want
