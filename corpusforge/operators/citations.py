@@ -54,7 +54,9 @@ def citation_ranking(links: DataFrame, damping: float = 0.85, tolerance: float =
     n = nodes.count()
     if n == 0:
         return nodes.select("id", "cited_by", F.lit(0.0).alias("score"))
-    spread = pairs.select(F.col("citing").alias("id"), "cited").repartition("id").persist(StorageLevel.DISK_ONLY)
+    # They are joined many times over: no more tasks than there is work for.
+    tasks = min(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 + pairs.count() // 500_000)
+    spread = pairs.select(F.col("citing").alias("id"), "cited").repartition(tasks, "id").persist(StorageLevel.DISK_ONLY)
     held, total, idle = nodes.withColumn("score", F.lit(1.0 / n)), 1.0, nodes.where("cites IS NULL").count() / n
     try:
         for _ in range(max_rounds):

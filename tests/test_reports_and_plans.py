@@ -8,6 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from corpusforge.operators import tagging
+from corpusforge.operators.search import dated_search
 from corpusforge.plans import queries
 from corpusforge.plans.inputs import load_downloads
 
@@ -69,3 +70,13 @@ def test_a_word_with_several_tags_counts_as_a_noun(spark):
     lexicon = spark.createDataFrame([("fast", "JJ"), ("fast", "NN"), ("runs", "VB"), ("none", "VB")],
                                     "term string, tag string")
     assert {r["term"] for r in tagging.noun_term_rankings(arts, lexicon).collect()} == {"fast"}
+
+
+def test_dated_search_finds_what_a_plain_search_finds(spark):
+    articles = spark.createDataFrame([(1, "Zinc in bone", "x"), (2, "", "The bone. Zinc"), (3, "other", None), (4, "zinc", "")],
+                                     "id long, title string, abstract string")
+    keywords = spark.createDataFrame([(3, "Zinc in"), (3, "bone")], "article_id long, keyword string")
+    searches = spark.createDataFrame([("zinc in",), ("BONE",), ("in bone zinc",), ("?",)], "search_term string")
+    dates = spark.createDataFrame([(1, "2020-01-01"), (2, "2020-01-02"), (3, "2020-01-03")], "id long, date string")
+    got = {(r["search"], r["id"]) for r in dated_search(articles, keywords, searches, dates).collect()}
+    assert got == {("zinc in", 1), ("zinc in", 3), ("BONE", 1), ("BONE", 2), ("BONE", 3)}
