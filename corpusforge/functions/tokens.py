@@ -2,8 +2,7 @@
 
 ``W`` is a letter, mark, digit or underscore. A candidate term is a maximal
 run ``W+(-W+)*`` (hyphenated words stay whole); a word token is a maximal
-run ``W+``. Splitting a candidate on ``-`` yields exactly its word tokens,
-so one regex pass serves both. Quantifiers are possessive so a pathological
+run ``W+``. Quantifiers are possessive so a pathological
 token (thousands of hyphens) cannot blow the JVM stack.
 """
 
@@ -27,11 +26,6 @@ def candidates(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(CANDIDATE_PATTERN), 0)
 
 
-def word_tokens_of(cands: Column) -> Column:
-    """Array of word tokens, from an array of candidates."""
-    return F.flatten(F.transform(cands, lambda c: F.split(c, "-")))
-
-
 def word_tokens(text: Column) -> Column:
     """Array of word tokens of ``text`` in order, case kept."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN_PATTERN), 0)
