@@ -4,9 +4,11 @@ Each benchmark item has a 64-bit SimHash of its weighted word shingles (a
 shingle weighs as often as it occurs). A window as long as the item slides
 over every document word by word; a document shorter than the item is one
 window, if it is long enough to reach the similarity. Fingerprints are looked up in a multi-index:
-they are cut into eight blocks, and two fingerprints within the radius agree
-in some block but for radius // 8 bits, so no item within the radius is
-missed. Candidates are verified by exact weighted-shingle similarity.
+they are cut into four blocks of 16 bits, and two fingerprints within the
+radius agree in some block but for radius // 4 bits. Each block has tables
+that list items under every value half that close to theirs, and a window looks
+up every value half that close to its own: the two meet, so no item within the
+radius is missed. Candidates are verified by exact weighted-shingle similarity.
 
 Windows that hold too few words of any item's shingles to reach the similarity
 are passed over before fingerprinting: the bound is exact and loses nothing.
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from corpusforge.llm.common import PLAIN, map_rows, texts, utf8, without
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_BLOCKS = 8
+_BLOCKS = 4
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -33,8 +35,9 @@ def words_of(text: bytes) -> list[bytes]:
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
-    """A 64-bit hash per word, which holds within one process only."""
-    return np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
+    """The XXH64 hash of each word."""
+    from xxhash import xxh64_intdigest as digest
+    return np.fromiter(map(digest, words), np.uint64, len(words))
 
 
 def shingle_hashes(words: np.ndarray, n: int) -> np.ndarray:
@@ -59,6 +62,29 @@ def pack(totals: np.ndarray) -> np.ndarray:
     return np.packbits(totals > 0, axis=1, bitorder="little").view("<u8").ravel()
 
 
+def most_shared(shingles: np.ndarray, starts: np.ndarray, size: int, item: Counter) -> tuple[int, int]:
+    """(shared shingles, start) of the first of the best windows of ``size`` shingles.
+
+    ``starts`` ascend. A window takes over what it has in common with the one
+    before, so many windows of a long item cost one pass.
+    """
+    low = int(starts[0])
+    values = shingles[low:int(starts[-1]) + size].tolist()
+    free, shared, begin, end, best = Counter(item), 0, 0, 0, (0, 0)
+    for start in (starts - low).tolist():
+        for value in values[begin:min(start, end)]:
+            if value in item:
+                free[value] += 1
+                shared -= free[value] > 0
+        for value in values[max(start, end):start + size]:
+            if value in item:
+                shared += free[value] > 0
+                free[value] -= 1
+        begin, end = start, start + size
+        best = max(best, (shared, -start))
+    return best[0], low - best[1]
+
+
 class Items:
     """A block of benchmark items, indexed by fingerprint blocks."""
 
@@ -74,21 +100,34 @@ class Items:
         self.known = np.unique(np.concatenate(shingles)) if found else np.zeros(0, np.uint64)
         self.filter = np.zeros(1 << 20, bool)
         self.filter[self.known >> np.uint64(44)] = True
-        # near[b][v]: items whose block b differs from v in radius // 8 bits at most.
-        values = np.arange(256, dtype=np.uint8)
-        blocks = self.prints.astype("<u8").view(np.uint8).reshape(-1, _BLOCKS)
-        self.near = [np.bitwise_count(values[:, None] ^ blocks[None, :, b])
-                     <= radius // _BLOCKS for b in range(_BLOCKS)]
+        values = np.arange(1 << 16, dtype=np.uint16)
+        apart = radius // _BLOCKS
+        self.flips = values[np.bitwise_count(values) <= apart // 2]
+        flips = values[np.bitwise_count(values) <= apart - apart // 2]
+        blocks = self.prints.astype("<u8").view("<u2").reshape(-1, _BLOCKS)
+        # Per length and block: values in order, and the item that each is close to.
+        self.tables: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        for size in self.lengths:
+            own = np.flatnonzero(self.sizes == size)
+            self.tables[size] = []
+            for block in blocks[own].T:
+                near = (block[:, None] ^ flips).ravel()
+                order = np.argsort(near, kind="stable")
+                self.tables[size].append((near[order], own[order // len(flips)].astype(np.int32)))
 
     def candidates(self, prints: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """(window, item) pairs within the radius, among items of ``size`` words."""
-        own = np.flatnonzero(self.sizes == size)
-        blocks = prints.astype("<u8").view(np.uint8).reshape(-1, _BLOCKS)
-        hit = np.zeros((len(prints), len(own)), bool)
-        for b in range(_BLOCKS):
-            hit |= self.near[b][:, own][blocks[:, b]]
-        window, item = np.nonzero(hit)
-        item = own[item]
+        pairs = []
+        blocks = prints.astype("<u8").view("<u2").reshape(-1, _BLOCKS)
+        for block, (values, listed) in zip(blocks.T, self.tables[size]):
+            near = block[:, None] ^ self.flips
+            first = np.searchsorted(values, near)
+            n = np.searchsorted(values, near, "right") - first
+            window, flip = np.nonzero(n)
+            first, n = first[window, flip], n[window, flip]
+            item = listed[np.arange(n.sum()) + np.repeat(first + n - np.cumsum(n), n)]
+            pairs.append(np.repeat(window, n) * len(self.sizes) + item)
+        window, item = np.divmod(np.unique(np.concatenate(pairs)), len(self.sizes))
         close = np.bitwise_count(prints[window] ^ self.prints[item]) <= self.radius
         return window[close], item[close]
 
@@ -116,25 +155,27 @@ class Items:
             if not known[-1]:
                 continue
             starts = np.flatnonzero(known[m:] - known[:-m] >= least * n)
-            for at in range(0, len(starts), 4096):
-                part = starts[at:at + 4096]
-                # Only the stretch that these windows cover is fingerprinted.
-                use = np.unique((part[:, None] + np.arange(m)).ravel())
-                totals = np.zeros((len(use) + 1, 64), np.int32)
-                np.cumsum(signs(shingles[use]), axis=0, out=totals[1:])
-                first = np.searchsorted(use, part)
+            at = 0
+            while at < len(starts):
+                # Windows that start close together share one running total over their stretch.
+                low = starts[at]
+                part = starts[at:np.searchsorted(starts, low + max(m, 1024))]
+                at += len(part)
+                stretch = shingles[low:part[-1] + m]
+                totals = np.zeros((len(stretch) + 1, 64), np.int32)
+                np.cumsum(signs(stretch), axis=0, out=totals[1:])
+                first = part - low
                 window, item = self.candidates(pack(totals[first + m] - totals[first]), size)
-                for w, i in zip(part[window].tolist(), item.tolist()):
-                    mine, theirs = Counter(shingles[w:w + m].tolist()), self.counts[i]
-                    shared = sum((mine & theirs).values())
+                for i in np.unique(item).tolist():
+                    shared, w = most_shared(stretch, first[window[item == i]], m, self.counts[i])
                     alike = shared / (m + n - shared)
                     if alike >= least and alike > best.get(i, (0,))[0]:
-                        best[i] = alike, w, min(size, len(found))
+                        best[i] = alike, int(low) + w, min(size, len(found))
         return [(self.ids[i], *b) for i, b in sorted(best.items())]
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, words: int = 5, least: float = 0.8,
-                       radius: int = 20, block: int = 5000) -> DataFrame:
+                       radius: int = 19, block: int = 5000) -> DataFrame:
     """(doc_id, item_id, similarity, first_word, n_words): each item's best window per document.
 
     Items are sent to the tasks in blocks of ``block``, whole documents are
