@@ -6,8 +6,8 @@ over every document word by word; a document shorter than the item is one
 window, if it is long enough to reach the similarity. Fingerprints are looked up in a multi-index:
 they are cut into four blocks of 16 bits, and two fingerprints within the
 radius agree in some block but for radius // 4 bits. Each block has tables
-that list items under every value half that close to theirs, and a window looks
-up every value half that close to its own: the two meet, so no item within the
+that list items under every value close to theirs, and a window looks up every
+value close to its own: together the two reach that far, so no item within the
 radius is missed. Candidates are verified by exact weighted-shingle similarity.
 
 Windows that hold too few words of any item's shingles to reach the similarity
@@ -102,8 +102,8 @@ class Items:
         self.filter[self.known >> np.uint64(44)] = True
         values = np.arange(1 << 16, dtype=np.uint16)
         apart = radius // _BLOCKS
-        self.flips = values[np.bitwise_count(values) <= apart // 2]
-        flips = values[np.bitwise_count(values) <= apart - apart // 2]
+        self.flips = values[np.bitwise_count(values) <= apart // 4]
+        flips = values[np.bitwise_count(values) <= apart - apart // 4]
         blocks = self.prints.astype("<u8").view("<u2").reshape(-1, _BLOCKS)
         # Per length and block: values in order, and the item that each is close to.
         self.tables: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
