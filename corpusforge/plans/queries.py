@@ -32,6 +32,7 @@ from corpusforge.operators import similar as sim
 from corpusforge.operators import stats as sta
 from corpusforge.operators import tagging as tag
 from corpusforge.operators import terms as trm
+from corpusforge.operators import themes as thm
 from corpusforge.operators import trends as trd
 from corpusforge.plans import jobs
 from corpusforge.plans.inputs import (
@@ -683,6 +684,11 @@ def similar_articles(spark: SparkSession, data_dir: str) -> DataFrame:
                                 requested_ids(load_id_list(spark, data_dir)))
 
 
+def article_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The theme of every article, one of 20 at most, with the theme's typical words."""
+    return thm.article_themes(_articles(spark, data_dir))
+
+
 def phrase_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-word terms: neighbours that occur together more often than chance explains."""
     return trm.phrase_terms(_articles(spark, data_dir), _searches(spark, data_dir), STOP_WORDS)
