@@ -1,7 +1,7 @@
 """Themes of the corpus: articles grouped by the words of their abstracts.
 
-Abstracts become unit-length vectors of hashed, weighted words and are grouped
-by k-means. The vectors have a fixed number of places, so the centres stay small
+Abstracts become vectors of hashed, weighted words and are grouped by k-means
+over their cosine. The vectors have a fixed number of places, so the centres stay small
 however many words the corpus holds; typical words are counted on the words
 themselves.
 """
@@ -9,7 +9,7 @@ themselves.
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.feature import IDF, HashingTF, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,23 +40,28 @@ def typical_words(grouped: DataFrame, k: int = 10) -> DataFrame:
 
 
 def article_themes(articles: DataFrame, themes: int = 20, stop_words=STOP_WORDS, places: int = 1 << 14,
-                   seed: int = 1) -> DataFrame:
+                   least_share: float = 0.005, seed: int = 1) -> DataFrame:
     """(id, theme, theme_words) of every article.
 
     Themes are numbered from 1, the largest first; there are fewer than
     ``themes`` if fewer abstracts differ. Articles whose abstract holds no kept
-    term have no theme. ``places`` is the length of the word vectors.
+    term have no theme. ``places`` is the length of the word vectors; words in
+    less than ``least_share`` of the articles do not shape a theme, as so few
+    articles could share it.
     """
     words = F.filter(candidates(F.col("abstract")), lambda word: is_kept_term(word, stop_words))
     held = written(articles.select("id", F.sort_array(words).alias("words")), "words")
     some = held.where(F.size("words") > 0)
-    if some.isEmpty():
+    if not (n := some.count()):
         return held.select("id", F.lit(None).cast("int").alias("theme"),
                            F.lit(None).cast("array<string>").alias("theme_words"))
     counted = HashingTF(inputCol="words", outputCol="counts", numFeatures=places).transform(some)
-    weighted = IDF(inputCol="counts", outputCol="weights").fit(counted).transform(counted)
-    vectors = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
-    model = KMeans(k=themes, seed=seed, initSteps=5, predictionCol="theme").fit(vectors.select("features"))
+    weighted = IDF(inputCol="counts", outputCol="weights", minDocFreq=int(n * least_share)).fit(counted).transform(counted)
+    # The cosine needs a length: a trace of one more place gives it to articles without a weighted word.
+    vectors = VectorAssembler(inputCols=["weights", "trace"], outputCol="features").transform(
+        weighted.withColumn("trace", F.lit(1e-6)))
+    model = KMeans(k=themes, seed=seed, initSteps=5, distanceMeasure="cosine", predictionCol="theme").fit(
+        vectors.select("features"))
     grouped = written(model.transform(vectors).select("id", "words", "theme"), "themes")
     # One row per theme.
     named = typical_words(grouped).withColumn(
