@@ -42,6 +42,14 @@ def test_ranking_solves_the_citation_equations(spark, sf_mid, cited_pairs):
     assert max(abs(got[x]["score"] - want[place[x]]) for x in ids) < 1e-11
 
 
+def test_articles_pass_their_score_on_in_equal_parts(spark):
+    pairs = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 2)], "id long, cited long")
+    scores = spark.createDataFrame([(1, 1, 1.0), (2, 1, 1.0), (3, 2, 1.0), (4, None, 1.0)],
+                                   "id long, cites long, score double")
+    got = cit.passed_on(pairs.repartition(3, "id"), scores, 3)
+    assert {r.id: r.got for r in got.collect()} == {1: 0.5, 2: 1.5, 3: 1.0}
+
+
 def test_impact_of_journals_and_authors(spark, sf_mid, cited_pairs):
     articles = {r.id: r for r in load_articles(spark, sf_mid).collect()}
     years = [a.year for a in articles.values()]
