@@ -6,9 +6,9 @@ windows with the same minimiser travel as one packed string to the
 minimiser's bucket; equal windows always meet there. Each bucket sorts its
 windows and learns which smallest document starts each of them.
 
-Strings that repeat within a task's batch are settled on the spot and only
-their first document travels, so a passage found in a third of all documents
-reaches its bucket once per batch. Strings bound for the same task travel as one
+Strings that repeat within a thousand documents of a task are settled on the spot
+and only their first document travels, so a passage found in a third of all
+documents reaches its bucket once per thousand. Strings bound for the same task travel as one
 compressed parcel, sorted by bucket, which puts like strings side by side.
 
 Where a common passage begins and ends, strings also hold words of their own
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from corpusforge.llm.common import map_rows, stored, texts, utf8
 
 SPAN = "doc_id long, version long, start long, stop long"
-#: Documents packed at a time; strings repeated within a whole batch are settled together.
+#: Documents packed at a time, among which repeated strings are settled together.
 _STEP = 1000
 #: A minimiser with about so many strings is frequent; a bucket expands its strings in memory.
 _FREQUENT = 50_000
@@ -173,9 +173,10 @@ def repeated_spans(docs: DataFrame, size: int = 13) -> DataFrame:
         return [(crc32(w), i, i + 1, w) for i, w in enumerate(windows_of(packed, size), a)]
 
     def pack(batch: pa.RecordBatch) -> Iterator[dict]:
-        first: dict[bytes, int] = {}
         found = sorted(zip(batch.column(0).to_pylist(), utf8(batch.column(1))))
         for at in range(0, len(found), _STEP):
+            # Strings take several times the room of their text: none outlives its step.
+            first: dict[bytes, int] = {}
             keys, out = [], []
             for doc, text in found[at:at + _STEP]:
                 version = crc32(text)
