@@ -81,3 +81,13 @@ def test_trend_grid_is_dense(spark, sf_small):
     topics = tr.select("key").distinct().count()
     assert tr.count() == years * topics
     assert topics == queries.top_topics(spark, sf_small).count()
+
+
+def test_an_article_counts_for_each_of_its_groups(spark):
+    from corpusforge.operators.terms import term_year_stats
+    rows = [(2001, ["a", "b"], "alpha beta alpha"), (2001, ["b"], "beta"), (2002, ["a"], "gamma-ray")]
+    articles = spark.createDataFrame(rows, "year int, g array<string>, abstract string")
+    split = articles.selectExpr("year", "explode(g) g", "abstract")
+    want = sorted(map(tuple, term_year_stats(split, by=("g",)).collect()))
+    assert ("b", 2001, "beta", 2, 2) in want
+    assert sorted(map(tuple, term_year_stats(articles, by=("g",), each="g").collect())) == want
